@@ -57,7 +57,7 @@ def attack_label(status: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(col_(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.trim(col_(c), F.lit(" \t\r\n"))
 
 
 def usable_text(c: Column | str) -> Column:

@@ -21,16 +21,23 @@ def _cols(cs: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def integral_bucket(df: DataFrame, key: str, max_buckets: int = DEFAULT_MAX_BUCKETS) -> Column:
-    """Bucket of an integral order key: equal-width ranges, at most ``max_buckets`` of them.
+ROWS_PER_BUCKET = 1 << 20
 
-    Only the key's min and max (two numbers) are brought to the Spark driver.
+
+def integral_bucket(df: DataFrame, key: str, max_buckets: int = DEFAULT_MAX_BUCKETS,
+                    rows_per_bucket: int = ROWS_PER_BUCKET):
+    """Bucket function (Column -> Column) of an integral order key: equal-width ranges.
+
+    The bucket count grows with the row count (about ``rows_per_bucket`` rows per
+    bucket for a dense key, at least ``max_buckets`` buckets).  Only the key's min,
+    max and the row count (three numbers) reach the Spark driver.
     """
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(key)).first()
     if lo is None:
-        return F.lit(0).cast("bigint")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // max_buckets))
-    return F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+        return lambda c: F.lit(0).cast("bigint")
+    buckets = max(max_buckets, -(-int(n) // rows_per_bucket))
+    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    return lambda c: F.floor((c - F.lit(int(lo))) / F.lit(width)).cast("bigint")
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
@@ -67,11 +74,14 @@ def monotone_bucket(value: Column, resolution: int = 64) -> Column:
 
 
 def order_statistics(df: DataFrame, by: Sequence[str], value: str, targets: DataFrame,
-                     resolution: int = 64) -> DataFrame:
+                     resolution: int = 64, bucket_of=None, distinct_first: bool = True) -> DataFrame:
     """Exact k-th smallest values (0-based k) of ``value`` per ``by`` group.
 
     ``targets`` holds ``by`` columns plus ``k`` (bigint) and any label columns; the
     result adds ``stat`` -- the value at sorted position k (null values ignored).
+    ``bucket_of`` maps the value column to a non-decreasing integer bucket
+    (default: signed log scale); ``distinct_first=False`` skips counting distinct
+    values, for keys that are unique anyway.
 
     Values are first counted per distinct value (map-side combined), then per
     signed-log bucket; only the buckets that contain a target position are ranked
@@ -80,10 +90,15 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str, targets: Data
     by = list(by)
     if not by:
         return order_statistics(df.withColumn("_all", F.lit(0)), ["_all"], value,
-                                targets.withColumn("_all", F.lit(0)), resolution).drop("_all")
-    vc = (df.filter(F.col(value).isNotNull())
-          .groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-          .withColumn("_bkt", monotone_bucket(F.col("_v"), resolution)))
+                                targets.withColumn("_all", F.lit(0)), resolution, bucket_of,
+                                distinct_first).drop("_all")
+    bucket_of = bucket_of or (lambda c: monotone_bucket(c, resolution))
+    vals = df.filter(F.col(value).isNotNull())
+    if distinct_first:
+        vc = vals.groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    else:
+        vc = vals.select(*by, F.col(value).alias("_v"), F.lit(1).cast("bigint").alias("_c"))
+    vc = vc.withColumn("_bkt", bucket_of(F.col("_v")))
     per_bucket = vc.groupBy(*by, "_bkt").agg(F.sum("_c").alias("_bn"))
     before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_boff", F.coalesce(F.sum("_bn").over(before), F.lit(0)))

@@ -20,6 +20,15 @@ RECOMMENDED_CONF = {
 }
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value, so Python workers need not import this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tripwire", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
