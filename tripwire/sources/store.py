@@ -9,11 +9,13 @@ there.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwire.session import stage_path
 
@@ -29,8 +31,19 @@ def _input_signature(paths: Sequence[str]) -> list[str]:
     return sig
 
 
-def _complete(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Existence check through Hadoop's file system API, so shared stores (HDFS, object stores) work."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return _exists(spark, path.rstrip("/") + "/_SUCCESS") and _exists(spark, _schema_path(path) + "/_SUCCESS")
+
+
+def _schema_path(path: str) -> str:
+    return path.rstrip("/") + ".schema"
 
 
 def materialize(spark: SparkSession, stage: str, inputs: Sequence[str],
@@ -38,16 +51,21 @@ def materialize(spark: SparkSession, stage: str, inputs: Sequence[str],
                 params: object = "") -> DataFrame:
     """Read stage ``stage`` if it is stored for these inputs, else build, store and read it."""
     path = stage_path(spark, stage, *_input_signature(inputs), params)
-    if not _complete(path):
-        writer = build().write.mode("overwrite")
+    if not _complete(spark, path):
+        built = build()
+        writer = built.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    return spark.read.parquet(path)
+        spark.createDataFrame([(built.schema.json(),)], "value string").coalesce(1).write.mode(
+            "overwrite").text(_schema_path(path))
+    # the stored schema keeps partition columns typed as built (discovery would guess)
+    schema = T.StructType.fromJson(json.loads(spark.read.text(_schema_path(path)).first()[0]))
+    return spark.read.schema(schema).parquet(path)
 
 
 def stage_is_stored(spark: SparkSession, stage: str, inputs: Sequence[str], params: object = "") -> bool:
-    return _complete(stage_path(spark, stage, *_input_signature(inputs), params))
+    return _complete(spark, stage_path(spark, stage, *_input_signature(inputs), params))
 
 
 def append_run_log(spark: SparkSession, log_name: str, rows: DataFrame, params: dict) -> str:
