@@ -33,13 +33,14 @@ def _moment_schema(by_fields: list[T.StructField]) -> T.StructType:
 
 
 def pairwise_moments(df: DataFrame, by: Sequence[str], cols: Sequence[str],
-                     shift: DataFrame | None = None) -> DataFrame:
+                     shift: DataFrame | None = None, extremes: bool = True) -> DataFrame:
     """Per group and ordered column pair (a, b), over rows where both are non-null:
     n, s = sum x_a, q = sum x_a^2, p = sum x_a x_b, mn/mx = min/max of x_a.
 
     ``shift`` (by..., and one column per input column) is subtracted first, which
     keeps the sums well conditioned; Pearson correlation and covariance do not
-    depend on it.  Work per batch is one d x d matrix product.
+    depend on it.  Work per batch is one d x d matrix product; ``extremes=False``
+    skips the min/max (only needed to detect constant columns).
     """
     by, cols = list(by), list(cols)
     d = len(cols)
@@ -61,10 +62,14 @@ def pairwise_moments(df: DataFrame, by: Sequence[str], cols: Sequence[str],
                 m = ~np.isnan(x)
                 x0 = np.where(m, x, 0.0)
                 mf = m.astype(float)
-                big = np.where(m, x, -np.inf)
-                small = np.where(m, x, np.inf)
-                mx = np.stack([np.max(np.where(m[:, [j]], big, -np.inf), axis=0) for j in range(d)], axis=1)
-                mn = np.stack([np.min(np.where(m[:, [j]], small, np.inf), axis=0) for j in range(d)], axis=1)
+                if extremes:
+                    big = np.where(m, x, -np.inf)
+                    small = np.where(m, x, np.inf)
+                    mx = np.stack([np.max(np.where(m[:, [j]], big, -np.inf), axis=0) for j in range(d)], axis=1)
+                    mn = np.stack([np.min(np.where(m[:, [j]], small, np.inf), axis=0) for j in range(d)], axis=1)
+                else:
+                    mx = np.full((d, d), -np.inf)
+                    mn = np.full((d, d), np.inf)
                 part = [mf.T @ mf, x0.T @ mf, (x0 * x0).T @ mf, x0.T @ x0, mn, mx]
                 if key in acc:
                     old = acc[key]

@@ -246,7 +246,7 @@ def _fit_subspaces(spark: SparkSession, vec: DataFrame) -> dict:
     if dmax == 0:
         return {}
     wide = train.select("plant_id", *[F.get(F.col("z"), i).alias(f"z{i}") for i in range(dmax)])
-    m = A.pairwise_moments(wide, ["plant_id"], [f"z{i}" for i in range(dmax)])
+    m = A.pairwise_moments(wide, ["plant_id"], [f"z{i}" for i in range(dmax)], extremes=False)
     out = {}
     for (plant,), cov_full in A.covariance_matrices(m, ["plant_id"], dmax).items():
         if counts.get(plant, 0) < 2:

@@ -71,3 +71,13 @@ def stage_path(spark: SparkSession, stage: str, *inputs: object) -> str:
     """Folder of a stored stage, keyed by its name and a digest of its inputs."""
     digest = hashlib.sha1("|".join(map(str, inputs)).encode()).hexdigest()[:16]
     return os.path.join(storage_root(spark), "stages", stage, digest)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Used between rounds of iterative jobs so plans do not grow with the rounds
+    and a lost executor recomputes from the last checkpoint only.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
