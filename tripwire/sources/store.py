@@ -31,7 +31,7 @@ def _input_signature(paths: Sequence[str]) -> list[str]:
     return sig
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system API, so shared stores (HDFS, object stores) work."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,7 +39,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path.rstrip("/") + "/_SUCCESS") and _exists(spark, _schema_path(path) + "/_SUCCESS")
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS") and path_exists(spark, _schema_path(path) + "/_SUCCESS")
 
 
 def _schema_path(path: str) -> str:
