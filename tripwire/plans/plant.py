@@ -61,8 +61,8 @@ _ROWS_SQL = """rows AS (
   SELECT n.*, CASE WHEN n.run = 'normal' OR f.f IS NULL OR n.t < f.f THEN 'train' ELSE 'test' END AS split
   FROM numbered n JOIN firsts f USING (plant_id)
 ), long AS (
-  UNPIVOT INCLUDE NULLS (SELECT run, plant_id, t, line_no, ts, label, split, """ + ", ".join(PLANT_SIGNALS) + """ FROM splits)
-  ON """ + ", ".join(PLANT_SIGNALS) + """ INTO NAME signal VALUE value
+  SELECT * FROM (SELECT run, plant_id, t, line_no, ts, label, split, """ + ", ".join(PLANT_SIGNALS) + """ FROM splits)
+  UNPIVOT INCLUDE NULLS (value FOR signal IN (""" + ", ".join(PLANT_SIGNALS) + """))
 )"""
 
 PLANT_LOG_INGEST_SQL = f"""WITH {_ROWS_SQL}
@@ -130,8 +130,8 @@ def sensor_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 SENSOR_CORRELATION_MATRIX_SQL = """WITH l AS (
-  UNPIVOT INCLUDE NULLS (SELECT plant_id, line_no, """ + ", ".join(PLANT_SIGNALS) + """ FROM plant_normal)
-  ON """ + ", ".join(PLANT_SIGNALS) + """ INTO NAME signal VALUE value
+  SELECT * FROM (SELECT plant_id, line_no, """ + ", ".join(PLANT_SIGNALS) + """ FROM plant_normal)
+  UNPIVOT INCLUDE NULLS (value FOR signal IN (""" + ", ".join(PLANT_SIGNALS) + """))
 ), p AS (
   SELECT a.plant_id, a.signal AS signal_a, b.signal AS signal_b, a.value AS va, b.value AS vb
   FROM l a JOIN l b ON a.plant_id = b.plant_id AND a.line_no = b.line_no
