@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators.ordering import integral_bucket, positions
+from tripwire.session import run_concurrently
 
 
 def stratified_folds(df: DataFrame, by: Sequence[str], label: str, order: str, k: int,
@@ -56,28 +57,32 @@ def kernel_svm_cv(df: DataFrame, group: str, fold: str, label: str, features: Se
     # distinct vectors per (group, fold, label) with their counts
     cells = rows.groupBy(group, fold, "_x", label).agg(F.count(F.lit(1)).alias("_w"))
     groups = [r[0] for r in rows.select(group).distinct().collect()]
-    parts = []
-    for g in groups:
+
+    def fit_one(g, f):
         gcells = cells.filter(F.col(group) == g)
-        for f in range(k):
-            train = gcells.filter(F.col(fold) != f).groupBy("_x", label).agg(F.sum("_w").alias("_w"))
-            n_train = train.agg(F.sum("_w")).first()[0] or 0
-            if n_train == 0:
-                continue
-            top = (train.groupBy("_x").agg(F.sum("_w").alias("_n")).orderBy(F.desc("_n"), F.asc("_x"))
-                   .limit(landmarks).agg(F.collect_list("_x").alias("lm")).first()["lm"])
-            lm = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for vec in top])
-            feats = lambda d: d.withColumn("features", array_to_vector(rbf_landmark_features(F.col("_x"), lm, gamma)))
-            labels = [r[0] for r in train.select(label).distinct().collect()]
-            test = rows.filter((F.col(group) == g) & (F.col(fold) == f))
-            if len(labels) < 2:
-                pred = test.withColumn("prediction", F.lit(int(labels[0])))
-            else:
-                model = LinearSVC(featuresCol="features", labelCol=label, weightCol="_w",
-                                  regParam=1.0 / (c * n_train), maxIter=max_iter, standardization=False)
-                fitted = model.fit(feats(train.withColumn(label, F.col(label).cast("double"))))
-                pred = fitted.transform(feats(test)).drop("features", "rawPrediction")
-            parts.append(pred.withColumn("prediction", F.col("prediction").cast("int")).drop("_x"))
+        train = gcells.filter(F.col(fold) != f).groupBy("_x", label).agg(F.sum("_w").alias("_w"))
+        test = rows.filter((F.col(group) == g) & (F.col(fold) == f))
+        n_train = train.agg(F.sum("_w")).first()[0] or 0
+        if n_train == 0:
+            return test.withColumn("prediction", F.lit(0)).drop("_x")
+        top = (train.groupBy("_x").agg(F.sum("_w").alias("_n")).orderBy(F.desc("_n"), F.asc("_x"))
+               .limit(landmarks).agg(F.collect_list("_x").alias("lm")).first()["lm"])
+        lm = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for vec in top])
+
+        def feats(d):
+            return d.withColumn("features", array_to_vector(rbf_landmark_features(F.col("_x"), lm, gamma)))
+
+        labels = [r[0] for r in train.select(label).distinct().collect()]
+        if len(labels) < 2:
+            pred = test.withColumn("prediction", F.lit(int(labels[0])))
+        else:
+            model = LinearSVC(featuresCol="features", labelCol=label, weightCol="_w",
+                              regParam=1.0 / (c * n_train), maxIter=max_iter, standardization=False)
+            fitted = model.fit(feats(train.withColumn(label, F.col(label).cast("double"))))
+            pred = fitted.transform(feats(test)).drop("features", "rawPrediction")
+        return pred.withColumn("prediction", F.col("prediction").cast("int")).drop("_x")
+
+    parts = run_concurrently([lambda g=g, f=f: fit_one(g, f) for g in groups for f in range(k)])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

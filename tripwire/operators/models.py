@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripwire.operators.anomaly import pairwise_moments
 from tripwire.operators.neighbours import knn
 from tripwire.operators.ordering import integral_bucket, positions
+from tripwire.session import run_concurrently
 
 TINY = 1e-9
 
@@ -156,20 +157,21 @@ def vote(neigh: DataFrame, idc: str, k: int) -> DataFrame:
 
 
 def mllib_fold_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequence[int], make) -> DataFrame:
-    """Out-of-fold probability of label 1 from one MLlib model per held-out fold."""
+    """Out-of-fold probability of label 1 from one MLlib model per held-out fold (fits run concurrently)."""
     data = df.withColumn("features", array_to_vector(F.col(x))).withColumn("_y", F.col(label).cast("double"))
-    parts = []
-    for f in folds:
+
+    def fit_one(f):
         train = data.filter(F.col(fold) != f)
         test = data.filter(F.col(fold) == f)
         labels = [r[0] for r in train.select("_y").distinct().collect()]
         if len(labels) < 2:
             const = float(labels[0]) if labels else 0.0
-            parts.append(test.withColumn("score", F.lit(const)))
-            continue
+            return test.withColumn("score", F.lit(const))
         model = make().setFeaturesCol("features").setLabelCol("_y").fit(train)
-        parts.append(model.transform(test).withColumn("score", vector_to_array("probability")[1])
-                     .drop("rawPrediction", "probability", "prediction"))
+        return (model.transform(test).withColumn("score", vector_to_array("probability")[1])
+                .drop("rawPrediction", "probability", "prediction"))
+
+    parts = run_concurrently([lambda f=f: fit_one(f) for f in folds])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -181,15 +183,13 @@ def forest_vote_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequ
     """Mean tree votes of the first n trees of a seeded forest, for every n in ``sizes``, per held-out fold."""
     biggest = max(sizes)
     data = df.withColumn("features", array_to_vector(F.col(x))).withColumn("_y", F.col(label).cast("double"))
-    parts = []
-    for f in folds:
+    def fit_one(f):
         train = data.filter(F.col(fold) != f)
         test = data.filter(F.col(fold) == f)
         labels = [r[0] for r in train.select("_y").distinct().collect()]
         if len(labels) < 2:
             const = float(labels[0]) if labels else 0.0
-            parts.append(test.select("*", *[F.lit(const).alias(f"score_{n}") for n in sizes]))
-            continue
+            return test.select("*", *[F.lit(const).alias(f"score_{n}") for n in sizes])
         rf = RandomForestClassifier(numTrees=biggest, maxDepth=30, impurity="gini", featureSubsetStrategy="sqrt",
                                     bootstrap=True, seed=seed, featuresCol="features", labelCol="_y")
         model = rf.fit(train)
@@ -200,7 +200,9 @@ def forest_vote_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequ
             scored = tree.transform(scored).drop(f"_raw{i}", f"_prob{i}")
         for n in sizes:
             scored = scored.withColumn(f"score_{n}", sum(F.col(f"_v{i}") for i in range(n)) / n)
-        parts.append(scored.drop(*[f"_v{i}" for i in range(biggest)]))
+        return scored.drop(*[f"_v{i}" for i in range(biggest)])
+
+    parts = run_concurrently([lambda f=f: fit_one(f) for f in folds])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

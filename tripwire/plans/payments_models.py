@@ -9,6 +9,7 @@ payment from ten unshuffled stratified folds.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tripwire.operators.anomaly import covariance_matrices, pairwise_moments, pc
 from tripwire.operators.classify import stratified_folds as folds_of
 from tripwire.operators.neighbours import knn
 from tripwire.plans.payments_profile import _BASE_SQL
-from tripwire.session import stage_path
+from tripwire.session import run_concurrently, stage_path
 from tripwire.sources.payments import fraud_base, payment_base, usable_base
 from tripwire.sources.store import append_run_log, export_feature_text, read_run_log
 
@@ -273,8 +274,8 @@ def fraud_cv_evaluation(spark: SparkSession, root: str) -> DataFrame:
     base, names = dummy_features(folded_base(spark, root))
     d = len(names)
     mom = M.class_moments(base, "x", "fold", "label")
-    parts = []
-    for f in range(FOLDS):
+
+    def fold_scores(f):
         w = M.fisher_axis(mom, d, fold=f)
         z = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
                         F.lit(0.0), lambda s, v: s + v)
@@ -283,13 +284,13 @@ def fraud_cv_evaluation(spark: SparkSession, root: str) -> DataFrame:
         test = proj.filter(F.col("fold") == f)
         labels = [r[0] for r in train.select("label").distinct().collect()]
         if len(labels) < 2:
-            parts.append(test.withColumn("score", F.lit(float(labels[0]) if labels else 0.0)))
-            continue
-        from pyspark.ml.functions import array_to_vector, vector_to_array
+            return test.withColumn("score", F.lit(float(labels[0]) if labels else 0.0)).drop("z")
         model = M.gradient_boost().setFeaturesCol("features").setLabelCol("_y").fit(
             train.withColumn("features", array_to_vector("features")).withColumn("_y", F.col("label").cast("double")))
-        parts.append(model.transform(test.withColumn("features", array_to_vector("z")))
-                     .withColumn("score", vector_to_array("probability")[1]).select("txid", "fold", "label", "score"))
+        return (model.transform(test.withColumn("features", array_to_vector("z")))
+                .withColumn("score", vector_to_array("probability")[1]).select("txid", "fold", "label", "score"))
+
+    parts = run_concurrently([lambda f=f: fold_scores(f) for f in range(FOLDS)])
     pooled = parts[0]
     for p in parts[1:]:
         pooled = pooled.unionByName(p)

@@ -81,3 +81,19 @@ def cut_lineage(df):
     """
     storage_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_concurrently(tasks, workers: int = 8) -> list:
+    """Run independent driver-side fits (each launching its own Spark jobs) from a thread pool.
+
+    Spark schedules the jobs of all threads together, so many small iterative
+    fits (one per fold) overlap instead of waiting on each other's job latency.
+    Results come back in task order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
