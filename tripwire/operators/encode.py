@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.functions.columns import col_
-from tripwire.operators.ordering import order_statistics
+from tripwire.operators.ordering import order_statistics, positions
+
+PREFIX_CHARS = 6
 
 
 def category_codes(df: DataFrame, by: Sequence[str], cols: Mapping[str, Column | str],
@@ -30,10 +32,11 @@ def category_codes(df: DataFrame, by: Sequence[str], cols: Mapping[str, Column |
     vocab = df.select(*by, F.inline(cells)).distinct()
     if not null_as_value:
         vocab = vocab.filter(F.col("value").isNotNull())
-    w = Window.partitionBy(*by, "column_name").orderBy(F.asc_nulls_last("value"))
-    whole = Window.partitionBy(*by, "column_name")
-    return (vocab.withColumn("code", (F.row_number().over(w) - 1).cast("bigint"))
-            .withColumn("radix", F.count(F.lit(1)).over(whole)))
+    # ranks are taken within buckets of the value's first characters (a monotone key), so a
+    # column with millions of distinct ids is never ranked in one task; nulls sort last
+    ranked = positions(vocab, [*by, "column_name"], [F.asc_nulls_last("value")],
+                       F.substring("value", 1, PREFIX_CHARS), "code", total="radix")
+    return ranked
 
 
 def percentile_cuts(df: DataFrame, by: Sequence[str], features: Sequence[str], bins: int = 5) -> DataFrame:

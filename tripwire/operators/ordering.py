@@ -52,14 +52,17 @@ def positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     by = list(by)
     b = df.withColumn("_bkt", bucket)
     counts = b.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy(F.asc_nulls_last("_bkt")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if total:
         whole = Window.partitionBy(*by)
         offsets = offsets.withColumn(total, F.sum("_n").over(whole))
     offsets = offsets.drop("_n")
     local = F.row_number().over(Window.partitionBy(*by, "_bkt").orderBy(*_cols(order))) - 1
-    out = b.withColumn("_local", local).join(offsets, [*by, "_bkt"])
+    # null-safe on the bucket: a null key forms its own bucket
+    out = b.withColumn("_local", local).join(offsets.withColumnsRenamed({c: f"_o_{c}" for c in [*by, "_bkt"]}),
+                                             [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in [*by, "_bkt"]])
+    out = out.drop(*[f"_o_{c}" for c in [*by, "_bkt"]])
     return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_bkt", "_off", "_local")
 
 

@@ -36,9 +36,9 @@ def ngram_profile(grams: DataFrame, unit: Sequence[str]) -> DataFrame:
     """Relative frequency of each distinct gram in its unit (unsmoothed)."""
     unit = list(unit)
     counts = grams.groupBy(*unit, "gram").agg(F.count(F.lit(1)).alias("n"))
-    # the window holds a unit's distinct grams, bounded by the symbol vocabulary
-    total = F.sum("n").over(Window.partitionBy(*unit))
-    return counts.withColumn("freq", F.col("n") / total)
+    # unit totals are one row per unit; joining them back keeps a busy host's grams spread out
+    totals = counts.groupBy(*unit).agg(F.sum("n").alias("_total"))
+    return counts.join(totals, unit).withColumn("freq", F.col("n") / F.col("_total")).drop("_total")
 
 
 def profile_scores(profiles: DataFrame, group: Sequence[str], host: str, label: str) -> DataFrame:
