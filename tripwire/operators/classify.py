@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.operators.ordering import integral_bucket, positions
