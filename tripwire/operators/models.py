@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripwire.operators.anomaly import pairwise_moments
 from tripwire.operators.neighbours import knn
 from tripwire.operators.ordering import integral_bucket, positions
-from tripwire.session import run_concurrently
+from tripwire.session import cut_lineage, run_concurrently
 
 TINY = 1e-9
 
@@ -159,9 +159,11 @@ def vote(neigh: DataFrame, idc: str, k: int) -> DataFrame:
 def mllib_fold_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequence[int], make) -> DataFrame:
     """Out-of-fold probability of label 1 from one MLlib model per held-out fold (fits run concurrently)."""
     data = df.withColumn("features", array_to_vector(F.col(x))).withColumn("_y", F.col(label).cast("double"))
+    # a compact, materialised training table keeps every fit's task closures small
+    compact = cut_lineage(data.select(fold, "features", "_y"))
 
     def fit_one(f):
-        train = data.filter(F.col(fold) != f)
+        train = compact.filter(F.col(fold) != f)
         test = data.filter(F.col(fold) == f)
         labels = [r[0] for r in train.select("_y").distinct().collect()]
         if len(labels) < 2:
@@ -183,8 +185,10 @@ def forest_vote_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequ
     """Mean tree votes of the first n trees of a seeded forest, for every n in ``sizes``, per held-out fold."""
     biggest = max(sizes)
     data = df.withColumn("features", array_to_vector(F.col(x))).withColumn("_y", F.col(label).cast("double"))
+    compact = cut_lineage(data.select(fold, "features", "_y"))
+
     def fit_one(f):
-        train = data.filter(F.col(fold) != f)
+        train = compact.filter(F.col(fold) != f)
         test = data.filter(F.col(fold) == f)
         labels = [r[0] for r in train.select("_y").distinct().collect()]
         if len(labels) < 2:

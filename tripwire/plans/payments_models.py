@@ -21,7 +21,7 @@ from tripwire.operators.anomaly import covariance_matrices, pairwise_moments, pc
 from tripwire.operators.classify import stratified_folds as folds_of
 from tripwire.operators.neighbours import knn
 from tripwire.plans.payments_profile import _BASE_SQL
-from tripwire.session import run_concurrently, stage_path
+from tripwire.session import cut_lineage, run_concurrently, stage_path
 from tripwire.sources.payments import fraud_base, payment_base, usable_base
 from tripwire.sources.store import append_run_log, export_feature_text, read_run_log
 
@@ -279,14 +279,15 @@ def fraud_cv_evaluation(spark: SparkSession, root: str) -> DataFrame:
         w = M.fisher_axis(mom, d, fold=f)
         z = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
                         F.lit(0.0), lambda s, v: s + v)
-        proj = base.select("txid", "fold", "label", F.array(z).alias("z"))
+        proj = cut_lineage(base.select("txid", "fold", "label", F.array(z).alias("z")))
         train = M.smote(proj.filter(F.col("fold") != f), "txid", "z", "label")
         test = proj.filter(F.col("fold") == f)
         labels = [r[0] for r in train.select("label").distinct().collect()]
         if len(labels) < 2:
             return test.withColumn("score", F.lit(float(labels[0]) if labels else 0.0)).drop("z")
-        model = M.gradient_boost().setFeaturesCol("features").setLabelCol("_y").fit(
-            train.withColumn("features", array_to_vector("features")).withColumn("_y", F.col("label").cast("double")))
+        compact = cut_lineage(train.select(array_to_vector("features").alias("features"),
+                                           F.col("label").cast("double").alias("_y")))
+        model = M.gradient_boost().setFeaturesCol("features").setLabelCol("_y").fit(compact)
         return (model.transform(test.withColumn("features", array_to_vector("z")))
                 .withColumn("score", vector_to_array("probability")[1]).select("txid", "fold", "label", "score"))
 

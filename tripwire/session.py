@@ -83,7 +83,7 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def run_concurrently(tasks, workers: int = 8) -> list:
+def run_concurrently(tasks, workers: int = 4) -> list:
     """Run independent driver-side fits (each launching its own Spark jobs) from a thread pool.
 
     Spark schedules the jobs of all threads together, so many small iterative
