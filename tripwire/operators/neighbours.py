@@ -97,14 +97,14 @@ def knn(queries: DataFrame, refs: DataFrame, qid: str, rid: str, x: str, k: int,
             F.when(F.col("_hb") >= n_bands - 1, F.lit(float("inf"))).otherwise(F.col("_ehi") - F.col("_qp")))
         kth = top.groupBy(qid).agg(F.max("distance").alias("_dk"), F.count(F.lit(1)).alias("_nk"))
         covered = width >= n_bands
-        judged = bounds.join(kth, qid, "left").withColumn(
+        settled = bounds.join(kth, qid, "left").withColumn(
             "_done", F.lit(covered) | ((F.col("_nk") >= k) & (F.col("_dk") < margin)))
-        judged = cut_lineage(judged.select(qid, "_done"))
-        keep = cut_lineage(top.join(judged.filter("_done").select(qid), qid, "left_semi"))
+        settled = cut_lineage(settled.select(qid, "_done"))
+        keep = cut_lineage(top.join(settled.filter("_done").select(qid), qid, "left_semi"))
         found = keep if found is None else found.unionByName(keep)
         if covered:
             break
-        pending = cut_lineage(pending.join(judged.filter(~F.col("_done")).select(qid), qid, "left_semi"))
+        pending = cut_lineage(pending.join(settled.filter(~F.col("_done")).select(qid), qid, "left_semi"))
         if pending.limit(1).count() == 0:
             break
         width *= 4
