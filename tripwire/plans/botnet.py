@@ -161,7 +161,13 @@ PERCENTILE_BIN_SQL = f"WITH {_FLOWS_SQL}, {_BINS_SQL} SELECT * FROM bins"
 
 
 def flow_codes(spark: SparkSession, root: str) -> DataFrame:
-    """One mixed-radix symbol per flow: protocol, state, direction, then the four size bins."""
+    """One mixed-radix symbol per flow; stored per scenario and reused by the sequence jobs."""
+    return materialize(spark, "flow_codes", [table_path(root, "netflows")], lambda: _encode_flows(spark, root),
+                       partition_by=["scenario"])
+
+
+def _encode_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Mixed-radix symbols: protocol, state, direction, then the four size bins."""
     flows = ingest_flows(spark, root)
     vocab = E.category_codes(flows, ["scenario"], {c: c for c in CATEGORY_FEATURES}, null_as_value=True)
     bins = (E.apply_bins(flows, ["scenario"], ["flow_id"], SIZE_FEATURES, _cuts(flows))
