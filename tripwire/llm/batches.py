@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text bytes handled at once inside a task; a single longer text is handled alone.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
+PIECE_ROWS = 1 << 14
 
 
 def add_columns(df: DataFrame, source: str, fields: T.StructType,
@@ -54,6 +56,7 @@ def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Itera
     while at < len(total):
         base = total[at - 1] if at else 0
         end = max(at + 1, int(np.searchsorted(total, base + most, side="right")))
+        end = min(end, at + PIECE_ROWS)
         yield batch.slice(at, end - at)
         at = end
 
@@ -93,3 +96,49 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of all elements of the slices ``starts[i] : starts[i] + lengths[i]``, one after another."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def separated(texts: pa.Array, gap: str = "\n") -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the texts joined, each followed by ``gap``, and the texts' offsets; null counts as empty."""
+    texts = pc.fill_null(texts, "")
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts, gap, ""))
+    points, _, ends = code_points(data, offsets)
+    return points, ends
+
+
+def shared_sample(df: DataFrame, key: str, most: int, total: int | None = None) -> DataFrame:
+    """About ``most`` rows, chosen by a hash of ``key``, or all rows if there are fewer."""
+    total = df.count() if total is None else total
+    if total <= most:
+        return df
+    return df.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) < int((1 << 30) * most / total))
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers (the finaliser of splitmix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    return edges[::2], edges[1::2]
+
+
+def hashed_words(texts: pa.Array, word_characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in lower case, and the texts' offsets in them."""
+    points, ends = separated(pc.utf8_lower(pc.fill_null(texts, "")))
+    starts, stops = runs(word_characters[points])
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    place = np.arange(len(points)) - np.repeat(np.append(0, starts[1:]), np.diff(np.append(np.append(0, starts[1:]), len(points))))
+    each = mixed(points.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64))
+    each[~word_characters[points]] = 0
+    return mixed(np.add.reduceat(each, starts)), np.searchsorted(starts, ends)
+
+
+def alphanumeric() -> np.ndarray:
+    """Whether each code point is a letter or a digit."""
+    return np.fromiter((chr(c).isalnum() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)

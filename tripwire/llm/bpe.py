@@ -39,7 +39,7 @@ LONG_ENDINGS = ("re", "ve", "ll")
 # next character starts a token).
 (Q_LETTER, Q_NUMBER, Q_OTHER, Q_JOIN, Q_BLANK, Q_ONE, Q_TWO, Q_FRESH) = range(8)
 
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 200_000
 
 
 def class_table() -> np.ndarray:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import bpe
+from tripwire.llm import bpe, neardup, toxicity
+from tripwire.llm.batches import shared_sample
 from tripwire.sources.tables import table_path
 
 
@@ -21,3 +22,29 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     tokens = tokens.withColumns({"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(joined, 256)})
     return bpe.decode(tokens, bpe.default_ranks()).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.Model:
+    """Fit on labelled documents outside the held-out fifth; the character model counts all of ``docs``."""
+    labels = read(spark, root, "labels").select("doc_id", "toxic").filter(held_out("doc_id", 5, 0) == F.lit(False))
+    labels = shared_sample(labels.filter(F.col("toxic").isNotNull()), "doc_id", 8000)  # bounded, so the join can broadcast
+    texts = docs.select("doc_id", "text")
+    return toxicity.fit(texts, texts.join(F.broadcast(labels), "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, marked where the document was kept from training."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, root))
+    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def held_out(key: str, parts: int, part: int) -> Column:
+    """Whether a row belongs to the part of the rows, by checksum of its key, that models don't learn from."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts == part, F.lit(True))
+
+
+def document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates of every document, named by its smallest doc_id."""
+    return neardup.near_duplicates(read(spark, root, "documents"))
