@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import bpe, neardup, toxicity
+from tripwire.llm import bpe, decontaminate, neardup, toxicity
 from tripwire.llm.batches import shared_sample
 from tripwire.sources.tables import table_path
 
@@ -48,3 +48,15 @@ def held_out(key: str, parts: int, part: int) -> Column:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of every document, named by its smallest doc_id."""
     return neardup.near_duplicates(read(spark, root, "documents"))
+
+
+def contaminated() -> Column:
+    """Whether a document shares at least a twentieth of its words with the benchmark."""
+    return (F.size("hit_words") > 0) & (20 * F.size("hit_words") >= F.col("n_words"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in benchmark passages, and the items that these are from."""
+    found = decontaminate.find_passages(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"), "removal_spans")
