@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import bpe, decontaminate, neardup, toxicity
+from tripwire.llm import bpe, decontaminate, neardup, pii, toxicity
 from tripwire.llm.batches import shared_sample
 from tripwire.sources.tables import table_path
 
@@ -60,3 +60,14 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.find_passages(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"), "removal_spans")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns find, and all spans."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit(docs))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    base = F.filter("personal_data", lambda s: s.base)
+    counts = {f"n_{k}": F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long") for k in pii.KINDS}
+    return found.select("doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(named(base), 256).alias("base_sha256"),
+                        named("personal_data").alias("spans"))

@@ -223,7 +223,7 @@ def fit(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "
     total = features.agg(F.count("*").alias("n"), F.sum("y").alias("k")).first()
     n, k = total.n or 0, total.k or 0
     if not 0 < k < n:
-        return Model(trigrams, np.zeros(0, np.int64), np.zeros(0), math.log((k + 0.5) / (n - k + 0.5)))
+        return Model(trigrams, np.zeros(0, np.int64), np.zeros(0), math.log((k + 0.5) / (n - k + 1)))
     rate = k / n
     lift = (F.col("k") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
     best = (features.select("y", F.explode("codes").alias("code")).groupBy("code")
