@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import bpe, decontaminate, neardup, pii, toxicity
+from tripwire.llm import bpe, decontaminate, language, neardup, pii, toxicity
+from tripwire.llm import vectors as vectors_
 from tripwire.llm.batches import shared_sample
 from tripwire.sources.tables import table_path
 
@@ -71,3 +72,17 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = {f"n_{k}": F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long") for k in pii.KINDS}
     return found.select("doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(named(base), 256).alias("base_sha256"),
                         named("personal_data").alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, marked where the document was kept from training."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out("doc_id", 4, 2))
+    model = language.fit(docs.filter(~F.col("held_out")))
+    return language.predict(docs.drop("lang"), model).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("confidence").alias("score"), "ambiguous")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read(spark, root, "embeddings").select("vec_id", "embedding")
+    return vectors_.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
