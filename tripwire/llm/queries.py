@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import bpe, decontaminate, language, neardup, pii, toxicity
+from tripwire.llm import bpe, decontaminate, language, licences, neardup, pages, pii, toxicity
 from tripwire.llm import vectors as vectors_
 from tripwire.llm.batches import shared_sample
 from tripwire.sources.tables import table_path
@@ -86,3 +86,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read(spark, root, "embeddings").select("vec_id", "embedding")
     return vectors_.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with its place and how much of the notice is there."""
+    return licences.find_notices(read(spark, root, "documents").select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    found = pages.extract(read(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
