@@ -14,7 +14,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 # A pair at the similarity limit shares one of 24 bands of 5 registers with probability 0.9999.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-# Pairs at the limit agree in 96 of the 120 registers on average; fewer than 70 has odds under one in a million.
-LEAST_AGREEING = 70
+# Pairs at the limit agree in 96 of the 120 registers on average; fewer than 78 has odds of 1 in 20,000.
+LEAST_AGREEING = 78
 
 
 def shingled(words: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,17 +117,17 @@ def sketch(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def shingle_sets(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``shingles``, the sorted distinct shingle hashes of each text."""
+    """Add ``shingles``, the distinct shingles of each text as 32-bit hashes."""
     shared = df.sparkSession.sparkContext.broadcast(alphanumeric())
 
     def start():
         def compute(texts: pa.Array) -> list[pa.Array]:
             shingles, _, ends = shingled(*hashed_words(texts, shared.value))
-            return [list_array(shingles.view(np.int64), ends)]
+            return [list_array((shingles >> np.uint64(18)).astype(np.uint32).view(np.int32), ends)]
 
         return compute
 
-    return add_columns(df, text, T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))]), start)
+    return add_columns(df, text, T.StructType([T.StructField("shingles", T.ArrayType(T.IntegerType()))]), start)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -150,50 +150,67 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _alike(least: float) -> Column:
+    """Whether shingle sets ``x`` and ``y`` have a Jaccard similarity of at least ``least``."""
+    common = F.size(F.array_intersect("x", "y"))
+    return common >= least * (F.size("x") + F.size("y") - common)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least ``least``."""
+    """The pairs whose texts are alike."""
     a = sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(a, "a").join(b, "b")
-            .filter(common >= least * (F.size("x") + F.size("y") - common)).select("a", "b"))
+    return pairs.join(a, "a").join(b, "b").filter(_alike(least)).select("a", "b")
+
+
+def _across(members: DataFrame, others: DataFrame, least: float) -> DataFrame:
+    """Pairs of alike texts that share a band and have different labels, compared within the join."""
+    side = lambda df, k, x: df.select(F.col("band").alias(f"band_{k}"), F.col("text_key").alias(k), F.col("label").alias(f"l{k}"),
+                                      F.col("registers").alias(f"r{k}"), F.col("bands").alias(f"b{k}"), F.col("shingles").alias(x))
+    a, b = side(members, "a", "x"), side(others, "b", "y")
+    likely = F.expr(f"size(filter(zip_with(ra, rb, (x, y) -> x = y), z -> z)) >= {LEAST_AGREEING} "
+                    "and array_intersect(ba, bb)[0] = band_a")  # each pair in the first of its bands only
+    return a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("la") != F.col("lb")) & likely & _alike(least)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Class of every row: columns ``key`` and ``class_id``, the smallest key in its class.
 
-    Texts of equal words are one text from the start.  In each band, every text is
-    compared with the first of those that it shares the band with, which links
-    groups of copies at the cost of their size.  Where texts of a band are still in
-    different classes, they are compared across the classes if enough of their
-    registers agree.  A null text forms a class of its own row; empty texts are equal.
+    Texts of equal words are one text from the start.  Every text is first compared
+    with one text that it shares a band with, the same for a whole group of copies,
+    which links the group at the cost of its size.  Where texts of a band are still
+    in different classes, those that agree in enough registers are compared across
+    the classes: first with the leader of the band, then all of them.  A null text forms a class of its own row; empty texts are equal.
     Repeated rows give repeated results.
     """
     rows = cut_lineage(sketch(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))).drop("text"))
     texts = (rows.filter("text_key is not null").groupBy("text_key")
              .agg(F.first("bands").alias("bands"), F.first("registers").alias("registers")))
     banded = texts.filter(F.size("bands") > 0).select("text_key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("text_key").alias("leader"), F.max("text_key").alias("last")).filter("leader < last")
-    members = cut_lineage(banded.join(shared.select("band", "leader"), "band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    members = cut_lineage(banded.join(shared, "band"))
+    # the original of many copies is closer to them than they are to each other, and shares more bands
+    central = members.groupBy("text_key").agg(F.struct(F.sum("size").alias("size"), F.col("text_key").alias("text_key")).alias("hub"))
+    members = members.select("band", "text_key").join(central, "text_key")
+    members = cut_lineage(members.join(members.groupBy("band").agg(F.max("hub").alias("leader")), "band").select("band", "text_key", "leader"))
     involved = members.select("text_key").distinct()
     one_row = rows.filter("text_key is not null").groupBy("text_key").agg(F.min("key").alias("key")).join(involved, "text_key")
     sets = cut_lineage(shingle_sets(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(one_row, "key")).select("text_key", "shingles")
         .dropDuplicates(["text_key"]))
-    stars = members.filter("text_key <> leader").select(F.col("leader").alias("a"), F.col("text_key").alias("b")).distinct()
-    links = cut_lineage(_linked(stars, sets, least))
+    nearest = (members.groupBy(F.col("text_key").alias("b")).agg(F.max("leader").alias("leader"))
+               .select("b", F.col("leader.text_key").alias("a")).filter("a <> b"))
+    links = cut_lineage(_linked(nearest, sets, least))
     labels = components(links)
-    placed = members.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").select(
-        "band", "text_key", F.coalesce("label", "text_key").alias("label"))
-    mixed_bands = placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("band")
-    open_texts = cut_lineage(placed.join(mixed_bands, "band").join(texts.select("text_key", "registers"), "text_key"))
-    a = open_texts.select("band", F.col("text_key").alias("a"), F.col("label").alias("la"), F.col("registers").alias("ra"))
-    b = open_texts.select("band", F.col("text_key").alias("b"), F.col("label").alias("lb"), F.col("registers").alias("rb"))
-    agreeing = F.expr(f"size(filter(zip_with(ra, rb, (x, y) -> x = y), z -> z)) >= {LEAST_AGREEING}")
-    across = a.join(b, (a.band == b.band) & (F.col("la") < F.col("lb")) & agreeing).select("a", "b").distinct()
-    more = cut_lineage(_linked(across, sets, least))
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    for other in ("text_key = leader.text_key", "true"):
+        placed = members.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").select(
+            "band", "leader", "text_key", F.coalesce("label", "text_key").alias("label"))
+        open_bands = placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
+        open_texts = placed.join(open_bands.select("band"), "band").join(texts, "text_key").join(sets, "text_key")
+        more = cut_lineage(_across(open_texts, open_texts.filter(other), least))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = components(links)
     classed = rows.select("key", "text_key").join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
     classed = classed.withColumn("label", F.coalesce("label", "text_key"))
     first = classed.filter("label is not null").groupBy("label").agg(F.min("key").alias("class_id"))
