@@ -70,8 +70,8 @@ def prefixed_id(c: Column | str, prefix: str) -> Column:
     """`email12` -> 12: the integer after ``prefix``; null for NA, null or non-integers."""
     c = col_(c)
     rest = F.trim(F.substring(c, len(prefix) + 1, 1 << 20))
-    ok = usable_text(c) & c.startswith(prefix) & rest.rlike(r"^[+-]?[0-9]{1,18}$")
-    return F.when(ok, rest.cast("bigint"))
+    ok = usable_text(c) & c.startswith(prefix) & rest.rlike(r"^[+-]?[0-9]{1,19}$")
+    return F.when(ok, rest.try_cast("bigint"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -90,7 +90,9 @@ def fisher_axis(moments: dict, d: int, fold: int | None = None) -> np.ndarray:
         return np.zeros(d)
     m0, m1 = s0 / n0, s1 / n1
     sw = (p0 - n0 * np.outer(m0, m0)) + (p1 - n1 * np.outer(m1, m1))
-    return np.linalg.pinv(sw) @ (m1 - m0)
+    scale = np.sqrt(np.diag(sw))  # standardised, so that no feature's unit hides a rare category from the cutoff
+    scale[scale == 0] = 1
+    return np.linalg.pinv(sw / np.outer(scale, scale)) @ ((m1 - m0) / scale) / scale
 
 
 def gaussian_nb_params(moments: dict, folds: Sequence[int], d: int) -> dict:

@@ -98,7 +98,7 @@ def knn(queries: DataFrame, refs: DataFrame, qid: str, rid: str, x: str, k: int,
         kth = top.groupBy(qid).agg(F.max("distance").alias("_dk"), F.count(F.lit(1)).alias("_nk"))
         covered = width >= n_bands
         settled = bounds.join(kth, qid, "left").withColumn(
-            "_done", F.lit(covered) | ((F.col("_nk") >= k) & (F.col("_dk") < margin)))
+            "_done", F.lit(covered) | F.coalesce((F.col("_nk") >= k) & (F.col("_dk") < margin), F.lit(False)))
         settled = cut_lineage(settled.select(qid, "_done"))
         keep = cut_lineage(top.join(settled.filter("_done").select(qid), qid, "left_semi"))
         found = keep if found is None else found.unionByName(keep)

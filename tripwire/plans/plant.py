@@ -227,7 +227,7 @@ def _pca_inputs(spark: SparkSession, root: str):
     blocks = _blocks(spark, root, PCA_BLOCK)
     stats = (blocks.filter(F.col("split") == "train").groupBy("plant_id", "signal")
              .agg(F.avg("mean").alias("_mu"), F.stddev_pop("mean").alias("_sd")))
-    z = F.when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col("mean") - F.col("_mu")) / F.col("_sd"))
+    z = F.when(F.col("mean").isNull(), F.lit(None)).when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col("mean") - F.col("_mu")) / F.col("_sd"))
     zb = blocks.join(stats, ["plant_id", "signal"]).withColumn("z", z)
     order = F.create_map(*[x for s, i in _SIGNAL_INDEX.items() for x in (F.lit(s), F.lit(i))])
     vec = (zb.groupBy("plant_id", "split", "block", "label")

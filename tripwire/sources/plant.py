@@ -22,8 +22,8 @@ def check_same_columns(a: DataFrame, b: DataFrame) -> None:
 
 def number_rows(spark: SparkSession, root: str) -> DataFrame:
     """Wide rows of both runs with run, t (0-based position by line_no within plant and run) and label."""
+    check_same_columns(*[spark.read.parquet(table_path(root, t)) for _, t in RUNS])  # the files' own columns
     normal, attack = (read_table(spark, root, t) for _, t in RUNS)
-    check_same_columns(normal, attack)
     both = (normal.withColumn("run", F.lit("normal"))
             .unionByName(attack.withColumn("run", F.lit("attack"))))
     both = both.select("run", "plant_id", "line_no", F.trim("Timestamp").alias("timestamp"),

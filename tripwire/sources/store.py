@@ -20,14 +20,15 @@ from pyspark.sql import types as T
 from tripwire.session import stage_path
 
 
-def _input_signature(paths: Sequence[str]) -> list[str]:
+def _input_signature(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Each path with its size and time of change, read from the store that holds it."""
     sig = []
     for p in paths:
-        try:
-            st = os.stat(p)
-            sig.append(f"{p}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            sig.append(p)
+        if path_exists(spark, p):
+            hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+            fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            p = f"{p}:{fs.getContentSummary(hpath).getLength()}:{fs.getFileStatus(hpath).getModificationTime()}"
+        sig.append(p)
     return sig
 
 
@@ -38,6 +39,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and holds files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS") and path_exists(spark, _schema_path(path) + "/_SUCCESS")
 
@@ -50,7 +58,7 @@ def materialize(spark: SparkSession, stage: str, inputs: Sequence[str],
                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
                 params: object = "") -> DataFrame:
     """Read stage ``stage`` if it is stored for these inputs, else build, store and read it."""
-    path = stage_path(spark, stage, *_input_signature(inputs), params)
+    path = stage_path(spark, stage, *_input_signature(spark, inputs), params)
     if not _complete(spark, path):
         built = build()
         writer = built.write.mode("overwrite")
@@ -65,7 +73,7 @@ def materialize(spark: SparkSession, stage: str, inputs: Sequence[str],
 
 
 def stage_is_stored(spark: SparkSession, stage: str, inputs: Sequence[str], params: object = "") -> bool:
-    return _complete(spark, stage_path(spark, stage, *_input_signature(inputs), params))
+    return _complete(spark, stage_path(spark, stage, *_input_signature(spark, inputs), params))
 
 
 def append_run_log(spark: SparkSession, log_name: str, rows: DataFrame, params: dict) -> str:
@@ -93,5 +101,5 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) ->
 
 def export_feature_text(df: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Write feature rows as space-separated text with the label last."""
-    line = F.concat_ws(" ", *[F.col(c).cast("string") for c in features], F.col(label).cast("string"))
+    line = F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in [*features, label]])
     df.select(line.alias("value")).write.mode("overwrite").text(path)

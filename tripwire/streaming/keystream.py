@@ -31,7 +31,7 @@ from tripwire.functions.columns import strip_ws
 from tripwire.functions.murmur import murmur3_seeds
 from tripwire.operators import sketches as K
 from tripwire.session import ship_with_tasks, stage_path
-from tripwire.sources.store import path_exists
+from tripwire.sources.store import is_folder, path_exists
 from tripwire.sources.tables import HONEYPOT_SCHEMA, table_path
 
 ship_with_tasks(__name__)
@@ -41,8 +41,12 @@ SHARDS = 16
 
 def key_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
     """The honeypot table as a stream of (seq, seen_at, key), lines trimmed, empty ones dropped."""
-    raw = (spark.readStream.schema(HONEYPOT_SCHEMA).option("pathGlobFilter", "honeypot_hits*.parquet")
-           .option("maxFilesPerTrigger", files_per_batch).parquet(root))
+    reader = spark.readStream.schema(HONEYPOT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    table = table_path(root, "honeypot_hits")
+    if is_folder(spark, table):  # a table of many part files
+        raw = reader.parquet(table)
+    else:
+        raw = reader.option("pathGlobFilter", "honeypot_hits*.parquet").parquet(root)
     keyed = raw.select("seq", "seen_at", strip_ws("src_ip").alias("key"))
     return keyed.filter(F.col("key").isNotNull() & (F.length("key") > 0))
 
