@@ -69,7 +69,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = pii.find_personal_data(docs, pii.fit(docs))
     named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = F.filter("personal_data", lambda s: s.base)
-    counts = {f"n_{k}": F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("long") for k in pii.KINDS}
+    counts = {f"n_{k}": F.size(F.filter(base, lambda s: s.kind == k)).cast("long") for k in pii.KINDS}
     return found.select("doc_id", *[c.alias(n) for n, c in counts.items()], F.sha2(named(base), 256).alias("base_sha256"),
                         named("personal_data").alias("spans"))
 
