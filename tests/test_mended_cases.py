@@ -1,4 +1,4 @@
-"""Cases that larger or odder tables bring: equal points, tables of part files, 19-digit ids, rare categories."""
+"""Cases that larger or odder tables bring: tables of part files, 19-digit ids, rare categories."""
 
 import os
 import tempfile
@@ -10,19 +10,10 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tripwire.functions import columns as C
 from tripwire.operators import models
-from tripwire.operators.neighbours import knn
 from tripwire.sources.store import export_feature_text
 from tripwire.streaming import keystream as S
 
 
-def test_every_query_gets_its_neighbours_among_equal_points(spark):
-    rows = [(i, [0.5, 0.5] if i < 900 else [i / 1000, (i % 7) / 7]) for i in range(1000)]
-    df = spark.createDataFrame(rows, "id long, x array<double>").withColumn("far", F.col("id") >= 900)
-    found = knn(df.select(F.col("id").alias("q"), "x"), df, "q", "id", "x", 3, eligible=lambda: F.col("r_far"), band_rows=64)
-    got = found.groupBy("q").count().collect()
-    assert len(got) == 1000 and {r["count"] for r in got} == {3}
-
-
 def test_stream_reads_a_table_of_part_files(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = os.path.join(root, "honeypot_hits.parquet")

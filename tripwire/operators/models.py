@@ -149,7 +149,7 @@ def knn_scores(df: DataFrame, idc: str, x: str, fold: str, label: str, k: int) -
     """(id, rank, neighbour label) of the k nearest rows of other folds, for every row."""
     q = df.select(idc, x, fold)
     refs = df.select(F.col(idc).alias("_nid"), x, F.col(fold).alias("nfold"), F.col(label).alias("nlabel"))
-    return knn(q, refs, idc, "_nid", x, k, eligible=lambda: F.col("r_nfold") != F.col(fold)).select(
+    return knn(q, refs, idc, "_nid", x, k, apart=(fold, "nfold")).select(
         idc, "rank", F.col("r_nlabel").alias("nlabel"))
 
 
@@ -240,8 +240,7 @@ def smote(df: DataFrame, idc: str, x: str, label: str, k: int = 5, seed: int = 1
         return base
     minority = df.filter(F.col(label) == 1).select(idc, x)
     ranked = positions(minority, [], [idc], integral_bucket(minority, idc)(F.col(idc)), "_xi")
-    neigh = knn(minority, minority.select(F.col(idc).alias("_nid"), x), idc, "_nid", x, k,
-                eligible=lambda: F.col("_rid") != F.col(idc))
+    neigh = knn(minority, minority.select(F.col(idc).alias("_nid"), x), idc, "_nid", x, k, apart=(idc, "_nid"))
     kk = min(k, n1 - 1)
     syn = spark.range(n0 - n1).withColumnRenamed("id", "_s")
     syn = (syn.withColumn("_xi", F.col("_s") % n1)

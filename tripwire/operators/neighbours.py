@@ -1,111 +1,202 @@
 """Exact k-nearest neighbours without an all-pairs join.
 
-Queries and reference rows are ranked together along one direction p (the
-first principal axis of the reference features) and cut into equal-count bands.
-Each query is compared only with the reference rows of the bands around its
-own; since |p.(x - y)| <= |x - y|, every unexamined row is at least as far as
-the query's projection is from the edge of the examined bands.  A query whose
-k-th distance is strictly inside that margin is final; the others are retried
-with bands four times wider, until the band covers everything.  Ties are
-broken by the smaller reference id.
+The reference rows are cut into leaves of a k-d tree, whose cuts come from a
+bounded sample.  Each query is first compared with its own leaf.  Its k-th
+distance there bounds the search: only leaves whose bounding box lies within it
+can hold a nearer row, and only these are searched next.  Many equal reference
+points are thinned beforehand to the few that can be among anybody's k nearest,
+and leaves wanted by many queries are searched in several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwire.operators.ordering import monotone_bucket, positions
-from tripwire.session import cut_lineage
+from tripwire.session import cut_lineage, ship_with_tasks
 
-BAND_ROWS = 64
+ship_with_tasks(__name__)
 
+LEAF_ROWS = 1024
+SAMPLE_ROWS = 200_000  # the tree has at most a sixteenth as many leaves; beyond that, leaves grow with the data
+TASK_QUERIES = 8192
 
-def _dot(x: Column, w: Sequence[float]) -> Column:
-    return F.aggregate(F.zip_with(x, F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
-                       F.lit(0.0), lambda s, v: s + v)
 
+class Tree:
+    """k-d tree over a sample: inner nodes hold an axis and a cut, leaves are numbered from 0."""
 
-def _sqdist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
+    def __init__(self, sample: np.ndarray, leaf_rows: int):
+        self.axis, self.cut, self.below, self.above, self.leaves = [], [], [], [], 0
+        self._grow(sample, leaf_rows)
+        self.axis, self.below, self.above = (np.array(a, np.int64) for a in (self.axis, self.below, self.above))
+        self.cut = np.array(self.cut, float)
 
+    def _grow(self, points: np.ndarray, leaf_rows: int) -> int:
+        """Index of the new inner node, or -1 - (number of the leaf)."""
+        spread = np.ptp(points, axis=0) if len(points) else np.zeros(1)
+        axis = int(np.argmax(spread))
+        if len(points) <= leaf_rows or not spread[axis] > 0:
+            self.leaves += 1
+            return -self.leaves
+        values = points[:, axis]
+        cut = np.median(values)
+        if not (values < cut).any():
+            cut = values[values > cut].min()
+        node = len(self.axis)
+        for column, value in ((self.axis, axis), (self.cut, cut), (self.below, 0), (self.above, 0)):
+            column.append(value)
+        self.below[node] = self._grow(points[values < cut], leaf_rows)
+        self.above[node] = self._grow(points[values >= cut], leaf_rows)
+        return node
 
-def principal_direction(df: DataFrame, x: str) -> list[float]:
-    """Unit vector of largest variance of the feature arrays (a d x d moment sum, solved on the driver)."""
-    from tripwire.operators.anomaly import covariance_matrices, pairwise_moments
-    d = len(df.select(x).first()[0])
-    wide = df.select(*[F.col(x)[i].alias(f"f{i}") for i in range(d)])
-    covs = covariance_matrices(pairwise_moments(wide, [], [f"f{i}" for i in range(d)], extremes=False), [], d)
-    if not covs:
-        return [1.0] + [0.0] * (d - 1)
-    vals, vecs = np.linalg.eigh(np.nan_to_num(next(iter(covs.values()))))
-    v = vecs[:, int(np.argmax(vals))]
-    return [float(c) for c in v / (np.linalg.norm(v) or 1.0)]
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """Leaf of each point."""
+        at = np.full(len(points), 0 if len(self.axis) else -1)
+        inner = np.flatnonzero(at >= 0)
+        while len(inner):
+            node = at[inner]
+            at[inner] = np.where(points[inner, self.axis[node]] < self.cut[node], self.below[node], self.above[node])
+            inner = inner[at[inner] >= 0]
+        return -1 - at
+
+
+def _with_leaf(df: DataFrame, tree: Tree) -> DataFrame:
+    """Add ``leaf`` to rows with a column ``x``."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pdf.assign(leaf=tree.leaf_of(np.stack(pdf["x"])))
+
+    return df.mapInPandas(place, df.withColumn("leaf", F.lit(0).cast("long")).schema)
+
+
+def _nearest_within(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Function that adds to each query its k nearest of the given reference rows, ties to the smaller id."""
+
+    def search(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+        refs = refs.sort_values("rid")
+        out = queries[["qid", "x", "apart", "leaf"]].copy()
+        ids, groups = refs["rid"].to_numpy(), refs["apart"].to_numpy(float, na_value=np.nan)
+        theirs = np.stack(refs["x"]) if len(refs) else np.zeros((0, 1))
+        own, own_groups = np.stack(queries["x"]), queries["apart"].to_numpy(float, na_value=np.nan)
+        distances, found = [], []
+        block = max(1, (1 << 20) // max(1, len(refs)))
+        for first in range(0, len(own), block):
+            x = own[first:first + block]
+            total = np.zeros((len(x), len(theirs)))
+            for i in range(theirs.shape[1]):
+                total += (x[:, i, None] - theirs[None, :, i]) ** 2
+            total = np.sqrt(total)
+            total[own_groups[first:first + block, None] == groups[None, :]] = np.inf
+            if total.shape[1] > k:
+                limit = np.partition(total, k - 1, axis=1)[:, k - 1]
+            else:
+                limit = np.full(len(x), np.inf)
+            row, column = np.nonzero((total <= limit[:, None]) & np.isfinite(total))
+            order = np.lexsort((column, total[row, column], row))
+            row, column = row[order], column[order]
+            starts = np.searchsorted(row, np.arange(len(x) + 1))
+            for a, b in zip(starts, starts[1:]):
+                near = column[a:min(b, a + k)]
+                distances.append(total[row[a], near] if len(near) else np.zeros(0))
+                found.append(ids[near])
+        out["distances"], out["rids"] = distances, found
+        return out
+
+    return search
+
+
+def _searched(queries: DataFrame, refs: DataFrame, k: int) -> DataFrame:
+    """Each (query, leaf) row with the k nearest reference rows of that leaf."""
+    parts = queries.groupBy("leaf").agg(F.ceil(F.count("*") / TASK_QUERIES).cast("int").alias("parts"))
+    q = queries.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("qid"), "parts").cast("int")).drop("parts")
+    r = refs.join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    schema = queries.select("qid", "x", "apart", "leaf").withColumns(
+        {"distances": F.array(F.lit(0.0)), "rids": F.array(F.lit(0).cast("long"))}).schema
+    return q.groupBy("leaf", "part").cogroup(r.groupBy("leaf", "part")).applyInPandas(_nearest_within(k), schema)
+
+
+def _other_leaves(searched: DataFrame, refs: DataFrame, k: int) -> DataFrame:
+    """The queries once more for every other leaf that may hold one of their k nearest rows."""
+    dims = range(len(refs.select("x").first()["x"]))
+    sizes = refs.groupBy("leaf", "apart").agg(
+        F.count("*").alias("n"), F.array(*[F.min(F.col("x")[i]) for i in dims]).alias("low"),
+        F.array(*[F.max(F.col("x")[i]) for i in dims]).alias("high")).toPandas()  # leaves x groups, bounded by the sample
+    leaves = sizes.groupby("leaf")
+    number = np.array(sorted(leaves.groups))
+    low, high = (np.stack([f(np.stack(g)) for _, g in leaves[c]]) for c, f in (("low", lambda a: a.min(0)), ("high", lambda a: a.max(0))))
+    total = leaves["n"].sum().to_numpy()
+    largest = sizes[sizes["apart"].notna()].groupby("leaf")["n"].max().reindex(number).fillna(0).to_numpy()
+    single = leaves["apart"].agg(lambda g: g.iloc[0] if len(g) == 1 else np.nan).to_numpy(float)
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            step = max(1, (1 << 20) // len(number))
+            for first in range(0, len(pdf), step):
+                q = pdf.iloc[first:first + step]
+                x, group = np.stack(q["x"]), q["apart"].to_numpy(float, na_value=np.nan)
+                near, far = np.zeros((len(q), len(number))), np.zeros((len(q), len(number)))
+                for i in range(x.shape[1]):
+                    under, over = low[None, :, i] - x[:, i, None], x[:, i, None] - high[None, :, i]
+                    near += np.maximum(np.maximum(under, over), 0) ** 2
+                    far += np.maximum(np.abs(under), np.abs(over)) ** 2
+                bound = np.array([d[-1] ** 2 if len(d) == k else np.inf for d in q["distances"]])
+                for row in np.flatnonzero(np.isinf(bound)):  # too few in its own leaf: boxes that surely hold k others
+                    order = np.argsort(far[row])
+                    enough = np.flatnonzero(np.cumsum((total - largest)[order]) >= k)
+                    if len(enough):
+                        bound[row] = far[row, order[enough[0]]]
+                wanted = near <= bound[:, None] * (1 + 1e-9)
+                wanted &= (number[None, :] != q["leaf"].to_numpy()[:, None]) & (group[:, None] != single[None, :])
+                row, column = np.nonzero(wanted)
+                yield q[["qid", "x", "apart"]].iloc[row].assign(leaf=number[column])
+
+    return searched.mapInPandas(spread, searched.select("qid", "x", "apart", "leaf").schema)
 
 
 def knn(queries: DataFrame, refs: DataFrame, qid: str, rid: str, x: str, k: int,
-        eligible: Callable[[], Column] | None = None, band_rows: int = BAND_ROWS,
-        direction: Sequence[float] | None = None) -> DataFrame:
-    """The k nearest eligible reference rows of every query: (qid, rank, rid, distance, r_<payload>...).
-
-    ``queries`` has ``qid`` and the feature array ``x`` (plus any columns the
-    ``eligible`` condition needs); ``refs`` has ``rid``, ``x`` and payload columns,
-    which appear prefixed ``r_``.  ``eligible`` builds a condition over query
-    columns and ``r_`` columns (e.g. a different fold).  Every query gets its exact
-    k nearest (fewer only when fewer eligible rows exist).
+        apart: tuple[str, str] | None = None, leaf_rows: int = LEAF_ROWS) -> DataFrame:
+    """The k nearest reference rows of every query: (qid, rank, rid, distance, r_<payload>...).
+
+    ``queries`` has the integral key ``qid`` and the feature array ``x``; ``refs``
+    has ``rid``, ``x`` and payload columns, which appear prefixed ``r_``.
+    ``apart`` names an integral column of each side; rows that are equal in it are
+    no neighbours (such as rows of the same fold).  Every query gets its exact k
+    nearest, or all if fewer are eligible; ties go to the smaller ``rid``.  Rows
+    whose features are null or hold a null or NaN take no part.
     """
-    w = list(direction) if direction is not None else principal_direction(refs, x)
+    whole = F.col("x").isNotNull() & F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v))
+    side = lambda df, key, name, group: df.select(
+        F.col(key).cast("long").alias(name), F.col(x).cast("array<double>").alias("x"),
+        (F.col(group) if group else F.lit(None)).cast("long").alias("apart")).filter(whole)
     payload = [c for c in refs.columns if c not in (rid, x)]
-    r = refs.select(F.col(rid).alias("_rid"), F.col(x).alias("_rx"), *[F.col(c).alias(f"r_{c}") for c in payload])
-    r = r.withColumn("_rp", _dot(F.col("_rx"), w))
-    q = queries.withColumn("_qp", _dot(F.col(x), w))
-    both = (r.select(F.col("_rid").cast("string").alias("_id"), "_rp", F.lit(1).alias("_isref"))
-            .unionByName(q.select(F.col(qid).cast("string").alias("_id"), F.col("_qp").alias("_rp"),
-                                  F.lit(0).alias("_isref"))))
-    ranked = positions(both, [], ["_rp", "_isref", "_id"], monotone_bucket(F.col("_rp"), 1024), "_pos")
-    ranked = ranked.withColumn("_band", (F.col("_pos") / band_rows).cast("bigint"))
-    ranked = cut_lineage(ranked)
-    edges = cut_lineage(ranked.groupBy("_band").agg(F.min("_rp").alias("_lo"), F.max("_rp").alias("_hi")))
-    n_bands = ranked.agg(F.max("_band")).first()[0] + 1
-    r = r.join(ranked.filter(F.col("_isref") == 1).select(F.col("_id").alias("_sid"), "_band"),
-               F.col("_rid").cast("string") == F.col("_sid")).drop("_sid")
-    pending = q.join(ranked.filter(F.col("_isref") == 0).select(F.col("_id").alias("_sid"),
-                                                                  F.col("_band").alias("_qband")),
-                     F.col(qid).cast("string") == F.col("_sid")).drop("_sid")
-    r = cut_lineage(r)
-    pending = cut_lineage(pending)
-    found = None
-    width = 1
-    while True:
-        cand = (pending.withColumn("_band", F.explode(F.sequence(F.col("_qband") - width, F.col("_qband") + width)))
-                .join(r, "_band"))
-        if eligible is not None:
-            cand = cand.filter(eligible())
-        cand = cand.withColumn("distance", F.sqrt(_sqdist(F.col(x), F.col("_rx"))))
-        order = Window.partitionBy(qid).orderBy("distance", "_rid")
-        top = cand.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-        bounds = (pending.select(qid, "_qp", "_qband")
-                  .withColumn("_lb", F.greatest(F.col("_qband") - width, F.lit(0)))
-                  .withColumn("_hb", F.least(F.col("_qband") + width, F.lit(n_bands - 1)))
-                  .join(edges.select(F.col("_band").alias("_lb"), F.col("_lo").alias("_elo")), "_lb", "left")
-                  .join(edges.select(F.col("_band").alias("_hb"), F.col("_hi").alias("_ehi")), "_hb", "left"))
-        margin = F.least(
-            F.when(F.col("_lb") <= 0, F.lit(float("inf"))).otherwise(F.col("_qp") - F.col("_elo")),
-            F.when(F.col("_hb") >= n_bands - 1, F.lit(float("inf"))).otherwise(F.col("_ehi") - F.col("_qp")))
-        kth = top.groupBy(qid).agg(F.max("distance").alias("_dk"), F.count(F.lit(1)).alias("_nk"))
-        covered = width >= n_bands
-        settled = bounds.join(kth, qid, "left").withColumn(
-            "_done", F.lit(covered) | F.coalesce((F.col("_nk") >= k) & (F.col("_dk") < margin), F.lit(False)))
-        settled = cut_lineage(settled.select(qid, "_done"))
-        keep = cut_lineage(top.join(settled.filter("_done").select(qid), qid, "left_semi"))
-        found = keep if found is None else found.unionByName(keep)
-        if covered:
-            break
-        pending = cut_lineage(pending.join(settled.filter(~F.col("_done")).select(qid), qid, "left_semi"))
-        if pending.limit(1).count() == 0:
-            break
-        width *= 4
-    return found.select(qid, "rank", F.col("_rid").alias(rid), "distance", *[f"r_{c}" for c in payload])
+    # of equal points, no query needs more than k of a group, or 2k in all
+    in_group = Window.partitionBy("x", "apart").orderBy("rid")
+    in_all = Window.partitionBy("x").orderBy("rid")
+    points = (side(refs, rid, "rid", apart and apart[1]).withColumn("_n", F.row_number().over(in_group)).filter(F.col("_n") <= k)
+              .withColumn("_n", F.row_number().over(in_all)).filter(F.col("_n") <= 2 * k).drop("_n"))
+    points = cut_lineage(points)
+    n = points.count()
+    if n == 0:
+        found = side(queries, qid, "qid", None).select("qid", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("rid"),
+                                                       F.lit(0.0).alias("distance")).limit(0)
+    else:
+        share = min(1.0, SAMPLE_ROWS / n)
+        sample = points.filter(F.pmod(F.xxhash64("rid"), F.lit(1 << 30)) < int(share * (1 << 30))).select("x").toPandas()
+        tree = Tree(np.stack(sample["x"]) if len(sample) else np.zeros((0, 1)), max(16, int(leaf_rows * share)))
+        points = cut_lineage(_with_leaf(points, tree))
+        own = cut_lineage(_searched(_with_leaf(side(queries, qid, "qid", apart and apart[0]), tree), points, k))
+        more = _searched(_other_leaves(own, points, k), points, k)
+        near = own.unionByName(more).select("qid", F.inline(F.arrays_zip(F.col("distances").alias("distance"), F.col("rids").alias("rid"))))
+        order = Window.partitionBy("qid").orderBy("distance", "rid")
+        found = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    found = found.select(F.col("qid").alias(qid), "rank", F.col("rid").alias(rid), "distance")
+    if not payload:
+        return found
+    return found.join(refs.select(rid, *[F.col(c).alias(f"r_{c}") for c in payload]), rid).select(
+        qid, "rank", rid, "distance", *[f"r_{c}" for c in payload])
