@@ -164,7 +164,8 @@ def fit_arma(y: np.ndarray, max_p: int = 5, max_q: int = 5, criterion: str = "ai
 
     A long AR fit gives innovation estimates, then each candidate regresses the
     centred series on its own lags and lagged innovations.  Non-stationary fits are
-    rejected; constant or short series fall back to the mean (order 0, 0).
+    rejected; constant or short series fall back to the mean (order 0, 0).  All
+    candidates are scored on the same points, so the series' unit doesn't matter.
     """
     y = np.asarray(y, dtype=float)
     n = len(y)
@@ -182,10 +183,10 @@ def fit_arma(y: np.ndarray, max_p: int = 5, max_q: int = 5, criterion: str = "ai
         e[long_p:] = z[long_p:] - lags @ a
     else:
         e = np.zeros(n)
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            start = max(p, q, long_p if q else p)
-            m = n - start
+    start = min(long_p + max_q, n // 2)
+    m = n - start
+    for p in range(min(max_p, start) + 1):
+        for q in range(min(max_q, start) + 1):
             k = p + q + 1
             if m <= k + 2:
                 continue

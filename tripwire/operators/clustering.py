@@ -76,9 +76,9 @@ def kmeans_fixed_point(points: DataFrame, by: Sequence[str], features: str, k: i
         distinct = pts.distinct()
         w = Window.partitionBy("_grp").orderBy(F.xxhash64(F.lit(seed), F.col("_x")), F.col("_x"))
         k_cap = k if isinstance(k, int) else points.agg(F.max(k)).first()[0]
-        # a literal cap lets Spark keep only the first rows of each group per partition
-        init = (distinct.withColumn("cluster", (F.row_number().over(w) - 1).cast("int"))
-                .filter(F.col("cluster") < F.lit(int(k_cap))).filter(F.col("cluster") < F.col("_k"))
+        # a literal cap on the row number lets Spark keep only the first rows of each group per partition
+        init = (distinct.withColumn("_row", F.row_number().over(w)).filter(F.col("_row") <= int(k_cap))
+                .withColumn("cluster", F.col("_row") - 1).filter(F.col("cluster") < F.col("_k"))
                 .select("_grp", "cluster", *[F.col("_x")[i].alias(f"_m{i}") for i in range(dim)]))
         cents = _collect(init, dim)
         for _ in range(max_iter):

@@ -1,8 +1,8 @@
 """Detection metrics: confusion counts and rates, ROC and PR curves, areas, threshold sweeps.
 
-Curves are built from per-score counts (one aggregation) and a cumulative sum
-over distinct scores; the cumulative window runs over the distinct-score table,
-not over the rows.
+Curves are built from per-score counts (one aggregation) and running totals over
+the distinct scores.  These are summed within ranges of scores and shifted by the
+totals of the higher ranges, so no task holds all distinct scores.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwire.functions.columns import safe_ratio
+from tripwire.operators.ordering import monotone_bucket
+
+RANGES_PER_UNIT = 4096
 
 
 def confusion_counts(df: DataFrame, truth: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
@@ -56,22 +59,28 @@ def score_counts(df: DataFrame, truth: str, score: str, by: Sequence[str] = ())
 def roc_points(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """tp, fp (rows with score >= threshold), tpr, fpr per distinct score."""
     by = list(by)
-    sc = score_counts(df, truth, score, by)
-    down = Window.partitionBy(*by).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+    keys = [*by, "_range"]
+    sc = score_counts(df, truth, score, by).withColumn("_range", monotone_bucket(F.col("threshold"), RANGES_PER_UNIT))
+    higher = Window.partitionBy(*by).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
-    return (sc.withColumn("tp", F.sum("_pos").over(down)).withColumn("fp", F.sum("_neg").over(down))
-            .withColumn("P", F.sum("_pos").over(whole)).withColumn("N", F.sum("_neg").over(whole))
-            .withColumn("tpr", safe_ratio("tp", "P")).withColumn("fpr", safe_ratio("fp", "N")))
+    totals = sc.groupBy(*keys).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in keys],
+        F.coalesce(F.sum("_p").over(higher), F.lit(0)).alias("_tp"), F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_fp"),
+        F.sum("_p").over(whole).alias("P"), F.sum("_n").over(whole).alias("N"))
+    down = Window.partitionBy(*keys).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = sc.withColumn("tp", F.sum("_pos").over(down)).withColumn("fp", F.sum("_neg").over(down))
+    return (sums.join(totals, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+            .withColumn("tp", F.col("tp") + F.col("_tp")).withColumn("fp", F.col("fp") + F.col("_fp"))
+            .withColumn("tpr", safe_ratio("tp", "P")).withColumn("fpr", safe_ratio("fp", "N"))
+            .drop("_range", "_tp", "_fp", *[f"_of_{c}" for c in keys]))
 
 
 def auc(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Trapezoid area under the ROC curve from (0,0); tied scores count half. Null if a class is empty."""
     by = list(by)
     pts = roc_points(df, truth, score, by)
-    prev = Window.partitionBy(*by).orderBy(F.desc("threshold"))
-    pts = (pts.withColumn("_ptpr", F.coalesce(F.lag("tpr").over(prev), F.lit(0.0)))
-           .withColumn("_pfpr", F.coalesce(F.lag("fpr").over(prev), F.lit(0.0))))
-    area = F.sum((F.col("fpr") - F.col("_pfpr")) * (F.col("tpr") + F.col("_ptpr")) / 2)
+    before = safe_ratio(F.col("tp") - F.col("_pos"), F.col("P"))  # the rate at the next higher score
+    area = F.sum(safe_ratio("_neg", "N") * (F.col("tpr") + before) / 2)
     out = pts.groupBy(*by).agg(area.alias("_a"), F.first("P").alias("n_pos"), F.first("N").alias("n_neg"))
     return out.withColumn("auc", F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_a"))).drop("_a")
 
@@ -87,8 +96,7 @@ def average_precision_step(df: DataFrame, truth: str, score: str, by: Sequence[s
     """Sum over thresholds (decreasing) of (recall_i - recall_{i-1}) * precision_i, recall_0 = 0."""
     by = list(by)
     pts = pr_points(df, truth, score, by)
-    prev = Window.partitionBy(*by).orderBy(F.desc("threshold"))
-    step = (F.col("recall") - F.coalesce(F.lag("recall").over(prev), F.lit(0.0))) * F.col("precision")
+    step = safe_ratio("_pos", "P") * F.col("precision")
     return pts.withColumn("_s", step).groupBy(*by).agg(F.coalesce(F.sum("_s"), F.lit(0.0)).alias("ap_step"))
 
 

@@ -178,10 +178,15 @@ def _knn_neighbours(spark: SparkSession, root: str, k: int = KNN_K) -> DataFrame
     return feats, M.knn_scores(feats, "txid", "x", "fold", "label", k)
 
 
+def _voted(feats: DataFrame, neigh: DataFrame, k: int) -> DataFrame:
+    """Every payment with its neighbours' vote; 0 where no other fold has a payment."""
+    return feats.join(M.vote(neigh, "txid", k), "txid", "left").fillna(0.0, ["score"])
+
+
 def knn_classify_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold share of fraud among the five nearest payments of the other folds."""
     feats, neigh = _knn_neighbours(spark, root)
-    return _out(feats.join(M.vote(neigh, "txid", KNN_K), "txid"))
+    return _out(_voted(feats, neigh, KNN_K))
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -200,7 +205,7 @@ def knn_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     feats, neigh = _knn_neighbours(spark, root, max(SWEEP_K))
     parts = []
     for k in SWEEP_K:
-        scored = _out(feats.join(M.vote(neigh, "txid", k), "txid"))
+        scored = _out(_voted(feats, neigh, k))
         parts.append(_metrics_row(scored).select(F.lit(k).alias("k"), "n", "tp", "fp", "fn", "tn", "precision",
                                                  "recall", "f1", "auc"))
     return parts[0].unionByName(parts[1])
