@@ -16,6 +16,8 @@ CASES = [
     (P.card_history, P.CARD_HISTORY_SQL),
     (P.card_feature_means, P.CARD_FEATURE_MEANS_SQL),
     (P.distinct_entity_counts, P.DISTINCT_ENTITY_COUNTS_SQL),
+    (P.fraud_loss_by_currency, P.FRAUD_LOSS_BY_CURRENCY_SQL),
+    (P.fraud_rate_by_card_age, P.FRAUD_RATE_BY_CARD_AGE_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripwire.functions import columns as C
 from tripwire.operators import profile
+from tripwire.operators.ordering import positions
 from tripwire.sources.payments import PAYMENT_COLUMNS, fraud_base, ingest_payments, payment_base, usable_base
 
 # Shared SQL fragments: the de-duplicated base with an issuer id, and UTC calendar fields.
@@ -218,3 +219,35 @@ def distinct_entity_counts(spark: SparkSession, root: str) -> DataFrame:
 DISTINCT_ENTITY_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct, count(*) - count({c}) AS n_null FROM payments"
     for c in ENTITY_COLUMNS)
+
+
+def fraud_loss_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover and money lost to chargebacks per shop and currency, in major units (amount / 100)."""
+    base = fraud_base(spark, root)
+    sums = base.groupBy("accountcode", "currencycode").agg(
+        F.count("*").alias("n"), (F.sum("amount") / 100.0).alias("turnover"), F.sum("label").cast("long").alias("n_fraud"),
+        (F.sum(F.col("amount") * F.col("label")) / 100.0).alias("loss"))
+    return sums.withColumn("loss_rate", C.safe_ratio("loss", "turnover"))
+
+
+FRAUD_LOSS_BY_CURRENCY_SQL = f"""WITH {_BASE_SQL}
+SELECT accountcode, currencycode, count(*) AS n, sum(amount) / 100 AS turnover, CAST(sum(fraud) AS BIGINT) AS n_fraud,
+  sum(amount * fraud) / 100 AS loss, CASE WHEN sum(amount) = 0 THEN 0.0 ELSE sum(amount * fraud) / sum(amount) END AS loss_rate
+FROM cal WHERE simple_journal <> 'Refused' GROUP BY ALL"""
+
+
+def fraud_rate_by_card_age(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate by how many earlier payments the card has made, where there is any fraud."""
+    base = usable_base(spark, root).select("card_id", "creationdate", "txid", C.is_fraud("simple_journal").alias("fraud"),
+                                           F.floor(F.col("creation_epoch") / 86400).alias("day"))
+    aged = positions(base, ["card_id"], ["creationdate", "txid"], F.col("day"), "n_earlier")
+    rates = aged.groupBy("n_earlier").agg(F.count("*").alias("n_rows"), F.sum("fraud").cast("long").alias("n_fraud"))
+    return rates.filter("n_fraud > 0").withColumn("fraud_rate", C.safe_ratio("n_fraud", "n_rows"))
+
+
+FRAUD_RATE_BY_CARD_AGE_SQL = f"""WITH {_BASE_SQL}, aged AS (
+  SELECT fraud, row_number() OVER (PARTITION BY card_id ORDER BY creationdate, txid) - 1 AS n_earlier FROM cal
+  WHERE simple_journal <> 'Refused' AND mail_id IS NOT NULL AND upper(trim(mail_id)) <> 'NA'
+)
+SELECT n_earlier, count(*) AS n_rows, CAST(sum(fraud) AS BIGINT) AS n_fraud, sum(fraud) / count(*) AS fraud_rate
+FROM aged GROUP BY n_earlier HAVING sum(fraud) > 0"""
