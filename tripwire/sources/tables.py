@@ -77,12 +77,19 @@ HONEYPOT_SCHEMA = T.StructType([
     T.StructField("src_ip", T.StringType()),
 ])
 
+EXPORT_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
     "payments": PAYMENTS_SCHEMA,
     "plant_normal": PLANT_SCHEMA,
     "plant_attack": PLANT_SCHEMA,
     "netflows": NETFLOWS_SCHEMA,
     "honeypot_hits": HONEYPOT_SCHEMA,
+    "export_lines": EXPORT_LINES_SCHEMA,
 }
 
 
