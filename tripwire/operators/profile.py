@@ -101,3 +101,34 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
     return (nulls.join(distinct, "column_name", "left")
             .select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"), "n_null"))
+
+
+def histogram(df: DataFrame, by: str, value: str, decimals: int = 9) -> DataFrame:
+    """Equal-width histogram of ``value`` per ``by`` group: bin, lower, upper and n of every bin that holds values.
+
+    The bin width is the smaller of the Sturges and Freedman-Diaconis widths, or the first where
+    the quartiles are equal.  Bins hold lower <= value < upper, the last one its upper edge too;
+    values and edges are rounded.  A group of equal values gets one bin of width 1 around them.
+    """
+    df = df.select(by, F.round(value, decimals).alias("_x")).filter("_x is not null")
+    s = box_stats(df, by, "_x")
+    span = F.col("max_amount") - F.col("min_amount")
+    sturges = span / (F.log2("n") + 1)
+    fd = 2 * F.col("iqr") * F.pow("n", F.lit(-1 / 3))
+    ratio = F.try_divide(span, F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges))
+    whole = F.round(ratio)
+    bins = F.when(span == 0, 1).otherwise(F.greatest(F.lit(1), F.when(F.abs(ratio - whole) <= 1e-9, whole).otherwise(F.ceil(ratio))))
+    pad = F.when(span == 0, 0.5).otherwise(0.0)
+    s = s.select(by, bins.cast("int").alias("_bins"), (F.col("min_amount") - pad).alias("_lo"), (F.col("max_amount") + pad).alias("_hi"))
+
+    def edge(i):
+        return F.when(i == F.col("_bins"), F.col("_hi")).otherwise(
+            F.round(F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / F.col("_bins"), decimals))
+
+    near = F.floor((F.col("_x") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * F.col("_bins"))
+    b = F.col("_b")
+    placed = df.join(s, by).withColumn("_b", F.least(near, F.col("_bins") - 1).cast("int"))
+    placed = placed.withColumn("bin", F.when(F.col("_x") < edge(b), b - 1).when(
+        (F.col("_x") >= edge(b + 1)) & (b + 1 < F.col("_bins")), b + 1).otherwise(b))  # rounding moved an edge past the value
+    return placed.groupBy(by, "bin", edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper")).agg(
+        F.count("*").alias("n"))

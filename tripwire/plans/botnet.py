@@ -20,6 +20,7 @@ from tripwire.operators import flows as FL
 from tripwire.operators import sequences as SQ
 from tripwire.operators.classify import kernel_svm_cv as svm_cv
 from tripwire.operators.classify import stratified_folds
+from tripwire.operators.profile import histogram
 from tripwire.sources.netflows import FLOW_COLUMNS, ingest_flows, labelled_flows
 from tripwire.sources.store import append_run_log, materialize, read_run_log
 from tripwire.sources.tables import table_path
@@ -278,6 +279,11 @@ sh AS (SELECT a.scenario, a.SrcAddr AS profile_host, b.SrcAddr AS scored_host, b
 SELECT pairs.*, coalesce(sh.score, 0.0) AS score FROM pairs LEFT JOIN sh USING (scenario, profile_host, scored_host, scored_label)"""
 
 
+def ngram_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of match scores of infected and of normal hosts, from which the match threshold is chosen."""
+    return histogram(ngram_score(spark, root), "scored_label", "score").withColumnRenamed("n", "n_pairs")
+
+
 def fingerprint_eval(spark: SparkSession, root: str) -> DataFrame:
     """Pair-level confusion when a profile match above 0.99 predicts the scored host infected."""
     return SQ.pair_confusion(ngram_score(spark, root), ["scenario"], FINGERPRINT_THRESHOLD).select(

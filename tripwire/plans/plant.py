@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwire.operators import anomaly as A
@@ -149,10 +149,15 @@ FROM grid g LEFT JOIN s USING (plant_id, signal_a, signal_b)"""
 
 def block_mean(spark: SparkSession, root: str, size: int = PCA_BLOCK) -> DataFrame:
     """Means of consecutive blocks of ``size`` rows per plant, run and signal; attack if any row is."""
-    long = to_long(plant_rows(spark, root), keep=("run", "plant_id", "t", "label"))
-    return (long.groupBy("run", "plant_id", F.floor(F.col("t") / size).cast("bigint").alias("block"), "signal")
-            .agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n_rows"),
-                 F.max("label").cast("int").alias("label")))
+    keys = ["run", "plant_id", "block", "n_rows", "label"]
+    return to_long(_average(plant_rows(spark, root), ["run", "plant_id"], "t", size), keep=keys).select(
+        "run", "plant_id", "block", "signal", F.col("value").alias("mean"), "n_rows", "label")
+
+
+def _average(rows: DataFrame, by: list[str], position: str, size: int) -> DataFrame:
+    """Wide rows averaged over blocks of ``size`` positions, with n_rows and the highest label."""
+    return rows.groupBy(*by, F.floor(F.col(position) / size).cast("bigint").alias("block")).agg(
+        F.count("*").alias("n_rows"), F.max("label").cast("int").alias("label"), *[F.avg(s).alias(s) for s in PLANT_SIGNALS])
 
 
 BLOCK_MEAN_SQL = f"""WITH {_ROWS_SQL}
@@ -210,21 +215,16 @@ def sample_rows(spark: SparkSession, root: str, n: int = SAMPLE_N, seed: int = S
 
 def _blocks(spark: SparkSession, root: str, size: int) -> DataFrame:
     """Block means of kept signals by split position: (plant_id, split, block, signal, mean, label)."""
-    rows = split_rows(spark, root)
-    long = to_long(rows, keep=("plant_id", "split", "position", "label"))
     kept = _kept_signals(spark, root).filter("kept").select("plant_id", "signal")
-    blocks = (long.join(kept, ["plant_id", "signal"])
-              .groupBy("plant_id", "split", F.floor(F.col("position") / size).cast("bigint").alias("block"),
-                       "signal")
-              .agg(F.avg("value").alias("mean")))
-    labels = (rows.groupBy("plant_id", "split", F.floor(F.col("position") / size).cast("bigint").alias("block"))
-              .agg(F.max("label").cast("int").alias("label")))
-    return blocks.join(labels, ["plant_id", "split", "block"])
+    blocks = to_long(_average(split_rows(spark, root), ["plant_id", "split"], "position", size),
+                     keep=("plant_id", "split", "block", "label"))
+    return blocks.withColumnRenamed("value", "mean").join(kept, ["plant_id", "signal"])
 
 
 def _pca_inputs(spark: SparkSession, root: str):
     """Standardised block vectors after the warm-up cut, in signal order, per plant."""
-    blocks = _blocks(spark, root, PCA_BLOCK)
+    blocks = materialize(spark, "plant_blocks_120", [table_path(root, t) for t in ("plant_normal", "plant_attack")],
+                         lambda: _blocks(spark, root, PCA_BLOCK), partition_by=["plant_id"])
     stats = (blocks.filter(F.col("split") == "train").groupBy("plant_id", "signal")
              .agg(F.avg("mean").alias("_mu"), F.stddev_pop("mean").alias("_sd")))
     z = F.when(F.col("mean").isNull(), F.lit(None)).when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col("mean") - F.col("_mu")) / F.col("_sd"))
@@ -257,14 +257,17 @@ def _fit_subspaces(spark: SparkSession, vec: DataFrame) -> dict:
     return out
 
 
+def _dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
+
+
 def _residuals(spark: SparkSession, root: str) -> DataFrame:
     vec = _pca_inputs(spark, root)
     fits = _fit_subspaces(spark, vec)
     rows = [(int(p), [[float(x) for x in f["vecs"][:, j]] for j in range(f["r"])]) for p, f in fits.items()]
     comps = spark.createDataFrame(rows, "plant_id long, comps array<array<double>>")
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
-    res = dot(F.col("z"), F.col("z")) - F.aggregate(
-        F.transform("comps", lambda c: dot(c, F.col("z")) * dot(c, F.col("z"))), F.lit(0.0), lambda s, v: s + v)
+    along = F.transform("comps", lambda c: _dot(c, F.col("z")))
+    res = _dot(F.col("z"), F.col("z")) - _dot(along, along)
     # one row of components per plant
     return vec.join(F.broadcast(comps), "plant_id").withColumn("residual", F.greatest(res, F.lit(0.0)))
 
@@ -333,6 +336,18 @@ def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
         .select("plant_id", "bin", "lower", "upper", "label", "n"))
 
 
+def alarm_signal_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """How much each signal adds to the residual of each flagged test block, to show where in the plant to look."""
+    alarms = _residuals(spark, root).filter((F.col("split") == "test") & (F.col("residual") >= RESIDUAL_THRESHOLD))
+    alarms = alarms.withColumn("_w", F.transform("comps", lambda c: _dot(c, F.col("z"))))
+    rest = F.transform("z", lambda z, i: z - _dot(F.transform("comps", lambda c: F.get(c, i)), F.col("_w")))
+    names = F.array(*[F.lit(s) for s in PLANT_SIGNALS])
+    parts = F.arrays_zip(F.transform("idx", lambda i: F.get(names, i)).alias("signal"), rest.alias("e"))
+    out = alarms.select("plant_id", "block", "residual", "label", F.inline(parts).alias("signal", "e"))
+    square = F.col("e") * F.col("e")
+    return out.select("plant_id", "block", "signal", square.alias("contribution"), (square / F.col("residual")).alias("share"), "label")
+
+
 # ------------------------------------------------------------------ forecasting detector
 
 def _arma_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -464,3 +479,42 @@ def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("agreement", (F.col("tp") + F.col("tn")) / F.col("n")).select(
         "plant_id", "comparison", "n", "tp", "fp", "fn", "tn", "agreement")
+
+
+def attack_spans(rows: DataFrame) -> DataFrame:
+    """Unbroken runs of label-1 rows (plant_id, t, label) as plant_id, span (from 0 in time order), first_t, last_t."""
+    hit = rows.filter("label = 1").select("plant_id", "t")
+    ends = {"first_t": 1, "last_t": -1}  # a run starts where the row before is no hit, and ends where the next is none
+    order = Window.partitionBy("plant_id").orderBy("t")
+    first, last = (hit.join(hit.select("plant_id", (F.col("t") + step).alias("t")), ["plant_id", "t"], "left_anti")
+                   .select("plant_id", (F.row_number().over(order) - 1).alias("span"), F.col("t").alias(name))
+                   for name, step in ends.items())
+    return first.join(last, ["plant_id", "span"])
+
+
+def first_detections(spans: DataFrame, flagged: DataFrame, size: int, n_rows: DataFrame) -> DataFrame:
+    """Adds to every span the first flagged block (plant_id, block) that holds a row of it, and the delay in rows.
+
+    Blocks of ``size`` rows count from the plant's first attack row; ``n_rows`` (plant_id, n) gives the
+    length of the run, where the last block may end early.
+    """
+    origin = spans.groupBy("plant_id").agg(F.min("first_t").alias("_f")).join(n_rows, "plant_id")
+    spans = spans.join(origin, "plant_id")
+    at = lambda t: F.floor((F.col(t) - F.col("_f")) / size)
+    touched = spans.withColumn("block", F.explode(F.sequence(at("first_t"), at("last_t"))))
+    found = touched.join(flagged.select("plant_id", "block"), ["plant_id", "block"]).groupBy("plant_id", "span").agg(
+        F.min("block").alias("block"))
+    end = F.when(F.col("block").isNotNull(), F.least(F.col("_f") + (F.col("block") + 1) * size, F.col("n")))
+    return spans.join(found, ["plant_id", "span"], "left").select(
+        "plant_id", "span", "first_t", "last_t", "block", (end - F.col("first_t")).alias("delay_rows"))
+
+
+def plant_attack_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every attack with the first block in which each detector notices it: time to detect."""
+    attack = plant_rows(spark, root).filter("run = 'attack'")
+    spans = attack_spans(attack)
+    n_rows = attack.groupBy("plant_id").agg(F.count("*").alias("n"))
+    pca = first_detections(spans, pca_anomaly_detection(spark, root).filter("flag = 1"), PCA_BLOCK, n_rows)
+    votes = first_detections(spans, arma_anomaly_detection(spark, root).filter("anomaly = 1"), ARMA_BLOCK, n_rows)
+    both = pca.withColumn("detector", F.lit("pca")).unionByName(votes.withColumn("detector", F.lit("forecast")))
+    return both.select("plant_id", "span", "detector", "first_t", "last_t", "block", "delay_rows")

@@ -29,3 +29,8 @@ def stream_seen_before(spark: SparkSession, root: str) -> DataFrame:
     if first_test is None:
         return spark.createDataFrame([], "seq bigint, key string, seen boolean")
     return S.stream_tags(spark, root, words, m, k, int(first_test))
+
+
+def stream_hourly_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per source address and hour of event time, kept up to date over the stream, to spot bursts."""
+    return S.stream_hourly_counts(spark, root)

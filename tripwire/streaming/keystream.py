@@ -140,3 +140,23 @@ def stream_tags(spark: SparkSession, root: str, words: DataFrame, m: int, k: int
     if not path_exists(spark, out):
         return spark.createDataFrame([], "seq bigint, key string, seen boolean")
     return spark.read.parquet(out).select("seq", "key", "seen")
+
+
+def stream_hourly_counts(spark: SparkSession, root: str, stream: DataFrame | None = None, name: str = "hourly") -> DataFrame:
+    """Hits per UTC hour of event time and key after consuming the stream; late hits count in their own hour.
+
+    Every micro-batch stores only the counts that it changed.  Counts never fall, so the largest
+    stored one is current.  There is no watermark, as no hit may be dropped, so the state holds one row per hour and key.
+    """
+    keys = stream if stream is not None else key_stream(spark, root)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("seen_at") / 3600) * 3600)
+    counts = keys.groupBy(hour.alias("hour"), "key").agg(F.count("*").alias("n"))
+    checkpoint, out = _locations(spark, name, root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "hour timestamp, key string, n bigint")
+    return spark.read.parquet(out).groupBy("hour", "key").agg(F.max("n").alias("n"))
