@@ -38,7 +38,10 @@ def test_stream_heavy_hitters_meet_the_bound(spark):
     folder, chunks = _split_table(4)
     for i, c in enumerate(chunks):
         _write(folder, i, c)
-    got = to_pandas(S.stream_heavy_hitter_summary(spark, folder, counters=20))
+        if i != 1:  # stops and goes on, once with two new files
+            got = to_pandas(S.stream_heavy_hitter_summary(spark, folder, counters=20))
+    assert {tuple(r) for r in S.stream_heavy_hitter_summary(spark, folder, counters=20).collect()} == set(
+        got.itertuples(index=False, name=None))  # nothing new, nothing counted again
     keys = pd.concat(chunks).src_ip.str.strip(" \t\r\n")
     keys = keys[keys.str.len() > 0]
     true = keys.value_counts().to_dict()
@@ -52,14 +55,14 @@ def test_stream_heavy_hitters_meet_the_bound(spark):
 def test_stream_tags_have_no_false_negatives(spark):
     root = data_dir("sf0.001")
     folder, chunks = _split_table(2)
-    for i, c in enumerate(chunks):
-        _write(folder, i, c)
     train, _, n = KS._bloom_inputs(spark, root)
     m, k = K.bloom_size(n, KS.BLOOM_P)
     words = K.bloom_words(K.bloom_bits(train, "key", m, k))
     split = to_pandas(KS.temporal_split(spark, root))
     first = int(split[split.split == "test"].seq.min())
-    tags = to_pandas(S.stream_tags(spark, folder, words, m, k, first))
+    for i, c in enumerate(chunks):  # one run a file: the second goes on after the first
+        _write(folder, i, c)
+        tags = to_pandas(S.stream_tags(spark, folder, words, m, k, first))
     test_rows = split[split.split == "test"]
     assert sorted(tags.seq) == sorted(test_rows.seq)
     overlap = set(to_pandas(KS.key_overlap(spark, root)).key)

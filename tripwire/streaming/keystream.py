@@ -1,6 +1,6 @@
 """Key-stream summaries kept up to date by Structured Streaming.
 
-All three read the honeypot table as a file stream and run with an
+All read the honeypot table as a file stream and run with an
 ``availableNow`` trigger, so a call consumes whatever is new and stops; the
 checkpoint folder (in the shared storage root, keyed by the input) makes a
 rerun resume after the last committed micro-batch.  Sinks are written per
@@ -9,9 +9,8 @@ row lands exactly once.
 
 * Count-Min: a streaming aggregation over (row, col); its state is at most
   d x w rows whatever the stream length.
-* Misra-Gries: keys are sharded by hash; each shard keeps at most ``counters``
-  keys in its state and merges every micro-batch's counts into them.  The final
-  answer merges the shard summaries with the same reduction.
+* Misra-Gries: every micro-batch's counts per key are merged into the summary of
+  the batches before it, which holds at most ``counters`` keys.
 * Seen-before tags: a stateless probe of each micro-batch against a Bloom filter
   built from history.
 """
@@ -19,25 +18,17 @@ row lands exactly once.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripwire.functions.columns import strip_ws
 from tripwire.functions.murmur import murmur3_seeds
 from tripwire.operators import sketches as K
-from tripwire.session import ship_with_tasks, stage_path
+from tripwire.session import stage_path
 from tripwire.sources.store import is_folder, path_exists
 from tripwire.sources.tables import HONEYPOT_SCHEMA, table_path
 
-ship_with_tasks(__name__)
-
-SHARDS = 16
-
 
 def key_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
     """The honeypot table as a stream of (seq, seen_at, key), lines trimmed, empty ones dropped."""
@@ -80,49 +71,32 @@ def stream_countmin_cells(spark: SparkSession, root: str, eps: float = 0.01, del
     return spark.read.parquet(out).select("row", "col", F.col("n").cast("bigint"))
 
 
-_MG_OUT = "shard int, batch long, key string, estimate long"
-_MG_STATE = "keys array<string>, counts array<long>, batches long"
-
-
-def _mg_update(counters: int):
-    def update(shard: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            keys, counts, seen = state.get
-            held = dict(zip(keys, counts))
-        else:
-            held, seen = {}, 0
-        for pdf in batches:
-            for k, n in pdf["key"].value_counts().items():
-                held[k] = held.get(k, 0) + int(n)
-        if len(held) > counters:
-            cut = np.sort(np.fromiter(held.values(), dtype=np.int64))[::-1][counters]
-            held = {k: v - cut for k, v in held.items() if v - cut > 0}
-        seen += 1
-        state.update((list(held.keys()), [int(v) for v in held.values()], seen))
-        yield pd.DataFrame({"shard": [int(shard[0])] * len(held), "batch": [seen] * len(held),
-                            "key": list(held.keys()), "estimate": [int(v) for v in held.values()]})
-    return update
-
-
 def stream_heavy_hitter_summary(spark: SparkSession, root: str, counters: int = 100,
                                 stream: DataFrame | None = None, name: str = "heavy_hitters") -> DataFrame:
-    """Misra-Gries summary (key, estimate) of everything consumed so far, at most ``counters`` keys."""
+    """Misra-Gries summary (key, estimate) of everything consumed so far, at most ``counters`` keys.
+
+    Every micro-batch is counted per key, added to the summary that the batch before it left,
+    and reduced again.  A repeated batch starts from the same earlier summary, so it counts once.
+    """
     keys = stream if stream is not None else key_stream(spark, root)
-    sharded = keys.select("key", F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int").alias("shard"))
-    summaries = sharded.groupBy("shard").applyInPandasWithState(
-        _mg_update(counters), _MG_OUT, _MG_STATE, "update", GroupStateTimeout.NoTimeout)
     checkpoint, out = _locations(spark, name, root)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+    def summary_of(batch_id: int) -> str:
+        return os.path.join(out, f"batch_id={batch_id}")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("key").agg(F.count("*").alias("n"))
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema("key string, estimate bigint").parquet(summary_of(batch_id - 1))
+            counts = counts.unionByName(before.withColumnRenamed("estimate", "n")).groupBy("key").agg(F.sum("n").alias("n"))
+        K.reduce_summary(counts, "key", "n", counters).write.mode("overwrite").parquet(summary_of(batch_id))
 
-    _run(summaries.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(keys.select("key").writeStream.foreachBatch(merge), checkpoint)
     if not path_exists(spark, out):
         return spark.createDataFrame([], "key string, estimate bigint")
-    rows = spark.read.parquet(out)
-    latest = rows.groupBy("shard").agg(F.max("batch").alias("batch"))
-    current = rows.join(latest, ["shard", "batch"]).select("key", F.col("estimate").alias("n"))
-    return K.reduce_summary(current, "key", "n", counters)
+    summaries = spark.read.schema("key string, estimate bigint, batch_id bigint").parquet(out)
+    last = summaries.agg(F.max("batch_id")).first()[0]
+    return summaries.filter(F.col("batch_id") == F.lit(last)).select("key", "estimate")
 
 
 def stream_tags(spark: SparkSession, root: str, words: DataFrame, m: int, k: int, from_seq: int,
@@ -133,7 +107,8 @@ def stream_tags(spark: SparkSession, root: str, words: DataFrame, m: int, k: int
     checkpoint, out = _locations(spark, name, root)
 
     def probe(batch: DataFrame, batch_id: int) -> None:
-        tagged = K.bloom_probe(batch, "key", words, m, k).select("seq", "key", F.col("present").alias("seen"))
+        tags = K.bloom_probe(batch.select("key").distinct(), "key", words, m, k)  # a frequent key is probed once
+        tagged = batch.join(tags, "key").select("seq", "key", F.col("present").alias("seen"))
         tagged.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     _run(tail.writeStream.foreachBatch(probe), checkpoint)
