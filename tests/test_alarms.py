@@ -32,6 +32,15 @@ def test_contributions_add_up_to_the_residual(spark):
     assert np.allclose(parts.share.sum(), 1) and (parts.contribution.min() >= 0).all()
 
 
+def test_detectors_agree_on_the_same_blocks(spark):
+    root = data_dir("sf0.1")
+    got = to_pandas(P.detector_agreement(spark, root))
+    assert (got.tp + got.fp + got.fn + got.tn == got.n).all() and (got.groupby("plant_id").n.nunique() == 1).all()
+    by = got.assign(true=got.tp + got.fn).set_index(["comparison", "plant_id"]).true
+    assert by["pca_label"].to_dict() == by["forecast_label"].to_dict() != {}
+    assert set(got.comparison) == {"pca_forecast", "pca_label", "forecast_label"}
+
+
 def test_histogram_equals_numpy(spark):
     rng = np.random.default_rng(5)
     groups = {"wide": np.round(rng.gamma(2, size=700), 9), "ties": np.array([0.0] * 90 + [0.25, 0.5, 1.0] * 3), "same": np.array([2.0] * 4)}

@@ -98,8 +98,8 @@ def test_misra_gries_reduction_on_the_worked_example(spark):
         assert len(got) <= c
         for key, est in got.items():
             assert true[key] - len(stream) / (c + 1) <= est <= true[key]
-    assert K.sequential_misra_gries(stream, 2) == {"g": 3, "b": 3}
-    assert K.sequential_misra_gries(stream, 4) == {"g": 5, "b": 5, "y": 1, "bl": 1}
+    assert sequential_misra_gries(stream, 2) == {"g": 3, "b": 3}
+    assert sequential_misra_gries(stream, 4) == {"g": 5, "b": 5, "y": 1, "bl": 1}
 
 
 def test_approx_distinct_within_error(spark, root):
@@ -123,3 +123,19 @@ def test_bloom_fpr_theory(spark, small_root):
     for r in out.itertuples():
         assert math.isclose(r.theoretical_fpr, K.bloom_theoretical_fpr(r.m, r.k, r.n))
         assert r.fp + r.tn >= 0
+
+
+def sequential_misra_gries(keys, counters: int) -> dict:
+    """The one-pass rule on a Python iterable, for small inputs and checks."""
+    held: dict = {}
+    for x in keys:
+        if x in held:
+            held[x] += 1
+        elif len(held) < counters:
+            held[x] = 1
+        else:
+            for y in list(held):
+                held[y] -= 1
+                if held[y] == 0:
+                    del held[y]
+    return held

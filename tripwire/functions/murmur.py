@@ -111,9 +111,3 @@ def murmur3_seeds(key: Column | str, count: Column | int) -> Column:
     key = F.col(key) if isinstance(key, str) else key
     count = F.lit(count) if isinstance(count, int) else count
     return _murmur_many(key, count.cast("bigint"))
-
-
-def bucket(key: Column | str, seed: Column | int, size: Column | int) -> Column:
-    """Hash reduced into 0 .. size-1 (floor modulo, as for a non-negative remainder)."""
-    size = F.lit(size) if isinstance(size, int) else size
-    return F.pmod(murmur3_32(key, seed).cast("bigint"), size.cast("bigint"))

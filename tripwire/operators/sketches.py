@@ -138,19 +138,3 @@ def reduce_summary(counts: DataFrame, key: str, count: str, counters: int, by: l
     kept = top.filter(F.col("_r") <= counters).join(cut, by, "left")
     est = (F.col(count) - F.coalesce(F.col("_cut"), F.lit(0))).cast("bigint")
     return kept.withColumn("estimate", est).filter(F.col("estimate") > 0).select(*by, key, "estimate")
-
-
-def sequential_misra_gries(keys, counters: int) -> dict:
-    """The one-pass rule on a Python iterable, for small inputs and checks."""
-    held: dict = {}
-    for x in keys:
-        if x in held:
-            held[x] += 1
-        elif len(held) < counters:
-            held[x] = 1
-        else:
-            for y in list(held):
-                held[y] -= 1
-                if held[y] == 0:
-                    del held[y]
-    return held

@@ -221,11 +221,15 @@ def _blocks(spark: SparkSession, root: str, size: int) -> DataFrame:
     return blocks.withColumnRenamed("value", "mean").join(kept, ["plant_id", "signal"])
 
 
-def _pca_inputs(spark: SparkSession, root: str):
-    """Standardised block vectors after the warm-up cut, in signal order, per plant."""
-    blocks = materialize(spark, "plant_blocks_120", [table_path(root, t) for t in ("plant_normal", "plant_attack")],
-                         lambda: _blocks(spark, root, PCA_BLOCK), partition_by=["plant_id"])
-    stats = (blocks.filter(F.col("split") == "train").groupBy("plant_id", "signal")
+def _pca_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """120-row block means, stored for the jobs of the subspace detector."""
+    return materialize(spark, "plant_blocks_120", [table_path(root, t) for t in ("plant_normal", "plant_attack")],
+                       lambda: _blocks(spark, root, PCA_BLOCK), partition_by=["plant_id"])
+
+
+def _standardised(spark: SparkSession, root: str, blocks: DataFrame) -> DataFrame:
+    """One vector ``z`` per block, in signal order, scaled by the 120-row training blocks; none where a mean is null."""
+    stats = (_pca_blocks(spark, root).filter(F.col("split") == "train").groupBy("plant_id", "signal")
              .agg(F.avg("mean").alias("_mu"), F.stddev_pop("mean").alias("_sd")))
     z = F.when(F.col("mean").isNull(), F.lit(None)).when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col("mean") - F.col("_mu")) / F.col("_sd"))
     zb = blocks.join(stats, ["plant_id", "signal"]).withColumn("z", z)
@@ -233,8 +237,13 @@ def _pca_inputs(spark: SparkSession, root: str):
     vec = (zb.groupBy("plant_id", "split", "block", "label")
            .agg(F.sort_array(F.collect_list(F.struct(order[F.col("signal")].alias("i"), F.col("z")))).alias("_v"),
                 F.count(F.when(F.col("z").isNull(), 1)).alias("_nulls")))
-    vec = vec.filter((F.col("_nulls") == 0) & ~((F.col("split") == "train") & (F.col("block") < WARMUP_BLOCKS)))
-    return vec.select("plant_id", "split", "block", "label", F.col("_v.z").alias("z"), F.col("_v.i").alias("idx"))
+    return vec.filter(F.col("_nulls") == 0).select("plant_id", "split", "block", "label", F.col("_v.z").alias("z"), F.col("_v.i").alias("idx"))
+
+
+def _pca_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised 120-row blocks after the warm-up cut."""
+    vec = _standardised(spark, root, _pca_blocks(spark, root))
+    return vec.filter((F.col("split") != "train") | (F.col("block") >= WARMUP_BLOCKS))
 
 
 def _fit_subspaces(spark: SparkSession, vec: DataFrame) -> dict:
@@ -261,9 +270,11 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
 
 
-def _residuals(spark: SparkSession, root: str) -> DataFrame:
+def _residuals(spark: SparkSession, root: str, judged: DataFrame | None = None) -> DataFrame:
+    """Residuals of the ``judged`` standardised blocks, by default the 120-row blocks that the subspaces come from."""
     vec = _pca_inputs(spark, root)
     fits = _fit_subspaces(spark, vec)
+    vec = vec if judged is None else judged
     rows = [(int(p), [[float(x) for x in f["vecs"][:, j]] for j in range(f["r"])]) for p, f in fits.items()]
     comps = spark.createDataFrame(rows, "plant_id long, comps array<array<double>>")
     along = F.transform("comps", lambda c: _dot(c, F.col("z")))
@@ -464,18 +475,16 @@ def arma_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
 def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Confusion of the PCA detector against the forecasting vote, and of each against block labels.
 
-    A 900-row test block counts as PCA-flagged when any 120-row block starting
-    inside it is flagged.
+    Both judge the 900-row test blocks; the PCA detector measures them against the subspace of its
+    120-row training blocks.  Blocks that it cannot judge are left out of all comparisons.
     """
-    pca = (pca_anomaly_detection(spark, root)
-           .withColumn("block", F.floor(F.col("block") * PCA_BLOCK / ARMA_BLOCK).cast("bigint"))
-           .groupBy("plant_id", "block").agg(F.max("flag").alias("pca")))
-    vote = arma_anomaly_detection(spark, root).select("plant_id", "block", F.col("anomaly").alias("arma"), "label")
+    judged = _standardised(spark, root, _arma_blocks(spark, root).filter("split = 'test'"))
+    pca = _residuals(spark, root, judged).select(
+        "plant_id", "block", (F.col("residual") >= RESIDUAL_THRESHOLD).cast("int").alias("pca"))
+    vote = arma_anomaly_detection(spark, root).select("plant_id", "block", F.col("anomaly").alias("forecast"), "label")
     both = vote.join(pca, ["plant_id", "block"])
-    parts = []
-    for name, truth, pred in (("pca_vs_forecast", "arma", "pca"), ("pca_vs_label", "label", "pca"),
-                              ("forecast_vs_label", "label", "arma")):
-        parts.append(V.confusion_counts(both, truth, pred, ["plant_id"]).withColumn("comparison", F.lit(name)))
+    parts = [V.confusion_counts(both, truth, found, ["plant_id"]).withColumn("comparison", F.lit(f"{found}_{truth}"))
+             for found, truth in (("pca", "forecast"), ("pca", "label"), ("forecast", "label"))]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.withColumn("agreement", (F.col("tp") + F.col("tn")) / F.col("n")).select(
         "plant_id", "comparison", "n", "tp", "fp", "fn", "tn", "agreement")

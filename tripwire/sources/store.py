@@ -72,10 +72,6 @@ def materialize(spark: SparkSession, stage: str, inputs: Sequence[str],
     return spark.read.schema(schema).parquet(path)
 
 
-def stage_is_stored(spark: SparkSession, stage: str, inputs: Sequence[str], params: object = "") -> bool:
-    return _complete(spark, stage_path(spark, stage, *_input_signature(spark, inputs), params))
-
-
 def append_run_log(spark: SparkSession, log_name: str, rows: DataFrame, params: dict) -> str:
     """Append result rows, stamped with the run parameters and time, to a Parquet run log."""
     path = os.path.join(stage_path(spark, "run_logs", log_name), "log")
@@ -94,11 +90,6 @@ def read_run_log(spark: SparkSession, path: str, **filters: object) -> DataFrame
     return df
 
 
-def export_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Write a table as delimited text (one file set per call)."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
-
-
 def export_feature_text(df: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Write feature rows as space-separated text with the label last."""
     line = F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in [*features, label]])
