@@ -44,3 +44,11 @@ def test_fisher_axis_equals_least_squares():
     scaled = x / x.std(0)
     want = np.linalg.lstsq(np.column_stack([scaled, np.ones(4000)]), y, rcond=None)[0][:3]
     assert np.corrcoef(x @ axis, scaled @ want)[0, 1] > 0.999999
+
+
+def test_category_outside_the_training_folds_has_no_weight():
+    rng = np.random.default_rng(4)
+    fold, y = np.arange(300) % 3, (rng.random(300) < 0.3).astype(int)
+    x = np.column_stack([rng.normal(size=300) + y, (np.arange(300) == 3)])  # seen once, in fold 0
+    moments = {(f, k): (int(m.sum()), x[m].sum(0), x[m].T @ x[m]) for f in range(3) for k in (0, 1) for m in [(fold == f) & (y == k)]}
+    assert models.fisher_axis(moments, 2, fold=0)[1] == 0 and models.fisher_axis(moments, 2, fold=1)[1] != 0
