@@ -27,6 +27,15 @@ def test_disguises_are_restored_and_scored(spark, model):
     assert "moron" in rows[1].restored and "moron" in rows[2].restored and rows[5].restored is None
 
 
+def test_disguises_of_any_length(spark, model):
+    # made up for the test
+    texts = ["y o u a r e s u c h a m o r o n a n d m o r e", "m" + "o" * 60 + "ron", "this-is-a-nice-day-and-we-like-the-weather-m0r0n",
+             "w o r d s " * 3000]
+    rows = toxicity.score(spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1), model).orderBy("id").collect()
+    assert ["moron" in r.restored for r in rows] == [True] * 3 + [False]
+    assert [r.toxicity >= 0.5 for r in rows[1:]] == [True, True, False]
+
+
 def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([], "text string, toxic int")
     fitted = toxicity.fit(docs, docs)

@@ -28,7 +28,8 @@ from tripwire.llm.batches import add_columns, list_array, pieces, separated, sha
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
 SUBSTITUTED, DROPPED, REPEATED, SPACED = 1.0, 4.0, 0.3, 0.0  # costs in nats
-LONGEST_DISGUISE = 40
+PUNCTUATION = "!("  # look-alikes that often stand beside a word without being part of it
+REMEMBERED = 40  # readings of longer stretches seldom recur and are not kept
 SPELLED_OUT = 4  # single letters in a row that may be one word
 # Word beginnings of these lengths are features; the end of a word counts as a character.
 SHORTEST, LONGEST = 4, 8
@@ -81,26 +82,32 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def restore_word(token: str, trigrams: np.ndarray, fold: np.ndarray) -> str:
-    """Likeliest reading of a disguised word."""
-    paths = {(0, 0): (0.0, "")}
+    """Likeliest reading of a stretch with disguised words, in time linear in its length."""
+    paths: dict = {(0, 0): (0.0, None)}  # score, and the reading so far as (reading before, last character)
     token = token.lower()
     for i, ch in enumerate(token):
-        letter = int(fold[ord(ch)])
+        letter, again = int(fold[ord(ch)]), i > 0 and token[i - 1] == ch
         if letter:
-            options = [(letter, ch, 0.0)] + ([(0, "", REPEATED)] if i and token[i - 1] == ch else [])
+            options = [(letter, ch, 0.0)] + ([(0, "", REPEATED)] if again else [])
         elif ch in LOOKALIKES:
-            options = [(int(fold[ord(c)]), c, SUBSTITUTED) for c in LOOKALIKES[ch]] + [(0, "", DROPPED)]
+            dropped = REPEATED if again and ch in PUNCTUATION else DROPPED
+            options = [(int(fold[ord(c)]), c, SUBSTITUTED) for c in LOOKALIKES[ch]] + [(0, "", dropped)]
         else:
             options = [(0, "", SPACED), (0, " ", SPACED)]  # within a word, or between two
         best: dict = {}
-        for (a, b), (score, word) in paths.items():
+        for (a, b), (score, read) in paths.items():
             for symbol, out, cost in options:
                 state = (b, symbol) if out else (a, b)
-                s = score - cost + (float(trigrams[a, b, symbol]) if out else 0.0)
+                s = score - cost + (trigrams.item(a, b, symbol) if out else 0.0)
                 if state not in best or s > best[state][0]:
-                    best[state] = (s, word + out)
+                    best[state] = (s, (read, out) if out else read)
         paths = best
-    return max((s + float(trigrams[a, b, 0]), w) for (a, b), (s, w) in paths.items())[1]
+    read = max(((s + trigrams.item(a, b, 0), r) for (a, b), (s, r) in paths.items()), key=lambda found: found[0])[1]
+    letters = []
+    while read:
+        read, out = read
+        letters.append(out)
+    return "".join(reversed(letters))
 
 
 def disguised(points: np.ndarray, f: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +139,7 @@ def disguised(points: np.ndarray, f: np.ndarray, signs: np.ndarray) -> tuple[np.
     starts, ends = np.append(starts, index[long]), np.append(ends, index[long] + 2 * lengths[long] - 1)
     order = np.argsort(starts, kind="stable")
     starts, ends = starts[order], ends[order]
-    fits = ends - starts <= LONGEST_DISGUISE
-    starts, ends = starts[fits], ends[fits]
-    free = np.append(True, starts[1:] >= np.maximum.accumulate(ends)[:-1]) if len(starts) else fits[fits]
+    free = np.append(True, starts[1:] >= np.maximum.accumulate(ends)[:-1]) if len(starts) else np.zeros(0, bool)
     return starts[free], ends[free]
 
 
@@ -161,8 +166,9 @@ class Reader:
             if word is None:
                 if len(self.known) > 200_000:
                     self.known.clear()
-                word = self.known[token] = np.frombuffer(
-                    restore_word(token, self.trigrams, self.fold).encode("utf-32-le"), np.uint32)
+                word = np.frombuffer(restore_word(token, self.trigrams, self.fold).encode("utf-32-le"), np.uint32)
+                if len(token) <= REMEMBERED:
+                    self.known[token] = word
             parts += [points[last:a], word]
             last = b
             shift[row + 1] += len(word) - (b - a)
