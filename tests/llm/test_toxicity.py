@@ -36,6 +36,16 @@ def test_disguises_of_any_length(spark, model):
     assert [r.toxicity >= 0.5 for r in rows[1:]] == [True, True, False]
 
 
+def test_combined_disguises(spark):
+    # the rude words and their disguises are made up for the test
+    plain = spark.createDataFrame([("they kill a moron and an ass",)] * 50, "text string")
+    fitted = toxicity.Model(toxicity.character_model(plain), np.zeros(0, np.int64), np.zeros(0), 0.0)
+    cases = {"m 0 r 0 n": "moron", "m.0.r.0.n": "moron", "(m o r 0 n!!": "moron!!", "they ki11": "they kill", "an a$$": "an ass",
+             "an a s s": "an ass", "they kill!!": None, "1 0 0 5": None, "a": None, "s": None, "$": None}
+    rows = toxicity.score(spark.createDataFrame(list(enumerate(cases)), "id int, text string").coalesce(1), fitted).orderBy("id").collect()
+    assert [r.restored and r.restored.strip() for r in rows] == list(cases.values())
+
+
 def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([], "text string, toxic int")
     fitted = toxicity.fit(docs, docs)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns, list_array, pieces, separated, shared_sample
+from tripwire.llm.batches import add_columns, list_array, pieces, runs, separated, shared_sample, spread
 
 # Letters that a sign may stand for in a disguised word.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -30,9 +30,9 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SUBSTITUTED, DROPPED, REPEATED, SPACED = 1.0, 4.0, 0.3, 0.0  # costs in nats
 PUNCTUATION = "!("  # look-alikes that often stand beside a word without being part of it
 REMEMBERED = 40  # readings of longer stretches seldom recur and are not kept
-SPELLED_OUT = 4  # single letters in a row that may be one word
 # Word beginnings of these lengths are features; the end of a word counts as a character.
 SHORTEST, LONGEST = 4, 8
+SPELLED_OUT = SHORTEST - 1  # single letters in a row that may be one word; shorter words are no features
 BITS = 6
 
 
@@ -110,37 +110,40 @@ def restore_word(token: str, trigrams: np.ndarray, fold: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
-def disguised(points: np.ndarray, f: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of stretches that may hold disguised words: tokens with signs among letters or
-    with a letter three times in a row, and runs of single letters."""
+def disguised(points: np.ndarray, f: np.ndarray, signs: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of stretches that may hold disguised words, of any length: tokens that hold letters and
+    look-alike signs or a letter three times in a row, and runs of single letters or signs within a text."""
     n = len(points)
     sign, letter = signs[np.minimum(points, 0x20FF)], f > 0
-    hits = np.zeros(n, bool)
-    hits[:-1] |= sign[:-1] & letter[1:]
-    hits[1:-1] |= sign[1:-1] & letter[:-2] & ~sign[2:]
+    letters = np.append(0, np.cumsum(letter))
+    hits = sign.copy()
+    bangs, after = runs(points == ord("!"))
+    closing = (after - bangs > 1) & ~np.append(letter | sign, False)[after]  # no word ends in a doubled i
+    hits[spread(bangs[closing], (after - bangs)[closing])] = False
     hits[2:] |= letter[2:] & (points[2:] == points[1:-1]) & (points[2:] == points[:-2])
     gaps = np.flatnonzero((points == 32) | (points == 10) | (points == 9) | (points == 13))
-    at = np.searchsorted(gaps, np.flatnonzero(hits))
-    at = np.unique(at)
-    starts, ends = np.append(-1, gaps)[at] + 1, np.append(gaps, n)[at]
-    alone = letter.copy()
-    alone[1:] &= ~letter[:-1]
-    alone[:-1] &= ~letter[1:]
-    run = np.zeros(n, bool)
-    run[2:] = alone[2:] & alone[:-2] & ~sign[1:-1]  # a single letter two places after another
-    index = np.flatnonzero(alone & ~run)
-    lengths = np.ones(len(index), np.int64)
-    live = np.arange(len(index))
-    while len(live):
-        nxt = index[live] + 2 * lengths[live]
-        live = live[(nxt < n) & run[np.minimum(nxt, n - 1)]]
-        lengths[live] += 1
+    at = np.unique(np.searchsorted(gaps, np.flatnonzero(hits)))
+    starts, stops = np.append(-1, gaps)[at] + 1, np.append(gaps, n)[at]
+    beside = lambda kind: np.append(False, kind[:-1]) | np.append(kind[1:], False)
+    solid = letter | (sign & ~np.isin(points, [ord(c) for c in PUNCTUATION]))
+    alone = (letter & ~beside(solid)) | (sign & ~beside(letter | sign))
+    follows = np.zeros(n, bool)
+    follows[2:] = alone[2:] & alone[:-2]  # two places after another
+    follows[ends[1:-1]] = False
+    index = np.flatnonzero(alone)
+    first = np.flatnonzero(~follows[index])
+    lengths = np.diff(np.append(first, len(index)))
     long = lengths >= SPELLED_OUT
-    starts, ends = np.append(starts, index[long]), np.append(ends, index[long] + 2 * lengths[long] - 1)
+    starts = np.append(starts, index[first[long]])
+    stops = np.append(stops, index[first[long]] + 2 * lengths[long] - 1)
+    worded = letters[stops] > letters[starts]
+    starts, stops = starts[worded], stops[worded]
+    if not len(starts):
+        return starts, stops
     order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], ends[order]
-    free = np.append(True, starts[1:] >= np.maximum.accumulate(ends)[:-1]) if len(starts) else np.zeros(0, bool)
-    return starts[free], ends[free]
+    starts, stops = starts[order], stops[order]
+    apart = np.flatnonzero(np.append(True, starts[1:] >= np.maximum.accumulate(stops)[:-1]))
+    return starts[apart], np.maximum.reduceat(stops, apart)  # overlapping ones are read together
 
 
 class Reader:
@@ -154,7 +157,7 @@ class Reader:
     def restore(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Code points of the restored texts, each followed by a line end, their offsets, and which changed."""
         points, ends = separated(texts)
-        starts, stops = disguised(points, self.fold[points], self.signs)
+        starts, stops = disguised(points, self.fold[points], self.signs, ends)
         changed = np.zeros(len(texts), bool)
         if not len(starts):
             return points, ends, changed
