@@ -49,6 +49,18 @@ def test_classes_equal_brute_force(spark):
     assert got == brute(rows)
 
 
+def test_repeated_lines_count_once(spark):
+    pairs = []
+    for i in range(20):
+        text = " ".join(f"w{i}x{k}" for k in range(64))
+        pairs += [text, text + " " + " ".join(f"l{i}x{k}" for k in range(10)) + "".join(
+            " " + " ".join(f"l{i}x{k}" for k in range(10)) for _ in range(99))]
+    rows = list(enumerate(pairs))
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert brute(rows) == {i: i - i % 2 for i in range(40)}
+    assert got == brute(rows)
+
+
 def test_registers_estimate_similarity():
     a, b = np.arange(1, 901, dtype=np.uint64), np.arange(101, 1001, dtype=np.uint64)
     found = signatures(np.concatenate([a, b]), np.ones(1800), np.array([0, 900, 1800]), 2000)

@@ -1,6 +1,7 @@
 """Classes of near-duplicate texts, by ProbMinHash signatures and exact verification.
 
-Every text becomes a weighted set of word shingles.  Each shingle sends Poisson
+Every text becomes a set of word shingles, each of weight 1 however often it
+occurs, as in the similarity that is verified.  Each shingle sends Poisson
 arrivals at a rate of its weight to random registers; a register keeps the
 shingle that came first, and a text is done once later arrivals can't be first
 anywhere.  Two texts agree in a register with the probability Jaccard similarity
@@ -96,8 +97,8 @@ def sketch(df: DataFrame, text: str = "text") -> DataFrame:
             for k, odd in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)):
                 if filled.any():
                     keys[filled, k] = np.add.reduceat(mixed(words + (place + np.uint64(1)) * np.uint64(odd)), offsets[:-1][filled])
-            shingles, counts, ends = shingled(words, offsets)
-            found = signatures(shingles, 1 + np.log(counts), ends)
+            shingles, _, ends = shingled(words, offsets)
+            found = signatures(shingles, np.ones(len(shingles)), ends)
             banded = found.reshape(len(texts), BANDS, ROWS)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), banded.shape[:2])
             for k in range(ROWS):
