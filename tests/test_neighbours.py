@@ -36,6 +36,20 @@ def test_neighbours_of_other_groups(spark, points, by_row):
     assert near == {i: brute(x, group, i, 4) for i in range(len(x))}
 
 
+def test_one_row_per_leaf_reaches_the_spark_driver(spark, points, monkeypatch):
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points[0])], "id long, x array<double>")
+    collected, to_pandas = [], type(df).toPandas
+
+    def recorded(self):
+        collected.append(to_pandas(self))
+        return collected[-1]
+
+    monkeypatch.setattr(type(df), "toPandas", recorded)
+    knn(df.withColumnRenamed("id", "q"), df, "q", "id", "x", 4, apart=("q", "id"), leaf_rows=40)
+    leaves = [c["leaf"] for c in collected if "leaf" in c]
+    assert len(leaves) == 1 and leaves[0].is_unique
+
+
 def test_fewer_rows_than_asked_for(spark):
     df = spark.createDataFrame([(1, [0.0]), (2, [3.0])], "id long, x array<double>")
     assert [(r.q, r["rank"], r.id, r.distance) for r in knn(df.withColumnRenamed("id", "q"), df, "q", "id", "x", 5).orderBy("q", "rank").collect()] == [

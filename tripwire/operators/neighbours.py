@@ -121,18 +121,24 @@ def _searched(queries: DataFrame, refs: DataFrame, k: int) -> DataFrame:
     return q.groupBy("leaf", "part").cogroup(r.groupBy("leaf", "part")).applyInPandas(_nearest_within(k), schema)
 
 
+def _boxes(refs: DataFrame, dims: int) -> DataFrame:
+    """One row per leaf: its row count, its largest ``apart`` group, the only such group if there is one, and its bounding box."""
+    low, high = ([f"{side}{i}" for i in range(dims)] for side in ("low", "high"))
+    groups = refs.groupBy("leaf", "apart").agg(
+        F.count("*").alias("n"), *[F.min(F.col("x")[i]).alias(c) for i, c in enumerate(low)],
+        *[F.max(F.col("x")[i]).alias(c) for i, c in enumerate(high)])
+    return groups.groupBy("leaf").agg(
+        F.sum("n").alias("total"), F.coalesce(F.max(F.when(F.col("apart").isNotNull(), F.col("n"))), F.lit(0)).alias("largest"),
+        F.when(F.count("*") == 1, F.first("apart")).alias("single"),
+        F.array(*[F.min(c) for c in low]).alias("low"), F.array(*[F.max(c) for c in high]).alias("high"))
+
+
 def _other_leaves(searched: DataFrame, refs: DataFrame, k: int) -> DataFrame:
     """The queries once more for every other leaf that may hold one of their k nearest rows."""
-    dims = range(len(refs.select("x").first()["x"]))
-    sizes = refs.groupBy("leaf", "apart").agg(
-        F.count("*").alias("n"), F.array(*[F.min(F.col("x")[i]) for i in dims]).alias("low"),
-        F.array(*[F.max(F.col("x")[i]) for i in dims]).alias("high")).toPandas()  # leaves x groups, bounded by the sample
-    leaves = sizes.groupby("leaf")
-    number = np.array(sorted(leaves.groups))
-    low, high = (np.stack([f(np.stack(g)) for _, g in leaves[c]]) for c, f in (("low", lambda a: a.min(0)), ("high", lambda a: a.max(0))))
-    total = leaves["n"].sum().to_numpy()
-    largest = sizes[sizes["apart"].notna()].groupby("leaf")["n"].max().reindex(number).fillna(0).to_numpy()
-    single = leaves["apart"].agg(lambda g: g.iloc[0] if len(g) == 1 else np.nan).to_numpy(float)
+    leaves = _boxes(refs, len(refs.select("x").first()["x"])).toPandas().sort_values("leaf")  # bounded by the sample
+    number, total, largest = (leaves[c].to_numpy() for c in ("leaf", "total", "largest"))
+    single = leaves["single"].to_numpy(float, na_value=np.nan)
+    low, high = np.stack(leaves["low"]), np.stack(leaves["high"])
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
