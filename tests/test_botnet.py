@@ -3,6 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same, duck, to_pandas
+from tripwire.operators.classify import kernel_svm_cv
 from tripwire.plans import botnet as B
 
 SQL_CASES = [
@@ -45,3 +46,12 @@ def test_svm_predictions_cover_every_flow(spark, small_root):
     flows = duck(small_root, B.MINDS_FEATURES_SQL)
     assert sorted(pred.flow_id) == sorted(flows.flow_id)
     assert set(pred.prediction) <= {0, 1} and set(pred.fold) <= {0, 1, 2}
+
+
+@pytest.mark.parametrize("vectors", [100, 400])
+def test_svm_finds_bots_at_every_size(spark, vectors):
+    rows = [(1, fold, int(i % 5 < 2), 10 * i, i % 7) for i in range(vectors) for fold in (0, 1)]
+    df = spark.createDataFrame(rows, "g int, fold int, label int, a long, b long").coalesce(1)
+    pred = to_pandas(kernel_svm_cv(df, "g", "fold", "label", ["a", "b"], 2, 0.25))
+    assert pred.prediction[pred.label == 1].mean() > 0.95
+    assert pred.prediction[pred.label == 0].mean() < 0.05

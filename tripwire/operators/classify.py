@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.operators.ordering import integral_bucket, positions
-from tripwire.session import run_concurrently
+from tripwire.session import run_concurrently, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def stratified_folds(df: DataFrame, by: Sequence[str], label: str, order: str, k: int,
@@ -36,19 +40,29 @@ def stratified_folds(df: DataFrame, by: Sequence[str], label: str, order: str, k
     return ranked.withColumn(name, fold.cast("int")).drop("_pos", "_c")
 
 
-def rbf_landmark_features(x: Column, landmarks: Column, gamma: float) -> Column:
-    """exp(-gamma * |x - l|^2) for each landmark l: an explicit approximation of an RBF kernel."""
-    return F.transform(landmarks, lambda lm: F.exp(-F.lit(gamma) * F.aggregate(
-        F.zip_with(x, lm, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)))
+def random_fourier_features(x: Column, dims: int, gamma: float, features: int = 1024, seed: int = 17) -> Column:
+    """Cosines in random directions, whose inner products approximate exp(-gamma * |x - y|^2) for all x and y.
+
+    The error is about 1 / sqrt(features), wherever the points lie and however many there are.
+    """
+    rng = np.random.default_rng(seed)
+    directions = rng.normal(0, np.sqrt(2 * gamma), (dims, features))
+    phases = rng.uniform(0, 2 * np.pi, features)
+
+    def waves(points: pd.Series) -> pd.Series:
+        if not len(points):
+            return pd.Series([], dtype=object)
+        return pd.Series(list(np.sqrt(2 / features) * np.cos(np.stack(points) @ directions + phases)))
+
+    return F.pandas_udf(waves, "array<double>")(x)
 
 
 def kernel_svm_cv(df: DataFrame, group: str, fold: str, label: str, features: Sequence[str], k: int,
-                  gamma: float, c: float = 1.0, landmarks: int = 64, max_iter: int = 30) -> DataFrame:
+                  gamma: float, c: float = 1.0, max_iter: int = 30) -> DataFrame:
     """Out-of-fold predictions of an RBF-kernel SVM, one model per (group, held-out fold).
 
-    The kernel is approximated with landmark features: the most frequent
-    training vectors of the group (identical count vectors are common, so they
-    cover most rows).  Training rows are collapsed to distinct (vector, label)
+    The kernel is approximated with random Fourier features, the same for all
+    models, so no row is too far from the others to be told apart.  Training rows are collapsed to distinct (vector, label)
     with weights before the MLlib linear SVM, whose regularisation 1/(C*N)
     matches the soft-margin constant C.
     """
@@ -65,12 +79,8 @@ def kernel_svm_cv(df: DataFrame, group: str, fold: str, label: str, features: Se
         n_train = train.agg(F.sum("_w")).first()[0] or 0
         if n_train == 0:
             return test.withColumn("prediction", F.lit(0)).drop("_x")
-        top = (train.groupBy("_x").agg(F.sum("_w").alias("_n")).orderBy(F.desc("_n"), F.asc("_x"))
-               .limit(landmarks).agg(F.collect_list("_x").alias("lm")).first()["lm"])
-        lm = F.array(*[F.array(*[F.lit(float(v)) for v in vec]) for vec in top])
-
         def feats(d):
-            return d.withColumn("features", array_to_vector(rbf_landmark_features(F.col("_x"), lm, gamma)))
+            return d.withColumn("features", array_to_vector(random_fourier_features(F.col("_x"), len(features), gamma)))
 
         labels = [r[0] for r in train.select(label).distinct().collect()]
         if len(labels) < 2:

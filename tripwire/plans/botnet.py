@@ -124,7 +124,7 @@ def botnet_classification_report(spark: SparkSession, root: str) -> DataFrame:
     metrics = V.rates(flow.unionByName(host)).select(
         "scenario", "level", "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")
     log = append_run_log(spark, "botnet_classification", metrics,
-                         {"model": "rbf_svm_landmarks", "gamma": SVM_GAMMA, "C": 1.0, "folds": SVM_FOLDS,
+                         {"model": "rbf_svm_fourier", "gamma": SVM_GAMMA, "C": 1.0, "folds": SVM_FOLDS,
                           "data": root})
     runs = read_run_log(spark, log)
     latest = runs.agg(F.max("run_at")).first()[0]
