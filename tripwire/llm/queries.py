@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwire.llm import bpe, decontaminate, language, licences, neardup, pages, pii, toxicity
+from tripwire.llm import bpe, collocations, decontaminate, language, licences, neardup, pages, pii, tokencount, toxicity
 from tripwire.llm import vectors as vectors_
 from tripwire.llm.batches import shared_sample
 from tripwire.sources.tables import table_path
@@ -97,3 +97,17 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     found = pages.extract(read(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 4096 tokens."""
+    counted = tokencount.count_tokens(read(spark, root, "documents").select("doc_id", "text"))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, with the counts behind their scores."""
+    found = collocations.collocations(read(spark, root, "documents"))
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("count").alias("a"), F.col("first_count").alias("l"),
+                        F.col("second_count").alias("r"), F.col("lang_words").alias("n"), "score")
