@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same, duck, to_pandas
-from tripwire.operators.classify import kernel_svm_cv
+from tripwire.operators.kernel_svm import dual_weights, gaussian, kernel_svm_margins
 from tripwire.plans import botnet as B
 
 SQL_CASES = [
@@ -48,10 +48,69 @@ def test_svm_predictions_cover_every_flow(spark, small_root):
     assert set(pred.prediction) <= {0, 1} and set(pred.fold) <= {0, 1, 2}
 
 
-@pytest.mark.parametrize("vectors", [100, 400])
+@pytest.mark.parametrize("vectors", [100, 400, 8000, 50_000])
 def test_svm_finds_bots_at_every_size(spark, vectors):
     rows = [(1, fold, int(i % 5 < 2), 10 * i, i % 7) for i in range(vectors) for fold in (0, 1)]
     df = spark.createDataFrame(rows, "g int, fold int, label int, a long, b long").coalesce(1)
-    pred = to_pandas(kernel_svm_cv(df, "g", "fold", "label", ["a", "b"], 2, 0.25))
-    assert pred.prediction[pred.label == 1].mean() > 0.95
-    assert pred.prediction[pred.label == 0].mean() < 0.05
+    pred = to_pandas(kernel_svm_margins(df, "g", "fold", "label", ["a", "b"], 2, 0.25))
+    assert len(pred) == len(rows)
+    assert (pred.margin[pred.label == 1] > 0).mean() > 0.95
+    assert (pred.margin[pred.label == 0] > 0).mean() < 0.05
+
+
+def test_svm_meets_the_optimality_conditions(spark, monkeypatch):
+    """Leaves of 60 vectors in two groups give the margins of one fit over all vectors."""
+    import numpy as np
+    from tripwire.operators import kernel_svm
+    monkeypatch.setattr(kernel_svm, "LEAF_VECTORS", 60)
+    rng = np.random.default_rng(6)
+    points = rng.integers(0, 30, (900, 2))
+    rows = [(g, i % 2, int((a // 8 + b // 8 + g) % 2), int(a), int(b), None if i == 5 else 1) for g in (1, 2) for i, (a, b) in enumerate(points)]
+    df = spark.createDataFrame(rows, "g int, fold int, label int, a int, b int, c int")
+    pred = to_pandas(kernel_svm_margins(df, "g", "fold", "label", ["a", "b", "c"], 2, 0.25))
+    assert pred.margin.isna().sum() == 2
+    pred = pred.dropna()
+    for g in (1, 2):
+        for fold in (0, 1):
+            train, test = (pred[(pred.g == g) & (pred.fold == f)] for f in (1 - fold, fold))
+            x, y = train[["a", "b"]].to_numpy(float), train.label.to_numpy() * 2.0 - 1
+            kernel = gaussian(x, x, 0.25)
+            low, high = -1.0, 1.0
+            while high - low > 1e-4:
+                offset = (low + high) / 2
+                weights, _ = dual_weights(kernel, y[:, None], np.ones((len(y), 1)), np.full((len(y), 1), offset), np.zeros((len(y), 1)))
+                low, high = (offset, high) if (weights[:, 0] * y).sum() >= 0 else (low, offset)
+            want = gaussian(test[["a", "b"]].to_numpy(float), x, 0.25) @ (weights[:, 0] * y) + offset
+            assert np.abs(want - test.margin).max() < 0.1 and np.abs(want - test.margin).mean() < 0.02
+
+
+def test_svm_with_one_class_or_no_training_rows(spark):
+    df = spark.createDataFrame([("a", 0, 1, 5), ("a", 1, 1, 5), ("b", 0, 0, 1), ("b", 1, 0, 9), ("c", 0, 1, 2)], "g string, fold int, label int, a int")
+    found = {(r.g, r.fold): r.margin for r in kernel_svm_margins(df, "g", "fold", "label", ["a"], 2, 0.25).collect()}
+    assert found == {("a", 0): 1, ("a", 1): 1, ("b", 0): -1, ("b", 1): -1, ("c", 0): -1}
+    assert kernel_svm_margins(df.limit(0), "g", "fold", "label", ["a"], 2, 0.25).collect() == []
+
+
+def test_roc_of_the_svm(spark, root):
+    flows = to_pandas(B.kernel_svm_cv(spark, root))
+    points = to_pandas(B.flow_level_roc(spark, root))
+    for scenario, p in points.groupby("scenario"):
+        mine = flows[flows.scenario == scenario]
+        last = p.sort_values("threshold").iloc[0]
+        assert (last.tp, last.fp) == (last.n_pos, last.n_neg) == ((mine.label == 1).sum(), (mine.label == 0).sum())
+        curve = p.sort_values("threshold", ascending=False)
+        rise, width = curve.tpr.shift(fill_value=0), curve.fpr.diff().fillna(curve.fpr)
+        assert p.threshold.is_unique and abs(last.auc - (width * (rise + curve.tpr) / 2).sum()) < 1e-9
+        flagged = p[p.threshold > 0].sort_values("threshold").iloc[0]
+        assert flagged.tp + flagged.fp == mine.prediction.sum()
+
+
+def test_classification_report_is_of_its_own_run(spark, root, small_root):
+    first, second = B.botnet_classification_report(spark, root), B.botnet_classification_report(spark, small_root)
+    for report, data in ((second, small_root), (first, root)):
+        flows = to_pandas(B.kernel_svm_cv(spark, data)).groupby("scenario").label.agg(["size", "sum"])
+        rows = to_pandas(report)
+        assert sorted(rows.level) == sorted(["flow", "host"] * len(flows))
+        for r in rows.itertuples():
+            assert r.n == flows["size"][r.scenario] == r.tp + r.fp + r.fn + r.tn
+            assert r.level == "host" or r.tp + r.fn == flows["sum"][r.scenario]

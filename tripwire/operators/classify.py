@@ -1,26 +1,13 @@
-"""Cross-validation folds and classifiers.
-
-Folds are contiguous runs of each class in a fixed order (unshuffled
-stratified k-fold), numbered exactly with bucketed positions.  Models are MLlib
-estimators or closed-form fits from aggregated moments; every fold's model
-sees only the other folds' rows.
-"""
+"""Cross-validation folds: contiguous runs of each class in a fixed order (unshuffled stratified k-fold)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwire.operators.ordering import integral_bucket, positions
-from tripwire.session import run_concurrently, ship_with_tasks
-
-ship_with_tasks(__name__)
 
 
 def stratified_folds(df: DataFrame, by: Sequence[str], label: str, order: str, k: int,
@@ -38,62 +25,3 @@ def stratified_folds(df: DataFrame, by: Sequence[str], label: str, order: str, k
     fold = F.when(F.col("_pos") < big, F.floor(F.col("_pos") / (q + 1))).otherwise(
         r + F.floor((F.col("_pos") - big) / F.when(q > 0, q).otherwise(F.lit(1))))
     return ranked.withColumn(name, fold.cast("int")).drop("_pos", "_c")
-
-
-def random_fourier_features(x: Column, dims: int, gamma: float, features: int = 1024, seed: int = 17) -> Column:
-    """Cosines in random directions, whose inner products approximate exp(-gamma * |x - y|^2) for all x and y.
-
-    The error is about 1 / sqrt(features), wherever the points lie and however many there are.
-    """
-    rng = np.random.default_rng(seed)
-    directions = rng.normal(0, np.sqrt(2 * gamma), (dims, features))
-    phases = rng.uniform(0, 2 * np.pi, features)
-
-    def waves(points: pd.Series) -> pd.Series:
-        if not len(points):
-            return pd.Series([], dtype=object)
-        return pd.Series(list(np.sqrt(2 / features) * np.cos(np.stack(points) @ directions + phases)))
-
-    return F.pandas_udf(waves, "array<double>")(x)
-
-
-def kernel_svm_cv(df: DataFrame, group: str, fold: str, label: str, features: Sequence[str], k: int,
-                  gamma: float, c: float = 1.0, max_iter: int = 30) -> DataFrame:
-    """Out-of-fold predictions of an RBF-kernel SVM, one model per (group, held-out fold).
-
-    The kernel is approximated with random Fourier features, the same for all
-    models, so no row is too far from the others to be told apart.  Training rows are collapsed to distinct (vector, label)
-    with weights before the MLlib linear SVM, whose regularisation 1/(C*N)
-    matches the soft-margin constant C.
-    """
-    x = F.array(*[F.col(f).cast("double") for f in features])
-    rows = df.withColumn("_x", x)
-    # distinct vectors per (group, fold, label) with their counts
-    cells = rows.groupBy(group, fold, "_x", label).agg(F.count(F.lit(1)).alias("_w"))
-    groups = [r[0] for r in rows.select(group).distinct().collect()]
-
-    def fit_one(g, f):
-        gcells = cells.filter(F.col(group) == g)
-        train = gcells.filter(F.col(fold) != f).groupBy("_x", label).agg(F.sum("_w").alias("_w"))
-        test = rows.filter((F.col(group) == g) & (F.col(fold) == f))
-        n_train = train.agg(F.sum("_w")).first()[0] or 0
-        if n_train == 0:
-            return test.withColumn("prediction", F.lit(0)).drop("_x")
-        def feats(d):
-            return d.withColumn("features", array_to_vector(random_fourier_features(F.col("_x"), len(features), gamma)))
-
-        labels = [r[0] for r in train.select(label).distinct().collect()]
-        if len(labels) < 2:
-            pred = test.withColumn("prediction", F.lit(int(labels[0])))
-        else:
-            model = LinearSVC(featuresCol="features", labelCol=label, weightCol="_w",
-                              regParam=1.0 / (c * n_train), maxIter=max_iter, standardization=False)
-            fitted = model.fit(feats(train.withColumn(label, F.col(label).cast("double"))))
-            pred = fitted.transform(feats(test)).drop("features", "rawPrediction")
-        return pred.withColumn("prediction", F.col("prediction").cast("int")).drop("_x")
-
-    parts = run_concurrently([lambda g=g, f=f: fit_one(g, f) for g in groups for f in range(k)])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -18,11 +18,11 @@ from tripwire.operators import encode as E
 from tripwire.operators import evaluate as V
 from tripwire.operators import flows as FL
 from tripwire.operators import sequences as SQ
-from tripwire.operators.classify import kernel_svm_cv as svm_cv
 from tripwire.operators.classify import stratified_folds
+from tripwire.operators.kernel_svm import kernel_svm_margins
 from tripwire.operators.profile import histogram
 from tripwire.sources.netflows import FLOW_COLUMNS, ingest_flows, labelled_flows
-from tripwire.sources.store import append_run_log, materialize, read_run_log
+from tripwire.sources.store import append_run_log, materialize
 from tripwire.sources.tables import table_path
 
 SIZE_FEATURES = ["Dur", "TotPkts", "TotBytes", "SrcBytes"]
@@ -33,6 +33,7 @@ UNIT = ["scenario", "SrcAddr", "label"]
 FINGERPRINT_THRESHOLD = 0.99
 SVM_FOLDS = 3
 SVM_GAMMA = 0.25
+SVM_PENALTY = 1.0
 
 _FLOWS_SQL = """flows AS (
   SELECT flow_id, scenario, StartTime, Dur, Proto, SrcAddr, Sport, trim(Dir) AS Dir, DstAddr, Dport, State, sTos, dTos,
@@ -103,18 +104,31 @@ SELECT scenario, SrcAddr, count(*) AS n_flows, sum(label)::BIGINT AS n_botnet,
   CAST(max(label) AS INTEGER) AS label FROM clean GROUP BY ALL"""
 
 
+def _svm_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Every flow with its fold and the decision value of the model that didn't train on it; fitted once and stored."""
+    def build():
+        folded = stratified_folds(minds_feature_table(spark, root), ["scenario"], "label", "flow_id", SVM_FOLDS)
+        return kernel_svm_margins(folded, "scenario", "fold", "label", list(MINDS), SVM_FOLDS, SVM_GAMMA, SVM_PENALTY).select(
+            "flow_id", "scenario", "SrcAddr", "fold", "label", "margin")
+    return materialize(spark, "svm_margins", [table_path(root, "netflows")], build, params=(SVM_FOLDS, SVM_GAMMA, SVM_PENALTY))
+
+
 def kernel_svm_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold SVM predictions per flow from the four count features, three folds per scenario."""
-    feats = minds_feature_table(spark, root)
-    folded = stratified_folds(feats, ["scenario"], "label", "flow_id", SVM_FOLDS)
-    pred = svm_cv(folded, "scenario", "fold", "label", list(MINDS), SVM_FOLDS, SVM_GAMMA)
-    return pred.select("flow_id", "scenario", "fold", "label", "prediction")
+    return _svm_margins(spark, root).select("flow_id", "scenario", "fold", "label", (F.col("margin") > 0).cast("int").alias("prediction"))
+
+
+def flow_level_roc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC points and area of the SVM's decision values per scenario, to choose an operating point."""
+    margins = _svm_margins(spark, root)
+    area = V.auc(margins, "label", "margin", ["scenario"]).select("scenario", "auc")
+    return V.roc_points(margins, "label", "margin", ["scenario"]).join(area, "scenario").select(
+        "scenario", "threshold", "tp", "fp", "tpr", "fpr", F.col("P").alias("n_pos"), F.col("N").alias("n_neg"), "auc")
 
 
 def botnet_classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Flow- and host-level metrics of the SVM per scenario, appended to a run log and read back."""
-    pred = kernel_svm_cv(spark, root).join(minds_feature_table(spark, root).select("flow_id", "SrcAddr"),
-                                           "flow_id")
+    pred = _svm_margins(spark, root).withColumn("prediction", (F.col("margin") > 0).cast("int"))
     flow = V.confusion_counts(pred, "label", "prediction", ["scenario"]).withColumn("level", F.lit("flow"))
     hosts = pred.groupBy("scenario", "SrcAddr").agg(F.max("label").alias("host_label"),
                                                      F.max("prediction").alias("host_pred"))
@@ -123,12 +137,8 @@ def botnet_classification_report(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("level", F.lit("host")))
     metrics = V.rates(flow.unionByName(host)).select(
         "scenario", "level", "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")
-    log = append_run_log(spark, "botnet_classification", metrics,
-                         {"model": "rbf_svm_fourier", "gamma": SVM_GAMMA, "C": 1.0, "folds": SVM_FOLDS,
-                          "data": root})
-    runs = read_run_log(spark, log)
-    latest = runs.agg(F.max("run_at")).first()[0]
-    return runs.filter(F.col("run_at") == F.lit(latest)).select(*metrics.columns)
+    return append_run_log(spark, "botnet_classification", metrics,
+                          {"model": "rbf_svm", "gamma": SVM_GAMMA, "C": SVM_PENALTY, "folds": SVM_FOLDS, "data": root})
 
 
 def _cuts(flows: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tripwire.operators.neighbours import knn
 from tripwire.plans.payments_profile import _BASE_SQL
 from tripwire.session import cut_lineage, run_concurrently, stage_path
 from tripwire.sources.payments import fraud_base, payment_base, usable_base
-from tripwire.sources.store import append_run_log, export_feature_text, read_run_log
+from tripwire.sources.store import append_run_log, export_feature_text
 
 FOLDS = 10
 KNN_K = 5
@@ -306,12 +306,8 @@ def fraud_cv_evaluation(spark: SparkSession, root: str) -> DataFrame:
         .select("n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc", "average_precision"))
     row = row.withColumn("n_positive", F.col("tp") + F.col("fn")).select(
         "n", "n_positive", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc", "average_precision")
-    log = append_run_log(spark, "fraud_cv", row, {"encoding": "one_hot", "reducer": "fisher_axis",
-                                                  "resampling": "smote", "model": "gbt_100x3_0.1", "folds": FOLDS,
-                                                  "data": root})
-    runs = read_run_log(spark, log)
-    latest = runs.agg(F.max("run_at")).first()[0]
-    return runs.filter(F.col("run_at") == F.lit(latest)).select(*row.columns)
+    return append_run_log(spark, "fraud_cv", row, {"encoding": "one_hot", "reducer": "fisher_axis", "resampling": "smote",
+                                                   "model": "gbt_100x3_0.1", "folds": FOLDS, "data": root})
 
 
 # ------------------------------------------------------------------ starter job

@@ -5,12 +5,19 @@ stage name and a digest of its inputs.  Rerunning a job reads the stored table
 instead of recomputing it, and a finished write also cuts the lineage: later
 stages plan against the stored files, so a lost executor only recomputes from
 there.
+
+Every write makes a version of its own, in a folder that no other run touches.
+A small notice published after the last file makes the version the current one,
+so readers never see a half-written table, and results of earlier runs stay
+readable.  Old versions may be deleted once no job reads them any more.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,45 +53,67 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS") and path_exists(spark, _schema_path(path) + "/_SUCCESS")
+def _notices(spark: SparkSession, folder: str) -> list[str]:
+    """Published versions of a stage, oldest first."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "published"))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().toString() for f in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def publish(spark: SparkSession, stage: str, table: DataFrame, inputs: Sequence[str] = (),
+            partition_by: Sequence[str] = (), params: object = "") -> DataFrame:
+    """Write ``table`` as a new version of a stage, make it the current one, and read it back.
+
+    The result keeps reading this version, whatever other runs publish later.
+    """
+    folder = stage_path(spark, stage, *_input_signature(spark, inputs), params)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    writer = table.write.partitionBy(*partition_by) if partition_by else table.write
+    writer.parquet(os.path.join(folder, "versions", version))
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "published", version))
+    notice = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False)
+    # the schema keeps partition columns typed as built (discovery would guess)
+    notice.write(bytearray(table.schema.json().encode()))
+    notice.close()
+    return _read_version(spark, folder, version)
 
 
-def _schema_path(path: str) -> str:
-    return path.rstrip("/") + ".schema"
+def _read_version(spark: SparkSession, folder: str, version: str) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(spark.read.text(os.path.join(folder, "published", version), wholetext=True).first()[0]))
+    return spark.read.schema(schema).parquet(os.path.join(folder, "versions", version))
 
 
 def materialize(spark: SparkSession, stage: str, inputs: Sequence[str],
                 build: Callable[[], DataFrame], partition_by: Sequence[str] = (),
                 params: object = "") -> DataFrame:
-    """Read stage ``stage`` if it is stored for these inputs, else build, store and read it."""
-    path = stage_path(spark, stage, *_input_signature(spark, inputs), params)
-    if not _complete(spark, path):
-        built = build()
-        writer = built.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        spark.createDataFrame([(built.schema.json(),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(_schema_path(path))
-    # the stored schema keeps partition columns typed as built (discovery would guess)
-    schema = T.StructType.fromJson(json.loads(spark.read.text(_schema_path(path)).first()[0]))
-    return spark.read.schema(schema).parquet(path)
-
-
-def append_run_log(spark: SparkSession, log_name: str, rows: DataFrame, params: dict) -> str:
-    """Append result rows, stamped with the run parameters and time, to a Parquet run log."""
-    path = os.path.join(stage_path(spark, "run_logs", log_name), "log")
-    stamped = rows.withColumn("run_at", F.current_timestamp())
+    """Read the current version of ``stage`` for these inputs, or build and publish the first one."""
+    folder = stage_path(spark, stage, *_input_signature(spark, inputs), params)
+    notices = _notices(spark, folder)
+    if notices:
+        return _read_version(spark, folder, os.path.basename(notices[-1]))
+    return publish(spark, stage, build(), inputs, partition_by, params)
+
+
+def append_run_log(spark: SparkSession, log_name: str, rows: DataFrame, params: dict) -> DataFrame:
+    """Append result rows to a Parquet run log, stamped with a run id, the time and the run's parameters.
+
+    Returns the rows of this run as the log holds them, without the stamps.
+    """
+    run = uuid.uuid4().hex
+    stamped = rows.withColumn("run_id", F.lit(run)).withColumn("run_at", F.current_timestamp())
     for k, v in sorted(params.items()):
         stamped = stamped.withColumn(f"param_{k}", F.lit(str(v)))
-    stamped.write.mode("append").parquet(path)
-    return path
+    stamped.write.mode("append").partitionBy("run_id").parquet(_log_path(spark, log_name))
+    return read_run_log(spark, log_name, run_id=run).select(*rows.columns)
+
+
+def _log_path(spark: SparkSession, log_name: str) -> str:
+    return os.path.join(stage_path(spark, "run_logs", log_name), "runs")
 
 
-def read_run_log(spark: SparkSession, path: str, **filters: object) -> DataFrame:
-    """Read a run log back, optionally filtered by column values (e.g. scenario, level)."""
-    df = spark.read.parquet(path)
+def read_run_log(spark: SparkSession, log_name: str, **filters: object) -> DataFrame:
+    """Read a run log back, optionally filtered by column values (e.g. run_id, scenario, level)."""
+    df = spark.read.option("mergeSchema", True).parquet(_log_path(spark, log_name))
     for k, v in filters.items():
         df = df.filter(F.col(k) == F.lit(v))
     return df
