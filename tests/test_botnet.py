@@ -41,6 +41,48 @@ def test_kmeans_is_a_fixed_point(spark, small_root):
         assert d[r.cluster] <= min(d.values()) + 1e-6
 
 
+def test_elbow_curve_is_of_fixed_points(spark, small_root):
+    import numpy as np
+    from tripwire.operators import clustering as KM
+    pts = B.cluster_points(spark, small_root)
+    x = np.stack(to_pandas(pts).x.to_numpy())
+    fits = KM.kmeans(pts, [], "x", range(2, 20))
+    curve = {r.k: r.wssse for r in B.elbow_curve(spark, small_root).collect()}
+    assert sorted(curve) == list(range(2, 20)) and curve[19] < curve[2]
+    for (_, k), fit in fits.items():
+        d = KM.squared_distances(x, fit.centroids)
+        at = d.argmin(axis=1)
+        assert sorted(set(at)) == list(range(k))
+        assert np.allclose([x[at == c].mean(axis=0) for c in range(k)], fit.centroids)
+        assert np.isclose(d.min(axis=1).sum(), curve[k])
+
+
+def test_clusters_of_few_points_and_of_groups(spark):
+    from tripwire.operators import clustering as KM
+    df = spark.createDataFrame([("a", [1.0]), ("a", [1.0]), ("a", [3.0]), ("b", [5.0]), ("b", [None])] + [("c", [float(i % 50)]) for i in range(500)],
+                               "g string, x array<double>")
+    found = {g: [round(c[0], 6) for c in cl.values()] for g, cl in KM.renumber(KM.kmeans(df, ["g"], "x", [3])).items()}
+    assert found['{"g":"a"}'] == [1, 3] and found['{"g":"b"}'] == [5] and len(found['{"g":"c"}']) == 3
+    assert KM.kmeans(df.limit(0), ["g"], "x", [3]) == {}
+
+
+def test_nearest_centroid_is_nearest(spark, root):
+    import numpy as np
+    got = to_pandas(B.nearest_centroid(spark, root)).merge(to_pandas(B.cluster_points(spark, root).select("flow_id", "x")), on="flow_id")
+    assert len(got)
+    for _, g in got.groupby("scenario"):
+        cents = np.array([g[g.cluster == c].centroid.iloc[0] for c in sorted(set(g.cluster))])
+        d = np.sqrt(((np.stack(g.x.to_numpy())[:, None] - cents[None]) ** 2).sum(axis=2))
+        assert np.allclose(d.min(axis=1), g.distance)
+
+
+def test_fingerprints_of_clusters(spark, root):
+    by_cluster = to_pandas(B.botnet_fingerprinting(spark, root))
+    assert len(by_cluster)
+    assert (by_cluster.tp + by_cluster.fn == by_cluster.n_true).all()
+    assert (by_cluster.tp + by_cluster.fp + by_cluster.fn + by_cluster.tn == by_cluster.n_pairs).all()
+
+
 def test_svm_predictions_cover_every_flow(spark, small_root):
     pred = to_pandas(B.kernel_svm_cv(spark, small_root))
     flows = duck(small_root, B.MINDS_FEATURES_SQL)

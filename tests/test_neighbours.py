@@ -57,11 +57,12 @@ def test_fewer_rows_than_asked_for(spark):
     assert knn(df.withColumnRenamed("id", "q"), df.limit(0), "q", "id", "x", 5).count() == 0
 
 
-def test_synthetic_rows_lie_between_minority_neighbours(spark):
+@pytest.mark.parametrize("first_id", [0, 2 ** 60])
+def test_synthetic_rows_lie_between_minority_neighbours(spark, first_id):
     rng = np.random.default_rng(6)
     x = rng.random((400, 2))
     label = (np.arange(400) % 8 == 0).astype(int)
-    df = spark.createDataFrame([(i, int(y), v.tolist()) for i, (y, v) in enumerate(zip(label, x))], "id long, y int, x array<double>")
+    df = spark.createDataFrame([(first_id + i, int(y), v.tolist()) for i, (y, v) in enumerate(zip(label, x))], "id long, y int, x array<double>")
     made = [np.array(r.features) for r in models.smote(df, "id", "x", "y").filter("synthetic").collect()]
     assert len(made) == 300
     minority = x[label == 1]

@@ -55,5 +55,25 @@ def test_arma_recovers_an_ar1_coefficient():
         y[t] = 0.7 * y[t - 1] + rng.normal()
     m = A.fit_arma(y + 10, max_p=2, max_q=0)
     assert m["p"] >= 1 and abs(m["phi"][0] - 0.7) < 0.1
-    fc = A.forecast_arma(y + 10, m, 50)
+    fc = A.forecast_arma(m, 50)
     assert abs(fc[-1] - m["mu"]) < 0.5
+
+
+def test_forecasts_come_from_the_stored_models(spark, root):
+    """Forecasts equal a plain recursion, and two runs of the whole job can be read in any order."""
+    models = to_pandas(P._arma_models(spark, root)).set_index(["plant_id", "signal"])
+    assert len(to_pandas(P.arma_fit(spark, root))) == len(models)
+    forecasts = to_pandas(P.arma_forecast(spark, root))
+    for key, g in forecasts.groupby(["plant_id", "signal"]):
+        m = models.loc[key]
+        z, e = list(np.array(m.recent) - m["mean"]), list(m.shocks)
+        for _ in range(int(g.block.max() - g.block.min()) + 1):
+            z.append(sum(a * z[-i] for i, a in enumerate(m.phi, 1)) + sum(b * e[-i] for i, b in enumerate(m.theta, 1)))
+            e.append(0.0)
+        want = np.array(z[len(m.recent):]) + m["mean"]
+        assert np.allclose(g.forecast, want[(g.block - g.block.min()).to_numpy()])
+    first, second = P.arma_anomaly_detection(spark, root), P.arma_anomaly_detection(spark, root)
+    assert sorted(first.collect()) == sorted(second.collect())
+    votes = to_pandas(first)
+    fixed = to_pandas(P.signal_vote(spark, root))
+    assert len(votes) == len(fixed) and (votes.ones + votes.zeros).sum() == (fixed.ones + fixed.zeros).sum()

@@ -171,7 +171,7 @@ def fit_arma(y: np.ndarray, max_p: int = 5, max_q: int = 5, criterion: str = "ai
     n = len(y)
     mu = float(np.mean(y)) if n else 0.0
     best = {"p": 0, "q": 0, "mu": mu, "phi": [], "theta": [], "sigma2": float(np.var(y)) if n else 0.0,
-            "ic": float("inf")}
+            "ic": float("inf"), "recent": [], "shocks": []}
     if n < 8 or np.allclose(y, y[0]):
         return best
     z = y - mu
@@ -209,66 +209,54 @@ def fit_arma(y: np.ndarray, max_p: int = 5, max_q: int = 5, criterion: str = "ai
             ic = aic + (2 * (k + 1) * (k + 2)) / (m - k - 2) if criterion == "aicc" else aic
             if ic < best["ic"]:
                 best = {"p": p, "q": q, "mu": mu, "phi": phi.tolist(), "theta": theta.tolist(), "sigma2": s2,
-                        "ic": float(ic), "_e": e}
+                        "ic": float(ic), "recent": y[n - p:].tolist(), "shocks": e[n - q:].tolist()}
     return best
 
 
-def forecast_arma(y: np.ndarray, model: dict, horizon: int) -> np.ndarray:
-    """Multi-step mean forecast: future innovations are 0 and forecasts feed later steps."""
-    y = np.asarray(y, dtype=float)
-    mu, phi, theta = model["mu"], np.array(model["phi"]), np.array(model["theta"])
-    z = list(y - mu)
-    e = list(model.get("_e", np.zeros(len(y))))
-    out = []
-    for _ in range(horizon):
-        ar = sum(phi[i] * z[-i - 1] for i in range(len(phi)) if len(z) > i)
-        ma = sum(theta[j] * e[-j - 1] for j in range(len(theta)) if len(e) > j)
-        nxt = ar + ma
-        z.append(nxt)
-        e.append(0.0)
-        out.append(nxt + mu)
-    return np.array(out)
+def forecast_arma(model: dict, horizon: int) -> np.ndarray:
+    """Multi-step mean forecast: future innovations are 0 and forecasts feed later steps.
+
+    ``model`` holds mu, phi and theta, the last values of the series (``recent``) and its last innovations (``shocks``).
+    """
+    phi, theta = np.array(model["phi"])[::-1], np.array(model["theta"])[::-1]
+    p, q = len(phi), len(theta)
+    z = np.concatenate([np.array(model["recent"], float) - model["mu"], np.zeros(horizon)])
+    e = np.concatenate([np.array(model["shocks"], float), np.zeros(horizon)])
+    for step in range(horizon):
+        z[p + step] = phi @ z[step:p + step] + theta @ e[step:q + step]
+    return z[p:] + model["mu"]
 
 
-ARMA_FIT_SCHEMA = ("plant_id long, signal string, p int, q int, mean double, phi array<double>, "
-                   "theta array<double>, sigma2 double, ic double, n_train int")
-ARMA_FORECAST_SCHEMA = "plant_id long, signal string, block long, forecast double, p int, q int"
+ARMA_MODEL_SCHEMA = ("plant_id long, signal string, p int, q int, mean double, phi array<double>, theta array<double>, "
+                     "sigma2 double, ic double, n_train int, recent array<double>, shocks array<double>")
 
 
 def arma_fit_groups(train: DataFrame, criterion: str = "aicc") -> DataFrame:
-    """One model per (plant_id, signal) from ``train`` rows (plant_id, signal, block, mean)."""
+    """One model per (plant_id, signal) from ``train`` rows (plant_id, signal, block, mean), with all that forecasts need."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("block")
         y = pdf["mean"].dropna().to_numpy()
         m = fit_arma(y, criterion=criterion)
         return pd.DataFrame([{"plant_id": pdf["plant_id"].iloc[0], "signal": pdf["signal"].iloc[0], "p": m["p"],
-                              "q": m["q"], "mean": m["mu"], "phi": m["phi"], "theta": m["theta"],
+                              "q": m["q"], "mean": m["mu"] if len(y) else None, "phi": m["phi"], "theta": m["theta"],
                               "sigma2": m["sigma2"], "ic": m["ic"] if np.isfinite(m["ic"]) else None,
-                              "n_train": len(y)}])
+                              "n_train": len(y), "recent": m["recent"], "shocks": m["shocks"]}])
 
-    return train.groupBy("plant_id", "signal").applyInPandas(fit, ARMA_FIT_SCHEMA)
+    return train.groupBy("plant_id", "signal").applyInPandas(fit, ARMA_MODEL_SCHEMA)
 
 
-def arma_forecast_groups(blocks: DataFrame, criterion: str = "aicc") -> DataFrame:
-    """Fit on each series' training block means and forecast all its test blocks in one multi-step run.
+def arma_forecast_groups(models: DataFrame, test: DataFrame) -> DataFrame:
+    """Forecast of every ``test`` block (plant_id, signal, block) in one multi-step run per series from its fitted model."""
+    series = ["plant_id", "signal"]
+    span = test.groupBy(*series).agg(F.min("block").alias("first"), (F.max("block") - F.min("block") + 1).alias("steps"))
 
-    ``blocks`` holds (plant_id, signal, split, block, mean) for both splits; one
-    grouped task per series sees its training and test blocks together.
-    """
+    @F.pandas_udf("array<double>")
+    def path(mu: pd.Series, phi: pd.Series, theta: pd.Series, recent: pd.Series, shocks: pd.Series, steps: pd.Series) -> pd.Series:
+        names = ("mu", "phi", "theta", "recent", "shocks")
+        return pd.Series([forecast_arma(dict(zip(names, values)), int(n)) for *values, n in zip(mu, phi, theta, recent, shocks, steps)],
+                         dtype=object)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        te = pdf[pdf["split"] == "test"].sort_values("block")
-        if te.empty:
-            return pd.DataFrame(columns=["plant_id", "signal", "block", "forecast", "p", "q"])
-        tr = pdf[pdf["split"] == "train"].sort_values("block")
-        y = tr["mean"].dropna().to_numpy()
-        m = fit_arma(y, criterion=criterion)
-        blocks_ = te["block"].to_numpy()
-        steps = blocks_ - blocks_.min() + 1
-        fc = forecast_arma(y, m, int(steps.max())) if len(y) else np.full(int(steps.max()), np.nan)
-        return pd.DataFrame({"plant_id": te["plant_id"].iloc[0], "signal": te["signal"].iloc[0],
-                             "block": blocks_, "forecast": fc[steps - 1], "p": m["p"], "q": m["q"]})
-
-    cols = blocks.select("plant_id", "signal", "split", "block", "mean")
-    return cols.groupBy("plant_id", "signal").applyInPandas(run, ARMA_FORECAST_SCHEMA)
+    ahead = models.join(span, series).select(*series, "p", "q", "first", path("mean", "phi", "theta", "recent", "shocks", "steps").alias("path"))
+    return test.select(*series, "block").join(ahead, series).select(
+        *series, "block", F.get("path", (F.col("block") - F.col("first")).cast("int")).alias("forecast"), "p", "q")

@@ -1,21 +1,28 @@
 """k-means to a fixed point, for many groups at once, and nearest-centroid assignment.
 
-Each Lloyd iteration is one aggregation over all groups together: points are
-joined with their group's current centroids (a table of groups x k rows),
-assigned to the nearest one, and averaged per (group, cluster).  Only the
-centroids -- k short vectors per group -- travel to the Spark driver between
-iterations.  The loop stops at a fixed point: no point changes cluster.
+Each round is one pass over the points for all groups and cluster counts
+together: tasks add up the points nearest to every centroid.  Only these sums
+-- k short vectors per group -- travel to the Spark driver between rounds.
+The loop stops at a fixed point: no point changes cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwire.session import cut_lineage, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+START_POINTS = 1000  # different points of each group that the first centroids are fitted on
+
 _CENTROIDS = T.StructType([
     T.StructField("_grp", T.StringType()),
     T.StructField("cents", T.ArrayType(T.StructType([
@@ -46,65 +53,121 @@ def _centroid_table(spark: SparkSession, cents: dict) -> DataFrame:
     return spark.createDataFrame(rows, _CENTROIDS)
 
 
-def _collect(df: DataFrame, dim: int) -> dict:
-    out: dict = {}
-    for r in df.collect():
-        out.setdefault(r["_grp"], {})[r["cluster"]] = [r[f"_m{i}"] for i in range(dim)]
-    return out
-
-
-def _means(assigned: DataFrame, dim: int) -> DataFrame:
-    return assigned.groupBy("_grp", "cluster").agg(
-        *[F.avg(F.col("_x")[i]).alias(f"_m{i}") for i in range(dim)])
+def kmeans(points: DataFrame, by: Sequence[str], features: str, ks: Sequence[int], seed: int = 7) -> dict[tuple[str, int], "Clusters"]:
+    """Clusters of each group for every count in ``ks``, each at a fixed point, keyed by (group json, count).
 
+    Different points are stored once with their number, and every round reads them once for all groups and counts.
+    The start is fitted on up to START_POINTS different points of each group.  Rounds go on until no point changes
+    its cluster, or only rounding moves points any more.  A cluster that runs empty restarts at the point farthest
+    from its centroid.  A group with fewer different points than asked for gets one cluster for each.  Points with a
+    null or NaN feature take no part.
+    """
+    whole = F.forall("_x", lambda v: v.isNotNull() & ~F.isnan(v))
+    pts = cut_lineage(points.select(_group_key(by).alias("_grp"), F.col(features).alias("_x")).filter(whole)
+                      .groupBy("_grp", "_x").agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("_grp").orderBy(F.xxhash64(F.lit(seed), F.col("_x")), F.col("_x"))
+    start: dict[str, list] = {}
+    for r in pts.withColumn("_row", F.row_number().over(w)).filter(F.col("_row") <= START_POINTS).collect():
+        start.setdefault(r["_grp"], []).append((r["_row"], r["_x"], r["_n"]))
+    found, open_ = {}, {}
+    for group, rows in start.items():
+        x, n = np.array([x for _, x, _ in sorted(rows)], float), np.array([n for *_, n in sorted(rows)], float)
+        for k in ks:
+            open_[group, k] = Clusters(_started(x, n, k))
+    while open_:
+        for key, now in _round(pts, open_).items():
+            if now.moved == 0 or now.within >= open_[key].within:
+                found[key] = now
+                del open_[key]
+            else:
+                open_[key] = now
+    return found
+
+
+@dataclass
+class Clusters:
+    """Centroids, and how they came out of the last round."""
+
+    centroids: np.ndarray
+    before: np.ndarray | None = None
+    within: float = np.inf  # sum of squared distances to the nearest centroid
+    moved: int = -1  # points whose nearest centroid isn't the one of the round before
+
+
+def squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(x), len(centroids)))
+    for i in range(x.shape[1]):
+        total += (x[:, i, None] - centroids[None, :, i]) ** 2
+    return total
+
+
+def _started(x: np.ndarray, n: np.ndarray, k: int) -> np.ndarray:
+    """Up to k centroids, each placed at the point farthest from the others and then moved to a fixed point of ``x``."""
+    centroids = x[:1]
+    while len(centroids) < k:
+        nearest_ = squared_distances(x, centroids).min(axis=1)
+        if not nearest_.max() > 0:
+            break
+        centroids = np.vstack([centroids, x[nearest_.argmax()]])
+    best = np.inf
+    while True:
+        d = squared_distances(x, centroids)
+        at, total = d.argmin(axis=1), float((d.min(axis=1) * n).sum())
+        if total >= best:
+            return centroids
+        best = total
+        sizes = np.bincount(at, n, len(centroids))
+        sums = np.stack([np.bincount(at, n * x[:, i], len(centroids)) for i in range(x.shape[1])], axis=1)
+        centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
+
+
+def _round(pts: DataFrame, fits: dict[tuple[str, int], Clusters]) -> dict[tuple[str, int], Clusters]:
+    """One pass over all points: each fit with the means of its clusters in place of its centroids."""
+    wanted: dict[str, list] = {}
+    for (group, k), fit in fits.items():
+        wanted.setdefault(group, []).append((k, fit.centroids, fit.before))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        for pdf in batches:
+            for group, part in pdf.groupby("_grp"):
+                x, n = np.stack(part["_x"]), part["_n"].to_numpy(float)
+                for k, centroids, before in wanted.get(group, []):
+                    d = squared_distances(x, centroids)
+                    at, near = d.argmin(axis=1), d.min(axis=1)
+                    moved = len(x) if before is None else int((squared_distances(x, before).argmin(axis=1) != at).sum())
+                    far = int(near.argmax())
+                    rows.append((group, k, -1, float(moved), (near * n).sum(), near[far], x[far]))
+                    for c in np.unique(at):
+                        mine = at == c
+                        rows.append((group, k, int(c), n[mine].sum(), 0.0, 0.0, n[mine] @ x[mine]))
+        yield pd.DataFrame(rows, columns=["_grp", "k", "cluster", "n", "within", "far", "v"])
+
+    dim = next(iter(fits.values())).centroids.shape[1]
+    parts = pts.mapInPandas(sums, "_grp string, k int, cluster int, n double, within double, far double, v array<double>")
+    totals = parts.groupBy("_grp", "k", "cluster").agg(
+        F.sum("n").alias("n"), F.sum("within").alias("within"), F.max_by("v", "far").alias("farthest"), F.max("far").alias("far"),
+        F.array(*[F.sum(F.col("v")[i]) for i in range(dim)]).alias("v")).collect()
+    means = {key: fit.centroids.copy() for key, fit in fits.items()}
+    empty = {key: set(range(len(fit.centroids))) for key, fit in fits.items()}
+    for r in totals:
+        if r["cluster"] >= 0:
+            means[r["_grp"], r["k"]][r["cluster"]] = np.array(r["v"]) / r["n"]
+            empty[r["_grp"], r["k"]].discard(r["cluster"])
+    out = {}
+    for r in totals:
+        if r["cluster"] < 0:
+            key = r["_grp"], r["k"]
+            moved = int(r["n"])
+            if empty[key] and r["far"] > 0:
+                means[key][min(empty[key])], moved = r["farthest"], -1
+            out[key] = Clusters(means[key], fits[key].centroids, r["within"] if moved >= 0 else np.inf, moved)
+    return out
 
-def kmeans_fixed_point(points: DataFrame, by: Sequence[str], features: str, k: int | str, seed: int = 7,
-                       max_iter: int = 200, require_fixed_point: bool = True) -> dict:
-    """Centroids per group ({group json: {cluster: vector}}) at a Lloyd fixed point.
 
-    Initial centroids are k distinct points per group chosen by a seeded hash, so
-    reruns give the same clustering.  A group with fewer distinct points gets
-    fewer clusters.  ``k`` may name a column of ``by`` to fit a different
-    cluster count per group (all counts of an elbow curve in one loop).
-    """
-    spark = points.sparkSession
-    dim = len(points.select(features).first()[0])
-    k_col = F.col(k) if isinstance(k, str) else F.lit(k)
-    pts = points.select(_group_key(by).alias("_grp"), F.col(features).alias("_x"), k_col.alias("_k")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        distinct = pts.distinct()
-        w = Window.partitionBy("_grp").orderBy(F.xxhash64(F.lit(seed), F.col("_x")), F.col("_x"))
-        k_cap = k if isinstance(k, int) else points.agg(F.max(k)).first()[0]
-        # a literal cap on the row number lets Spark keep only the first rows of each group per partition
-        init = (distinct.withColumn("_row", F.row_number().over(w)).filter(F.col("_row") <= int(k_cap))
-                .withColumn("cluster", F.col("_row") - 1).filter(F.col("cluster") < F.col("_k"))
-                .select("_grp", "cluster", *[F.col("_x")[i].alias(f"_m{i}") for i in range(dim)]))
-        cents = _collect(init, dim)
-        for _ in range(max_iter):
-            table = F.broadcast(_centroid_table(spark, cents))
-            assigned = (pts.join(table, "_grp")
-                        .withColumn("cluster", nearest(F.col("_x"), F.col("cents"))["cluster"]))
-            new = _collect(_means(assigned, dim), dim)
-            check = (pts.join(table, "_grp").join(F.broadcast(_centroid_table(spark, new))
-                                                  .withColumnRenamed("cents", "new_cents"), "_grp")
-                     .filter(nearest(F.col("_x"), F.col("cents"))["cluster"]
-                             != nearest(F.col("_x"), F.col("new_cents"))["cluster"]))
-            moved = check.limit(1).count()
-            cents = new
-            if moved == 0:
-                break
-        else:
-            if require_fixed_point:
-                raise RuntimeError("k-means did not reach a fixed point")
-        return cents
-    finally:
-        pts.unpersist()
-
-
-def renumber(cents: dict) -> dict:
-    """Number each group's clusters 0.. by centroid in ascending lexicographic order."""
-    return {g: {i: v for i, v in enumerate(sorted(cl.values()))} for g, cl in cents.items()}
+def renumber(fits: dict[tuple[str, int], Clusters]) -> dict:
+    """Each group's centroids, numbered from 0 in ascending lexicographic order of coordinates."""
+    return {g: dict(enumerate(sorted(fit.centroids.tolist()))) for (g, _), fit in fits.items()}
 
 
 def assign(points: DataFrame, by: Sequence[str], features: str, cents: dict) -> DataFrame:
@@ -114,9 +177,3 @@ def assign(points: DataFrame, by: Sequence[str], features: str, cents: dict) ->
     out = points.withColumn("_grp", _group_key(by)).join(table, "_grp").withColumn("_n", near)
     return (out.withColumn("cluster", F.col("_n.cluster")).withColumn("centroid", F.col("_n.centroid"))
             .withColumn("distance", F.sqrt(F.col("_n.d2"))).drop("_grp", "cents", "_n"))
-
-
-def within_cluster_ss(points: DataFrame, by: Sequence[str], features: str, cents: dict) -> DataFrame:
-    """Sum of squared distances to the nearest centroid, per group."""
-    return (assign(points, by, features, cents).groupBy(*by)
-            .agg(F.sum(F.col("distance") * F.col("distance")).alias("wssse")))

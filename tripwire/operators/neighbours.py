@@ -75,15 +75,22 @@ def _with_leaf(df: DataFrame, tree: Tree) -> DataFrame:
     return df.mapInPandas(place, df.withColumn("leaf", F.lit(0).cast("long")).schema)
 
 
+def _group_codes(own: pd.Series, others: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Integers that are equal where the groups of both sides are; null equals nothing."""
+    codes = pd.factorize(pd.concat([own, others]))[0]
+    return np.where(codes[:len(own)] < 0, -2, codes[:len(own)]), codes[len(own):]
+
+
 def _nearest_within(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """Function that adds to each query its k nearest of the given reference rows, ties to the smaller id."""
 
     def search(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         refs = refs.sort_values("rid")
         out = queries[["qid", "x", "apart", "leaf"]].copy()
-        ids, groups = refs["rid"].to_numpy(), refs["apart"].to_numpy(float, na_value=np.nan)
+        ids = refs["rid"].to_numpy()
         theirs = np.stack(refs["x"]) if len(refs) else np.zeros((0, 1))
-        own, own_groups = np.stack(queries["x"]), queries["apart"].to_numpy(float, na_value=np.nan)
+        own = np.stack(queries["x"])
+        own_groups, groups = _group_codes(queries["apart"], refs["apart"])
         distances, found = [], []
         block = max(1, (1 << 20) // max(1, len(refs)))
         for first in range(0, len(own), block):
@@ -137,7 +144,6 @@ def _other_leaves(searched: DataFrame, refs: DataFrame, k: int) -> DataFrame:
     """The queries once more for every other leaf that may hold one of their k nearest rows."""
     leaves = _boxes(refs, len(refs.select("x").first()["x"])).toPandas().sort_values("leaf")  # bounded by the sample
     number, total, largest = (leaves[c].to_numpy() for c in ("leaf", "total", "largest"))
-    single = leaves["single"].to_numpy(float, na_value=np.nan)
     low, high = np.stack(leaves["low"]), np.stack(leaves["high"])
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +151,7 @@ def _other_leaves(searched: DataFrame, refs: DataFrame, k: int) -> DataFrame:
             step = max(1, (1 << 20) // len(number))
             for first in range(0, len(pdf), step):
                 q = pdf.iloc[first:first + step]
-                x, group = np.stack(q["x"]), q["apart"].to_numpy(float, na_value=np.nan)
+                x, (group, single) = np.stack(q["x"]), _group_codes(q["apart"], leaves["single"])
                 near, far = np.zeros((len(q), len(number))), np.zeros((len(q), len(number)))
                 for i in range(x.shape[1]):
                     under, over = low[None, :, i] - x[:, i, None], x[:, i, None] - high[None, :, i]
@@ -179,7 +185,7 @@ def knn(queries: DataFrame, refs: DataFrame, qid: str, rid: str, x: str, k: int,
     whole = F.col("x").isNotNull() & F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v))
     side = lambda df, key, name, group: df.select(
         F.col(key).cast("long").alias(name), F.col(x).cast("array<double>").alias("x"),
-        (F.col(group) if group else F.lit(None)).cast("long").alias("apart")).filter(whole)
+        (F.col(group) if group else F.lit(None)).cast("string").alias("apart")).filter(whole)  # pandas would round long ids beside nulls
     payload = [c for c in refs.columns if c not in (rid, x)]
     # of equal points, no query needs more than k of a group, or 2k in all
     in_group = Window.partitionBy("x", "apart").orderBy("rid")

@@ -324,7 +324,7 @@ def cluster_points(spark: SparkSession, root: str) -> DataFrame:
 
 def _kmeans_assign(spark: SparkSession, root: str, k: int = 6, seed: int = 7) -> DataFrame:
     pts = cluster_points(spark, root)
-    cents = KM.renumber(KM.kmeans_fixed_point(pts, [], "x", k, seed))
+    cents = KM.renumber(KM.kmeans(pts, [], "x", [k], seed))
     return KM.assign(pts, [], "x", cents)
 
 
@@ -338,11 +338,8 @@ def kmeans_discretize(spark: SparkSession, root: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, root: str, ks: range = range(2, 20), seed: int = 7) -> DataFrame:
     """Within-cluster sum of squares for each cluster count 2..19, all counts fitted together."""
-    pts = cluster_points(spark, root).select("x")
-    grid = pts.select("x", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
-    # each k is one group of the same Lloyd loop, which runs to a fixed point or its cap
-    cents = KM.kmeans_fixed_point(grid, ["k"], "x", "k", seed, max_iter=60, require_fixed_point=False)
-    return KM.within_cluster_ss(grid, ["k"], "x", cents).select(F.col("k").cast("int"), "wssse")
+    fits = KM.kmeans(cluster_points(spark, root), [], "x", list(ks), seed)
+    return spark.createDataFrame([(k, fit.within) for (_, k), fit in sorted(fits.items())], "k int, wssse double")
 
 
 def nearest_centroid(spark: SparkSession, root: str, k: int = 6, seed: int = 7) -> DataFrame:
@@ -354,7 +351,7 @@ def nearest_centroid(spark: SparkSession, root: str, k: int = 6, seed: int = 7)
         "scenario", F.col("SrcAddr").alias("_ref"))
     tagged = pts.join(ref, "scenario", "left").withColumn(
         "_is_ref", F.coalesce(F.col("SrcAddr") == F.col("_ref"), F.lit(False)))
-    cents = KM.renumber(KM.kmeans_fixed_point(tagged.filter("_is_ref"), ["scenario"], "x", k, seed))
+    cents = KM.renumber(KM.kmeans(tagged.filter("_is_ref"), ["scenario"], "x", [k], seed))
     others = tagged.filter(~F.col("_is_ref") & F.col("_ref").isNotNull())
     out = KM.assign(others, ["scenario"], "x", cents)
     return out.select("flow_id", "scenario", F.col("cluster").cast("int"), "distance", "centroid")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripwire.operators import anomaly as A
 from tripwire.operators import evaluate as V
 from tripwire.sources.plant import plant_rows, to_long
-from tripwire.sources.store import materialize
+from tripwire.sources.store import materialize, publish
 from tripwire.sources.tables import PLANT_SIGNALS, read_table, table_path
 from tripwire.session import stage_path
 
@@ -442,15 +442,20 @@ SELECT plant_id, block, ones, zeros, CAST(ones - zeros > {VOTE_MARGIN} AS INTEGE
   CAST(coalesce(lb.label, 0) AS INTEGER) AS label FROM v LEFT JOIN lb USING (plant_id, block)"""
 
 
+def _arma_models(spark: SparkSession, root: str) -> DataFrame:
+    """One model per plant and signal, fitted once and stored for all forecasts."""
+    return materialize(spark, "plant_arma_models", [table_path(root, t) for t in ("plant_normal", "plant_attack")],
+                       lambda: A.arma_fit_groups(_arma_blocks(spark, root).filter(F.col("split") == "train")))
+
+
 def arma_fit(spark: SparkSession, root: str) -> DataFrame:
     """One ARMA(p, q) model per plant and signal on training block means, orders up to 5 by AICc."""
-    train = _arma_blocks(spark, root).filter(F.col("split") == "train")
-    return A.arma_fit_groups(train)
+    return _arma_models(spark, root).drop("recent", "shocks")
 
 
 def arma_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Multi-step forecasts of every test block per plant and signal; test values are never fed back."""
-    return A.arma_forecast_groups(_arma_blocks(spark, root))
+    return A.arma_forecast_groups(_arma_models(spark, root), _arma_blocks(spark, root).filter(F.col("split") == "test"))
 
 
 def _arma_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -464,12 +469,8 @@ def _arma_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def arma_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
     """Whole forecasting job; models and per-signal flags are stored as side tables."""
-    models = arma_fit(spark, root)
-    models.write.mode("overwrite").parquet(stage_path(spark, "plant_arma_models", table_path(root, "plant_attack")))
-    flags = _arma_flags(spark, root)
-    flag_path = stage_path(spark, "plant_arma_flags", table_path(root, "plant_attack"))
-    flags.write.mode("overwrite").parquet(flag_path)
-    return _vote(spark.read.parquet(flag_path), _test_labels(spark, root))
+    flags = publish(spark, "plant_arma_flags", _arma_flags(spark, root), [table_path(root, "plant_attack")])
+    return _vote(flags, _test_labels(spark, root))
 
 
 def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
