@@ -28,3 +28,20 @@ def test_null_rows(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root).checkpoint()
     assert docs.count() == 3
+
+
+def test_no_text_and_no_column_is_lost(spark):
+    """Ids that stand for several texts or are missing, and columns named like those that operators add."""
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    rows = [(1, a), (1, b), (3, b + " more"), (None, c), (None, c), (5, None), (5, None), (1, a)]
+    docs = spark.createDataFrame([(i, t, 7.0, "kept", [i or 0], "s", "d") for i, t in rows],
+                                 "doc_id long, text string, toxicity double, items string, hit_words array<long>, _source string, digest string")
+    docs = docs.selectExpr("*", "'en' lang", "'web' source", "cast(length(text) as long) n_chars")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, data_dir("sf0.001")).checkpoint()
+        assert docs.columns == columns
+    kept = docs.collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, a), (1, b), (0, c), (5, ""), (5, "")])
+    assert {(r.toxicity, r["items"], r._source, r.digest, r.lang) for r in kept} == {(7.0, "kept", "s", "d", "en")}
+    assert all(r.hit_words == [r.doc_id or 0] for r in kept)

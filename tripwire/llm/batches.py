@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +20,24 @@ PIECE_BYTES = 2 << 20
 PIECE_ROWS = 1 << 14
 
 
+class Shared:
+    """An object sent to all executors once; ``value`` opens it there, even where its class can't be imported."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self.packed: Broadcast[bytes] = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> object:
+        return pickle.loads(self.packed.value)
+
+
+def unused_name(columns: list[str], name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns."""
+    while name.lower() in {c.lower() for c in columns}:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(df: DataFrame, source: str, fields: T.StructType,
                 start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
     """Add columns computed from column ``source``, a batch of rows at a time, without a shuffle.
@@ -27,15 +48,16 @@ def add_columns(df: DataFrame, source: str, fields: T.StructType,
     """
     names = {f.name.lower() for f in fields}
     kept = [c for c in df.columns if c.lower() not in names]
-    carried = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{source}`").alias("_source"))
-    schema = T.StructType([f for f in carried.schema if f.name != "_source"] + list(fields))
+    input_name = unused_name(df.columns, "source")
+    carried = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{source}`").alias(input_name))
+    schema = T.StructType([f for f in carried.schema if f.name != input_name] + list(fields))
     out_names = [f.name for f in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in pieces(batch, "_source"):
-                new = compute(part.column("_source"))
+            for part in pieces(batch, input_name):
+                new = compute(part.column(input_name))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in range(part.num_columns - 1)] + new, names=out_names)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns, binary_array, list_array, runs, spread, text_bytes
+from tripwire.llm.batches import Shared, add_columns, binary_array, list_array, runs, spread, text_bytes
 
 WINDOW = 13
 # Benchmark text that is searched, and broadcast, at once; a larger benchmark is searched in several passes.
@@ -184,7 +184,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     found = docs
     for b in range(blocks):
         part = benchmark.filter(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == b).select(F.col(item).cast("string"), item_text).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Passages([r[0] for r in part], [r[1] for r in part]))
+        shared = Shared(docs.sparkSession, Passages([r[0] for r in part], [r[1] for r in part]))
         names = T.StructType([T.StructField(f"{f.name}_{b}" if b else f.name, f.dataType) for f in fields])
         found = add_columns(found, text, names, _searcher(shared))
     for b in range(1, blocks):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns, alphanumeric, pieces, separated
+from tripwire.llm.batches import Shared, add_columns, alphanumeric, pieces, separated
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -93,7 +93,7 @@ def predict(df: DataFrame, model: Model, text: str = "text", ambiguous_below: fl
     A text that is null or has no letter is ``und`` with confidence 0, as is every
     text if nothing was learned.  Columns with these names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast((model, letters_only()))
+    shared = Shared(df.sparkSession, (model, letters_only()))
 
     def start():
         m, letters = shared.value

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns, alphanumeric, hashed_words, list_array, mixed
+from tripwire.llm.batches import add_columns, alphanumeric, hashed_words, list_array, mixed, unused_name
 from tripwire.session import cut_lineage
 
 WORDS = 5
@@ -177,14 +177,34 @@ def _across(members: DataFrame, others: DataFrame, least: float) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Class of every row: columns ``key`` and ``class_id``, the smallest key in its class.
 
+    Rows may share a key, or have none: each is classed by its own text.  A class without any key has a null
+    ``class_id``.  A null text forms a class of its own row; empty texts are equal.  Repeated rows give repeated results.
+    """
+    return text_classes(docs, key, text, least).select(F.col("key").alias(key), "class_id")
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """One row of each near-duplicate class, that of the smallest key, with all its columns; rows without text stay."""
+    digest, first_key, first_digest = (unused_name(docs.columns, n) for n in ("digest", "first_key", "first_digest"))
+    marked = docs.withColumn(digest, F.xxhash64(text))
+    first = text_classes(docs, key, text, least).filter("first").select(F.col("key").alias(first_key), F.col("digest").alias(first_digest)).distinct()
+    same = F.col(key).eqNullSafe(F.col(first_key)) & (F.col(digest) == F.col(first_digest))
+    kept = marked.filter(F.col(text).isNotNull()).join(first, same, "left_semi")
+    return kept.dropDuplicates([key, digest]).unionByName(marked.filter(F.col(text).isNull())).drop(digest)
+
+
+def text_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """``key``, ``digest`` (a hash of the text, null without one), ``class_id`` and whether the row is the ``first`` of its class.
+
     Texts of equal words are one text from the start.  Every text is first compared
     with one text that it shares a band with, the same for a whole group of copies,
     which links the group at the cost of its size.  Where texts of a band are still
     in different classes, those that agree in enough registers are compared across
-    the classes: first with the leader of the band, then all of them.  A null text forms a class of its own row; empty texts are equal.
-    Repeated rows give repeated results.
+    the classes: first with the leader of the band, then all of them.
     """
-    rows = cut_lineage(sketch(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))).drop("text"))
+    # a key may stand for several texts, so rows are known by key and digest
+    named = docs.select(F.col(key).alias("key"), F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("digest"), F.col(text).alias("text"))
+    rows = cut_lineage(sketch(named).drop("text"))
     texts = (rows.filter("text_key is not null").groupBy("text_key")
              .agg(F.first("bands").alias("bands"), F.first("registers").alias("registers")))
     banded = texts.filter(F.size("bands") > 0).select("text_key", F.explode("bands").alias("band"))
@@ -195,10 +215,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     members = members.select("band", "text_key").join(central, "text_key")
     members = cut_lineage(members.join(members.groupBy("band").agg(F.max("hub").alias("leader")), "band").select("band", "text_key", "leader"))
     involved = members.select("text_key").distinct()
-    one_row = rows.filter("text_key is not null").groupBy("text_key").agg(F.min("key").alias("key")).join(involved, "text_key")
-    sets = cut_lineage(shingle_sets(
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(one_row, "key")).select("text_key", "shingles")
-        .dropDuplicates(["text_key"]))
+    one_row = (rows.filter("text_key is not null").groupBy("text_key").agg(F.min(F.struct("key", "digest")).alias("row"))
+               .join(involved, "text_key").select("text_key", F.col("row.key").alias("_key"), F.col("row.digest").alias("_digest")))
+    one_text = named.join(one_row, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))).select("text_key", "text")
+    sets = cut_lineage(shingle_sets(one_text).select("text_key", "shingles").dropDuplicates(["text_key"]))
     nearest = (members.groupBy(F.col("text_key").alias("b")).agg(F.max("leader").alias("leader"))
                .select("b", F.col("leader.text_key").alias("a")).filter("a <> b"))
     links = cut_lineage(_linked(nearest, sets, least))
@@ -212,7 +232,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = components(links)
-    classed = rows.select("key", "text_key").join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
+    classed = rows.select("key", "digest", "text_key").join(labels.withColumnRenamed("node", "text_key"), "text_key", "left")
     classed = classed.withColumn("label", F.coalesce("label", "text_key"))
-    first = classed.filter("label is not null").groupBy("label").agg(F.min("key").alias("class_id"))
-    return classed.join(first, "label", "left").select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
+    row = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")
+    heads = classed.filter("label is not null").groupBy("label").agg(F.min(row).alias("head"))
+    return classed.join(heads, "label", "left").select(
+        "key", "digest", F.when(F.col("label").isNull(), F.col("key")).otherwise(F.col("head.key")).alias("class_id"),
+        F.coalesce(row == F.col("head"), F.col("label").isNull()).alias("first"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns
+from tripwire.llm.batches import Shared, add_columns
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)
                        |<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)(?:>|\Z)""", re.S | re.I | re.X)
@@ -166,7 +166,7 @@ def main_text(page: str, model: Model) -> str:
 
 def extract(df: DataFrame, page: str = "html", labelled: list[str] | None = None) -> DataFrame:
     """Add ``main_text``; a null or empty page has an empty one.  A column of that name is replaced."""
-    shared = df.sparkSession.sparkContext.broadcast(fit(labelled or LABELLED))
+    shared = Shared(df.sparkSession, fit(labelled or LABELLED))
 
     def start():
         return lambda pages: [pa.array([main_text(p or "", shared.value) for p in pages.to_pylist()], pa.string())]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns, shared_sample, text_bytes
+from tripwire.llm.batches import Shared, add_columns, shared_sample, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -251,7 +251,7 @@ def find_personal_data(df: DataFrame, tagger: Tagger | None, text: str = "text")
     """
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                          T.StructField("end", T.IntegerType()), T.StructField("base", T.BooleanType())])
-    shared = df.sparkSession.sparkContext.broadcast(tagger)
+    shared = Shared(df.sparkSession, tagger)
     form = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
 
     def start():

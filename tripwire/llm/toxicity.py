@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwire.llm.batches import add_columns, list_array, pieces, runs, separated, shared_sample, spread
+from tripwire.llm.batches import Shared, add_columns, list_array, pieces, runs, separated, shared_sample, spread
 
 # Letters that a sign may stand for in a disguised word.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -281,7 +281,7 @@ def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     A null text scores as an empty one.  Columns of ``df`` with these names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast((fold_table(), model))
+    shared = Shared(df.sparkSession, (fold_table(), model))
 
     def start():
         fold, m = shared.value
