@@ -18,33 +18,48 @@ from tripwire.llm import bpe, decontaminate, neardup, pii, queries, toxicity
 from tripwire.session import storage_root
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The text, with all other columns in one, so that no operator can replace them."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document"), "text")
+
+
+def unpacked(judged: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again."""
+    return judged.select([F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, docs, root))
-    return scored.filter(F.col("toxicity") < 0.5).select(docs.columns)
+    """Documents that the toxicity model does not reject.  Null and empty texts are judged as texts without words."""
+    scored = toxicity.score(packed(docs), queries.toxicity_model(spark, docs, root))
+    return unpacked(scored.filter(F.col("toxicity") < 0.5), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document of smallest doc_id of each near-duplicate class; documents without a doc_id stay."""
-    classes = neardup.near_duplicates(docs)
-    first = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """One document of each near-duplicate class, that of the smallest doc_id.
+
+    Documents are told apart by id and text, so different texts under one id, or under none, are all kept.
+    Documents with a null text stay; of those with an empty one, one stays.
+    """
+    return neardup.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that share less than a twentieth of their words with the benchmark."""
-    found = decontaminate.find_passages(docs, queries.read(spark, root, "benchmark"))
-    return found.filter(~queries.contaminated()).select(docs.columns)
+    """Documents that share less than a twentieth of their words with the benchmark, also those without words."""
+    found = decontaminate.find_passages(packed(docs), queries.read(spark, root, "benchmark"))
+    return unpacked(found.filter(~queries.contaminated()), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with the kind of personal data in place of the data."""
-    found = pii.find_personal_data(docs, pii.fit(docs))
-    return found.withColumns({"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}).select(docs.columns)
+    """All documents, with the kind of personal data in place of the data; null texts stay null.
+
+    ``n_chars`` is counted anew.
+    """
+    found = pii.find_personal_data(packed(docs), pii.fit(docs)).withColumn("text", F.col("redacted"))
+    return unpacked(found, docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     tokens = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.default_ranks())
     return tokens.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
