@@ -40,6 +40,38 @@ def test_pca_residuals_match_numpy(spark):
         assert abs(g.variance_ratio.sum() - 1) < 1e-9
         kept = g[g.kept].component.max()
         assert g[g.component == kept].cumulative_ratio.iloc[0] > 0.99
+    # the same from all training blocks in NumPy
+    blocks = to_pandas(P._pca_inputs(spark, root))
+    for plant, b in blocks.groupby("plant_id"):
+        z, train = np.stack(b.z.to_numpy()), (b.split == "train").to_numpy()
+        values, vectors = np.linalg.eigh(np.cov(z[train].T))
+        ratios = np.sort(values)[::-1] / values.sum()
+        mine = sub[sub.plant_id == plant].sort_values("component")
+        assert np.allclose(mine.variance_ratio, ratios, atol=1e-9) and mine.kept.sum() == (np.cumsum(ratios) <= 0.99).sum() + 1
+        rest = z @ vectors[:, np.argsort(values)[::-1][mine.kept.sum():]]
+        want = dict(zip(zip(b.split, b.block), (rest ** 2).sum(axis=1)))
+        for r in res[res.plant_id == plant].itertuples():
+            assert abs(r.residual - want[r.split, r.block]) < 1e-6
+
+
+def test_histogram_of_residuals_matches_numpy(spark):
+    root = data_dir("sf0.1")
+    bins = to_pandas(P.residual_histogram(spark, root))
+    res = to_pandas(P.pca_anomaly_detection(spark, root))
+    for plant, g in res.groupby("plant_id"):
+        counts, edges = np.histogram(g.residual, bins="auto")
+        mine = bins[bins.plant_id == plant].groupby("bin").agg(n=("n", "sum"), lower=("lower", "first"), upper=("upper", "first"))
+        assert {b: n for b, n in enumerate(counts) if n} == mine.n.to_dict()
+        assert np.allclose(mine.lower, edges[mine.index]) and np.allclose(mine.upper, edges[mine.index + 1])
+
+
+def test_threshold_sweep_counts(spark):
+    root = data_dir("sf0.1")
+    res = to_pandas(P.pca_anomaly_detection(spark, root))
+    sweep = to_pandas(P.threshold_sweep(spark, root))
+    assert len(sweep) == 90
+    for r in sweep.itertuples():
+        assert (r.tp, r.fp) == tuple(int(((res.residual >= r.threshold) & (res.label == v)).sum()) for v in (1, 0))
 
 
 def test_sample_is_exact_and_repeatable(spark, root):

@@ -145,6 +145,30 @@ def pca_components(cov: np.ndarray, target: float = 0.99) -> tuple[np.ndarray, n
     return vals, vecs, r
 
 
+SUBSPACE_SCHEMA = "plant_id long, ratios array<double>, kept int, comps array<array<double>>"
+
+
+def pca_subspaces(moments: DataFrame, target: float) -> DataFrame:
+    """Variance ratios and the ``kept`` leading components (``comps``) of each plant, from its pairwise moments.
+
+    A plant's moments are one row for each pair of its signals, so each decomposition fits in one task.
+    """
+
+    def decompose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf[pdf["n"] > 1]
+        if pdf.empty:
+            return pd.DataFrame(columns=["plant_id", "ratios", "kept", "comps"])
+        d = int(pdf["a"].max()) + 1
+        own = pdf[pdf["a"] == pdf["b"]].sort_values("a")
+        n, total, products = own["n"].iloc[0], own["s"].to_numpy(), np.zeros((d, d))
+        products[pdf["a"], pdf["b"]] = pdf["p"]
+        vals, vecs, r = pca_components((products - np.outer(total, total) / n) / (n - 1), target)
+        ratios = vals / vals.sum() if vals.sum() > 0 else np.zeros(d)
+        return pd.DataFrame([{"plant_id": pdf["plant_id"].iloc[0], "ratios": ratios, "kept": r, "comps": list(vecs[:, :r].T)}])
+
+    return moments.groupBy("plant_id").applyInPandas(decompose, SUBSPACE_SCHEMA)
+
+
 # ------------------------------------------------------------------ ARMA
 
 def _ols(y: np.ndarray, x: np.ndarray) -> np.ndarray:

@@ -13,9 +13,7 @@ averaged over fixed-size blocks.
 
 from __future__ import annotations
 
-import math
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -246,24 +244,14 @@ def _pca_inputs(spark: SparkSession, root: str) -> DataFrame:
     return vec.filter((F.col("split") != "train") | (F.col("block") >= WARMUP_BLOCKS))
 
 
-def _fit_subspaces(spark: SparkSession, vec: DataFrame) -> dict:
-    """Per plant: eigenvalues, kept components and r, from distributed moment sums of training blocks."""
-    train = vec.filter(F.col("split") == "train")
-    counts = {r["plant_id"]: r["n"] for r in train.groupBy("plant_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    d_by_plant = {r["plant_id"]: r["d"] for r in train.groupBy("plant_id").agg(F.max(F.size("z")).alias("d")).collect()}
-    dmax = max(d_by_plant.values()) if d_by_plant else 0
-    if dmax == 0:
-        return {}
-    wide = train.select("plant_id", *[F.get(F.col("z"), i).alias(f"z{i}") for i in range(dmax)])
-    m = A.pairwise_moments(wide, ["plant_id"], [f"z{i}" for i in range(dmax)], extremes=False)
-    out = {}
-    for (plant,), cov_full in A.covariance_matrices(m, ["plant_id"], dmax).items():
-        if counts.get(plant, 0) < 2:
-            continue
-        d = d_by_plant[plant]
-        vals, vecs, r = A.pca_components(cov_full[:d, :d], VARIANCE_TARGET)
-        out[plant] = {"vals": vals, "vecs": vecs, "r": r}
-    return out
+def _subspaces(spark: SparkSession, root: str) -> DataFrame:
+    """Principal components of each plant's standardised training blocks, fitted once and stored."""
+    def build():
+        train = _pca_inputs(spark, root).filter(F.col("split") == "train")
+        names = [f"z{i}" for i in range(len(PLANT_SIGNALS))]
+        wide = train.select("plant_id", *[F.get(F.col("z"), i).alias(n) for i, n in enumerate(names)])
+        return A.pca_subspaces(A.pairwise_moments(wide, ["plant_id"], names, extremes=False), VARIANCE_TARGET)
+    return materialize(spark, "plant_subspaces", [table_path(root, t) for t in ("plant_normal", "plant_attack")], build)
 
 
 def _dot(a, b):
@@ -272,30 +260,17 @@ def _dot(a, b):
 
 def _residuals(spark: SparkSession, root: str, judged: DataFrame | None = None) -> DataFrame:
     """Residuals of the ``judged`` standardised blocks, by default the 120-row blocks that the subspaces come from."""
-    vec = _pca_inputs(spark, root)
-    fits = _fit_subspaces(spark, vec)
-    vec = vec if judged is None else judged
-    rows = [(int(p), [[float(x) for x in f["vecs"][:, j]] for j in range(f["r"])]) for p, f in fits.items()]
-    comps = spark.createDataFrame(rows, "plant_id long, comps array<array<double>>")
+    vec = _pca_inputs(spark, root) if judged is None else judged
     along = F.transform("comps", lambda c: _dot(c, F.col("z")))
     res = _dot(F.col("z"), F.col("z")) - _dot(along, along)
-    # one row of components per plant
-    return vec.join(F.broadcast(comps), "plant_id").withColumn("residual", F.greatest(res, F.lit(0.0)))
+    return vec.join(_subspaces(spark, root).select("plant_id", "comps"), "plant_id").withColumn("residual", F.greatest(res, F.lit(0.0)))
 
 
 def pca_subspace(spark: SparkSession, root: str) -> DataFrame:
     """Eigen-spectrum of the standardised normal blocks per plant, with the components kept for 99%."""
-    fits = _fit_subspaces(spark, _pca_inputs(spark, root))
-    rows = []
-    for plant, f in fits.items():
-        vals = f["vals"]
-        total = vals.sum()
-        ratio = vals / total if total > 0 else np.zeros_like(vals)
-        cum = np.cumsum(ratio)
-        for j in range(len(vals)):
-            rows.append((int(plant), j + 1, float(ratio[j]), float(cum[j]), j + 1 <= f["r"]))
-    return spark.createDataFrame(rows, "plant_id long, component int, variance_ratio double, "
-                                       "cumulative_ratio double, kept boolean")
+    up_to = F.aggregate(F.slice("ratios", F.lit(1), F.col("at") + 1), F.lit(0.0), lambda s, v: s + v)
+    return _subspaces(spark, root).select("plant_id", "kept", "ratios", F.posexplode("ratios").alias("at", "variance_ratio")).select(
+        "plant_id", (F.col("at") + 1).alias("component"), "variance_ratio", up_to.alias("cumulative_ratio"), (F.col("at") < F.col("kept")).alias("kept"))
 
 
 def pca_residual_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -318,25 +293,17 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 def residual_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Equal-width histogram of test residuals per plant and label; bins chosen as numpy's 'auto'."""
     res = pca_anomaly_detection(spark, root)
-    st = res.groupBy("plant_id").agg(
+    stats = res.groupBy("plant_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("residual").alias("lo"), F.max("residual").alias("hi"),
         F.percentile("residual", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    rows = []
-    for r in st.collect():
-        n, lo, hi = r["n"], r["lo"], r["hi"]
-        rng = hi - lo
-        if rng == 0:
-            edges = [lo - 0.5, hi + 0.5]
-        else:
-            sturges = rng / (math.log2(n) + 1)
-            fd = 2 * (r["q"][1] - r["q"][0]) * n ** (-1 / 3)
-            width = min(sturges, fd) if fd > 0 else sturges
-            bins = max(1, math.ceil(rng / width))
-            edges = list(np.linspace(lo, hi, bins + 1))
-        rows.append((int(r["plant_id"]), [float(e) for e in edges]))
-    edges = spark.createDataFrame(rows, "plant_id long, edges array<double>")
-    # one edge list per plant
-    j = res.join(F.broadcast(edges), "plant_id")
+    spread = F.col("hi") - F.col("lo")
+    sturges = spread / (F.log2("n") + 1)
+    by_quartiles = 2 * (F.col("q")[1] - F.col("q")[0]) / F.cbrt("n")
+    width = F.when(by_quartiles > 0, F.least(sturges, by_quartiles)).otherwise(sturges)
+    bins = F.greatest(F.lit(1), F.ceil(spread / width)).cast("int")
+    even = F.transform(F.sequence(F.lit(0), bins), lambda i: F.when(i == bins, F.col("hi")).otherwise(F.col("lo") + i * (spread / bins)))
+    edges = F.when(spread == 0, F.array(F.col("lo") - 0.5, F.col("hi") + 0.5)).otherwise(even)
+    j = res.join(stats.select("plant_id", edges.alias("edges")), "plant_id")
     inner = F.slice("edges", 2, F.size("edges") - 2)
     nb = F.size("edges") - 1
     b = F.least(F.size(F.filter(inner, lambda e: e <= F.col("residual"))), nb - 1)
