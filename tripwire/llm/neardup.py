@@ -164,14 +164,20 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(_alike(least)).select("a", "b")
 
 
-def _across(members: DataFrame, others: DataFrame, least: float) -> DataFrame:
-    """Pairs of alike texts that share a band and have different labels, compared within the join."""
+def _across(members: DataFrame, others: DataFrame, least: float, both_ways: bool) -> DataFrame:
+    """Pairs of alike texts that share a band and have different labels, compared within the join.
+
+    Where ``members`` and ``others`` are the same texts, ``both_ways`` is false, and each pair is compared once.
+    """
     side = lambda df, k, x: df.select(F.col("band").alias(f"band_{k}"), F.col("text_key").alias(k), F.col("label").alias(f"l{k}"),
                                       F.col("registers").alias(f"r{k}"), F.col("bands").alias(f"b{k}"), F.col("shingles").alias(x))
     a, b = side(members, "a", "x"), side(others, "b", "y")
     likely = F.expr(f"size(filter(zip_with(ra, rb, (x, y) -> x = y), z -> z)) >= {LEAST_AGREEING} "
                     "and array_intersect(ba, bb)[0] = band_a")  # each pair in the first of its bands only
-    return a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("la") != F.col("lb")) & likely & _alike(least)).select("a", "b")
+    apart = F.col("la") != F.col("lb") if both_ways else F.col("la") < F.col("lb")
+    # sets of very different sizes can't be alike, which costs least to see
+    close = (F.size("x") >= least * F.size("y")) & (F.size("y") >= least * F.size("x"))
+    return a.join(b, (F.col("band_a") == F.col("band_b")) & apart & close & likely & _alike(least)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -228,7 +234,7 @@ def text_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFram
             "band", "leader", "text_key", F.coalesce("label", "text_key").alias("label"))
         open_bands = placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
         open_texts = placed.join(open_bands.select("band"), "band").join(texts, "text_key").join(sets, "text_key")
-        more = cut_lineage(_across(open_texts, open_texts.filter(other), least))
+        more = cut_lineage(_across(open_texts, open_texts.filter(other), least, other != "true"))
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = components(links)
