@@ -13,7 +13,6 @@ averaged over fixed-size blocks.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
