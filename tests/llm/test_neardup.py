@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tripwire.llm import neardup
 from tripwire.llm.neardup import near_duplicates, signatures
 
 
@@ -61,6 +62,20 @@ def test_repeated_lines_count_once(spark):
     assert got == brute(rows)
 
 
+def test_classes_in_bands_of_many_blocks(spark, monkeypatch):
+    """Texts that share a long passage without being copies, with near copies among them."""
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(150)]
+    texts = []
+    for i in range(150):
+        own = [f"o{i}x{k}" for k in range(rng.choice([45, 60]))]
+        texts += [" ".join(passage + own), " ".join(passage + own[:-4])][:rng.choice([1, 2])]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(neardup, "BLOCK", 4000)
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
+
+
 def test_registers_estimate_similarity():
     a, b = np.arange(1, 901, dtype=np.uint64), np.arange(101, 1001, dtype=np.uint64)
     found = signatures(np.concatenate([a, b]), np.ones(1800), np.array([0, 900, 1800]), 2000)

@@ -12,6 +12,8 @@ exactly; linked texts, directly or through others, form a class.
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 # Pairs at the limit agree in 96 of the 120 registers on average; fewer than 78 has odds of 1 in 20,000.
 LEAST_AGREEING = 78
+BLOCK = 2_000_000  # shingles and registers of the texts that are compared with each other at once
+COMPARED, PAIRS = 1 << 25, 1 << 14  # registers and pairs held at once while comparing
 
 
 def shingled(words: np.ndarray, offsets: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,20 +168,103 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(_alike(least)).select("a", "b")
 
 
-def _across(members: DataFrame, others: DataFrame, least: float, both_ways: bool) -> DataFrame:
-    """Pairs of alike texts that share a band and have different labels, compared within the join.
-
-    Where ``members`` and ``others`` are the same texts, ``both_ways`` is false, and each pair is compared once.
-    """
+def _to_leaders(members: DataFrame, least: float) -> DataFrame:
+    """Pairs of a text and the leader of one of its bands that are alike and have different labels, compared within the join."""
     side = lambda df, k, x: df.select(F.col("band").alias(f"band_{k}"), F.col("text_key").alias(k), F.col("label").alias(f"l{k}"),
                                       F.col("registers").alias(f"r{k}"), F.col("bands").alias(f"b{k}"), F.col("shingles").alias(x))
-    a, b = side(members, "a", "x"), side(others, "b", "y")
+    a, b = side(members, "a", "x"), side(members.filter("text_key = leader.text_key"), "b", "y")
     likely = F.expr(f"size(filter(zip_with(ra, rb, (x, y) -> x = y), z -> z)) >= {LEAST_AGREEING} "
                     "and array_intersect(ba, bb)[0] = band_a")  # each pair in the first of its bands only
-    apart = F.col("la") != F.col("lb") if both_ways else F.col("la") < F.col("lb")
     # sets of very different sizes can't be alike, which costs least to see
     close = (F.size("x") >= least * F.size("y")) & (F.size("y") >= least * F.size("x"))
-    return a.join(b, (F.col("band_a") == F.col("band_b")) & apart & close & likely & _alike(least)).select("a", "b")
+    return a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("la") != F.col("lb")) & close & likely & _alike(least)).select("a", "b")
+
+
+def _within_bands(members: DataFrame, least: float) -> DataFrame:
+    """Links between texts that share a band and have different labels, enough to join all classes that hold alike texts.
+
+    The texts of a band are cut into blocks of about ``BLOCK`` shingles, and each two blocks meet in one group
+    of a task, so that no group grows with its band.
+    """
+    weight = F.size("shingles") + REGISTERS
+    blocks = members.groupBy("band").agg(F.ceil(F.sum(weight) / BLOCK).cast("int").alias("blocks"))
+    placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                     "text_key", "label", "registers", "bands", "shingles")
+    group = ["band", "low", "high"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the last group, which may go on in the next batch
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
+                continue
+            rows = held + ([] if batch is None else [batch])
+            if not rows:
+                return
+            keys = np.column_stack([np.concatenate([r.column(g).to_numpy().astype(np.int64) for r in rows]) for g in group])
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+            if batch is not None and len(starts) == 1:
+                held = rows
+                continue
+            table = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
+            ends = np.append(starts[1:], len(keys))
+            done = len(starts) - (batch is not None)
+            held = [table.slice(starts[-1])] if batch is not None else []
+            yield linked_rows(table, starts[:done].tolist(), ends[:done].tolist(), least)
+
+    return met.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a binary, b binary")
+
+
+def linked_rows(table: pa.RecordBatch, starts: list[int], ends: list[int], least: float) -> pa.RecordBatch:
+    """Links within groups of rows: pairs of alike texts that nothing in their group has joined before."""
+    values = lambda name: table.column(name).flatten().to_numpy()
+    registers, bands = values("registers").reshape(-1, REGISTERS), values("bands").reshape(-1, BANDS)
+    shingles, sizes = values("shingles"), table.column("shingles").value_lengths().to_numpy()
+    at = np.append(0, np.cumsum(sizes))
+    labels = table.column("label").dictionary_encode().indices.to_numpy()
+    band, low, high, block = (table.column(c).to_numpy() for c in ("band", "low", "high", "block"))
+    found: list[tuple[int, int]] = []
+    for start, end in zip(starts, ends):
+        rows = np.arange(start, end)
+        if low[start] != high[start]:
+            first, second = rows[block[start:end] == low[start]], rows[block[start:end] == high[start]]
+        else:
+            # pairs within the commonest label need no look, so its texts only come second
+            kinds, n = np.unique(labels[start:end], return_counts=True)
+            common = labels[start:end] == kinds[n.argmax()]
+            first, second = rows[~common], np.concatenate([rows[~common], rows[common]])
+        above: dict[int, int] = {}
+
+        def top(label: int) -> int:
+            while label in above:
+                label = above[label]
+            return label
+
+        step = max(1, COMPARED // (REGISTERS * max(1, len(second))))
+        for i in range(0, len(first), step):
+            some = first[i:i + step]
+            apart = labels[some][:, None] != labels[second]
+            apart &= (sizes[some][:, None] >= least * sizes[second]) & (sizes[second] >= least * sizes[some][:, None])
+            if low[start] == high[start]:
+                apart &= np.arange(i, i + len(some))[:, None] < np.arange(len(second))
+            x, y = np.nonzero(apart)
+            x, y = some[x], second[y]
+            likely = np.concatenate([np.count_nonzero(registers[x[k:k + PAIRS]] == registers[y[k:k + PAIRS]], axis=1) >= LEAST_AGREEING
+                                     for k in range(0, len(x), PAIRS)] or [np.zeros(0, bool)])
+            x, y = x[likely], y[likely]
+            shared = bands[x] == bands[y]
+            here = bands[x, shared.argmax(axis=1)] == band[start]  # each pair in the first of its bands only
+            for a, b in zip(x[here].tolist(), y[here].tolist()):
+                p, q = top(int(labels[a])), top(int(labels[b]))
+                if p != q:
+                    common = len(np.intersect1d(shingles[at[a]:at[a + 1]], shingles[at[b]:at[b + 1]]))
+                    if common >= least * (sizes[a] + sizes[b] - common):
+                        above[p] = q
+                        found.append((a, b))
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    keys = table.column("text_key")
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], names=["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -229,12 +316,12 @@ def text_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFram
                .select("b", F.col("leader.text_key").alias("a")).filter("a <> b"))
     links = cut_lineage(_linked(nearest, sets, least))
     labels = components(links)
-    for other in ("text_key = leader.text_key", "true"):
+    for compare in (_to_leaders, _within_bands):
         placed = members.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").select(
             "band", "leader", "text_key", F.coalesce("label", "text_key").alias("label"))
         open_bands = placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
         open_texts = placed.join(open_bands.select("band"), "band").join(texts, "text_key").join(sets, "text_key")
-        more = cut_lineage(_across(open_texts, open_texts.filter(other), least, other != "true"))
+        more = cut_lineage(compare(open_texts, least))
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = components(links)
