@@ -46,6 +46,16 @@ def test_combined_disguises(spark):
     assert [r.restored and r.restored.strip() for r in rows] == list(cases.values())
 
 
+def test_scripts_without_gaps_are_read_whole(spark):
+    # sentences made up for the test; the rude word stands far from the start of its clause
+    plain = ["今天天气很好我们一起去公园散步然后回家吃饭", "明天这个公园开门吗他真是想去"]
+    rude = ["今天天气很好我们一起去公园散步你这个笨蛋", "明天公园开门吗他真是笨蛋吧", "我们回家吃饭只有笨蛋想去散步"]
+    docs = spark.createDataFrame([(f"{t} {i}", int(t in rude)) for i in range(30) for t in plain + rude], "text string, toxic int")
+    fitted = toxicity.fit(docs, docs)
+    rows = toxicity.score(spark.createDataFrame([(0, "我们回家吃饭了笨蛋"), (1, "我们一起回家吃饭")], "id int, text string"), fitted).orderBy("id").collect()
+    assert [r.toxicity >= 0.5 for r in rows] == [True, False]
+
+
 def test_no_labels_and_empty_table(spark):
     docs = spark.createDataFrame([], "text string, toxic int")
     fitted = toxicity.fit(docs, docs)

@@ -34,6 +34,8 @@ REMEMBERED = 40  # readings of longer stretches seldom recur and are not kept
 SHORTEST, LONGEST = 4, 8
 SPELLED_OUT = SHORTEST - 1  # single letters in a row that may be one word; shorter words are no features
 BITS = 6
+# Scripts that write words without gaps: South-East Asian ones, kana, and Chinese characters.
+UNSPACED = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 
 
 def fold_table() -> np.ndarray:
@@ -179,7 +181,12 @@ class Reader:
         return np.concatenate([*parts, points[last:]]), ends + np.cumsum(shift), changed
 
     def beginnings(self, points: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the codes of word beginnings and the texts that they are in."""
+        """For each length, the codes of word beginnings and the texts that they are in; for scripts without gaps
+        between words, the codes of all pairs of neighbouring letters."""
+        if len(points) and points.max() >= UNSPACED[0][0]:
+            unspaced = np.any([(points >= a) & (points <= b) for a, b in UNSPACED], axis=0) & (self.fold[points] > 0)
+            at = np.flatnonzero(unspaced[:-1] & unspaced[1:])
+            yield (1 << 62) | (points[at].astype(np.int64) << 21) | points[at + 1], np.searchsorted(ends, at, side="right") - 1
         f = np.append(self.fold[points], np.zeros(LONGEST, np.uint8)).astype(np.int64)
         at = np.flatnonzero((f > 0) & (np.append(0, f[:-1]) == 0))
         home = np.searchsorted(ends, at, side="right") - 1
