@@ -139,3 +139,17 @@ def sequential_misra_gries(keys, counters: int) -> dict:
                 if held[y] == 0:
                     del held[y]
     return held
+
+
+def test_countmin_errors_equal_those_of_each_sketch_alone(spark, small_root):
+    counts = KS.key_counts(spark, small_root)
+    true = to_pandas(counts).sort_values(["n", "key"], ascending=[False, True]).head(KS.TOP_K)
+    got = to_pandas(KS.countmin_error_report(spark, small_root)).set_index(["w", "d"])
+    assert len(got) == len(KS._countmin_settings())
+    for s in KS._countmin_settings()[::4]:
+        cells = K.countmin_cells(counts, "key", "n", [s])
+        top = to_pandas(K.countmin_lookup(counts, "key", cells, s["w"], s["d"])).sort_values(
+            ["estimate", "key"], ascending=[False, True]).head(KS.TOP_K)
+        row = got.loc[(s["w"], s["d"])]
+        assert row.abs_error == abs(top.estimate.to_numpy() - true.n.to_numpy()).sum()
+        assert row.keys_matched == (top.key.to_numpy() == true.key.to_numpy()).sum()

@@ -51,3 +51,34 @@ def test_smote_balances_with_segment_points(spark, small_root):
     if 2 <= n1 < n0:
         assert (out.label == 1).sum() == n0
         assert out[out.synthetic].txid.isna().all()
+
+
+def training_folds(feats):
+    """Each fold's rows with the features and labels of all other folds."""
+    import numpy as np
+    for fold, test in feats.groupby("fold"):
+        train = feats[feats.fold != fold]
+        yield test, np.stack(test.x.to_numpy()), np.stack(train.x.to_numpy()), train.label.to_numpy()
+
+
+def test_gaussian_classifiers_match_numpy_fitted_without_the_test_fold(spark, root):
+    import numpy as np
+    feats = to_pandas(PM.knn_features(spark, root).select("txid", "fold", "label", "x"))
+    bayes, shared = (to_pandas(job(spark, root)).set_index("txid").score for job in (PM.gaussian_nb_cv, PM.lda_classify_cv))
+    assert len(bayes) == len(shared) == len(feats)
+    compared = 0
+    for test, x, known, label in training_folds(feats):
+        if not 2 <= label.sum() < len(label):
+            continue
+        parts = [known[label == c] for c in (0, 1)]
+        floor = 1e-9 * max(p.var(axis=0).max() for p in parts)
+        logs = [np.log(len(p) / len(known)) - 0.5 * (np.log(2 * np.pi * (p.var(axis=0) + floor))
+                                                     + (x - p.mean(axis=0)) ** 2 / (p.var(axis=0) + floor)).sum(axis=1) for p in parts]
+        want = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
+        np.testing.assert_allclose(bayes[test.txid].to_numpy(), want, atol=1e-6)
+        cov = sum((len(p) * np.cov(p.T, bias=True) for p in parts)) / (len(known) - 2)
+        means = [p.mean(axis=0) for p in parts]
+        logs = [np.log(len(p)) - 0.5 * np.einsum("ij,jk,ik->i", x - m, np.linalg.pinv(cov), x - m) for p, m in zip(parts, means)]
+        np.testing.assert_allclose(shared[test.txid].to_numpy(), 1 / (1 + np.exp(logs[0] - logs[1])), atol=1e-6)
+        compared += len(test)
+    assert compared

@@ -90,6 +90,19 @@ def bloom_probe(keys: DataFrame, key: str, words: DataFrame, m: Column | int, k:
 
 # ---------------------------------------------------------------- Count-Min
 
+def countmin_grid(settings: list[dict]) -> Column:
+    """The settings as an array of structs ``eps``, ``delta``, ``w``, ``d``."""
+    return F.array(*[F.struct(F.lit(float(s["eps"])).alias("eps"), F.lit(float(s["delta"])).alias("delta"),
+                              F.lit(int(s["w"])).alias("w"), F.lit(int(s["d"])).alias("d")) for s in settings])
+
+
+def _countmin_places(keys: DataFrame, key: str, settings: list[dict]) -> DataFrame:
+    """``keys`` with the ``row`` and ``col`` of each of their cells in every setting; each key is hashed once."""
+    hashed = _with_seeds(keys, key, max(s["d"] for s in settings)).withColumnRenamed("_i", "row")
+    return (hashed.select("*", F.inline(countmin_grid(settings))).filter(F.col("row") < F.col("d"))
+            .withColumn("col", _reduce(F.col("_h"), F.col("w")).cast("int")).drop("_h"))
+
+
 def countmin_cells(key_counts: DataFrame, key: str, count: str, settings: list[dict]) -> DataFrame:
     """Count-Min cells for every setting (dicts with ``eps``, ``delta``, ``w``, ``d``).
 
@@ -98,13 +111,7 @@ def countmin_cells(key_counts: DataFrame, key: str, count: str, settings: list[d
     key and the row, so they are computed once for the deepest setting and
     reduced modulo each width; the settings are an inline literal array.
     """
-    max_d = max(s["d"] for s in settings)
-    grid = F.array(*[F.struct(F.lit(float(s["eps"])).alias("eps"), F.lit(float(s["delta"])).alias("delta"),
-                              F.lit(int(s["w"])).alias("w"), F.lit(int(s["d"])).alias("d")) for s in settings])
-    hashed = _with_seeds(key_counts, key, max_d).withColumnRenamed("_i", "row")
-    cells = (hashed.select("row", "_h", count, F.inline(grid)).filter(F.col("row") < F.col("d"))
-             .withColumn("col", F.pmod(F.col("_h"), F.col("w").cast("bigint")).cast("int")))
-    return (cells.groupBy("eps", "delta", "w", "d", F.col("row").cast("int").alias("row"), "col")
+    return (_countmin_places(key_counts, key, settings).groupBy("eps", "delta", "w", "d", F.col("row").cast("int").alias("row"), "col")
             .agg(F.sum(count).cast("bigint").alias("n")))
 
 
@@ -117,6 +124,14 @@ def countmin_lookup(keys: DataFrame, key: str, cells: DataFrame, w: int, d: int)
     return joined.groupBy(key).agg(F.min(F.coalesce("n", F.lit(0))).cast("bigint").alias("estimate"))
 
 
+def countmin_estimates(keys: DataFrame, key: str, cells: DataFrame, settings: list[dict]) -> DataFrame:
+    """Estimate per key and setting, as in ``countmin_lookup``, for all settings at once."""
+    cell = ["eps", "delta", "w", "d", "row", "col"]
+    # at most d*w cells a setting, a size fixed by the sketch parameters
+    joined = _countmin_places(keys.select(key), key, settings).join(F.broadcast(cells.select(*cell, "n")), cell, "left")
+    return joined.groupBy("eps", "delta", "w", "d", key).agg(F.min(F.coalesce("n", F.lit(0))).cast("bigint").alias("estimate"))
+
+
 # ---------------------------------------------------------------- frequent items
 
 def reduce_summary(counts: DataFrame, key: str, count: str, counters: int, by: list[str] = ()) -> DataFrame:

@@ -203,23 +203,14 @@ def countmin_error_report(spark: SparkSession, root: str) -> DataFrame:
     settings = _countmin_settings()
     true_top = top_k_sources(spark, root).select("rank", F.col("key").alias("true_key"), F.col("n").alias("true_n"))
     cells = K.countmin_cells(counts, "key", "n", settings)
-    parts = []
-    for s in settings:
-        sc = cells.filter((F.col("eps") == s["eps"]) & (F.col("delta") == s["delta"]))
-        est = K.countmin_lookup(counts, "key", sc, s["w"], s["d"])
-        top = est.orderBy(F.desc("estimate"), F.asc("key")).limit(TOP_K)
-        w = Window.orderBy(F.desc("estimate"), F.asc("key"))
-        ranked = top.select(F.row_number().over(w).cast("int").alias("rank"), "key", "estimate")
-        parts.append(ranked.join(true_top, "rank").agg(
-            F.sum(F.abs(F.col("estimate") - F.col("true_n"))).cast("bigint").alias("abs_error"),
-            F.sum((F.col("key") == F.col("true_key")).cast("int")).cast("int").alias("keys_matched"))
-            .select(F.lit(s["eps"]).alias("eps"), F.lit(s["delta"]).alias("delta"),
-                    F.lit(s["w"]).cast("int").alias("w"), F.lit(s["d"]).cast("int").alias("d"),
-                    "abs_error", "keys_matched"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    setting = ["eps", "delta", "w", "d"]
+    best_first = Window.partitionBy(*setting).orderBy(F.desc("estimate"), F.asc("key"))
+    top = (K.countmin_estimates(counts, "key", cells, settings)
+           .withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= TOP_K))
+    errors = top.join(F.broadcast(true_top), "rank").groupBy(*setting).agg(  # ten rows
+        F.sum(F.abs(F.col("estimate") - F.col("true_n"))).cast("bigint").alias("abs_error"),
+        F.sum((F.col("key") == F.col("true_key")).cast("int")).cast("int").alias("keys_matched"))
+    return spark.range(1).select(F.inline(K.countmin_grid(settings))).join(errors, setting, "left")
 
 
 def misra_gries_summary(spark: SparkSession, root: str) -> DataFrame:
