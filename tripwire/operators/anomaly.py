@@ -109,26 +109,6 @@ def pearson_from_moments(m: DataFrame, by: Sequence[str]) -> DataFrame:
     return j.select(*by, "a", "b", "n", r.alias("r"))
 
 
-def covariance_matrices(m: DataFrame, by: Sequence[str], d: int) -> dict:
-    """{group tuple: d x d sample covariance} from complete-row moments (small: collected)."""
-    out: dict = {}
-    for r in m.collect():
-        key = tuple(r[c] for c in by)
-        entry = out.setdefault(key, {"n": 0, "s": np.zeros(d), "p": np.zeros((d, d))})
-        entry["n"] = max(entry["n"], r["n"])
-        if r["a"] == r["b"]:
-            entry["s"][r["a"]] = r["s"]
-        entry["p"][r["a"], r["b"]] = r["p"]
-    covs = {}
-    for key, e in out.items():
-        n = e["n"]
-        if n < 2:
-            continue
-        mean = e["s"] / n
-        covs[key] = (e["p"] - n * np.outer(mean, mean)) / (n - 1)
-    return covs
-
-
 def pca_components(cov: np.ndarray, target: float = 0.99) -> tuple[np.ndarray, np.ndarray, int]:
     """Eigenvalues (descending), eigenvectors (columns, sign-fixed) and the kept count r:
     the fewest leading components whose cumulative variance ratio is strictly above ``target``."""

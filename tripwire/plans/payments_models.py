@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwire.functions import columns as C
+from tripwire.operators import dummies as D
 from tripwire.operators import encode as E
 from tripwire.operators import evaluate as V
 from tripwire.operators import models as M
-from tripwire.operators.anomaly import covariance_matrices, pairwise_moments, pca_components
+from tripwire.operators.anomaly import pca_components
 from tripwire.operators.classify import stratified_folds as folds_of
 from tripwire.operators.neighbours import knn
 from tripwire.plans.payments_profile import _BASE_SQL
@@ -124,46 +125,37 @@ def knn_features(spark: SparkSession, root: str) -> DataFrame:
         "_a", "_b", "_c", "_h", "_a_scaled", "_b_scaled", "_c_scaled", "_h_scaled")
 
 
-def dummy_features(base: DataFrame, extra: tuple = ("amount", "card_issuer_identifier")) -> tuple[DataFrame, list]:
-    """Dense vector ``x``: one 0/1 per observed category of the encoded columns, then raw extras."""
-    vocab = sorted(r[0] for r in _dummy_rows(base).select("feature").distinct().collect())
-    cols = {c: F.concat(F.lit(f"{c}_"), F.col(c).cast("string")) for c in ONE_HOT_COLUMNS}
-    per_col: dict = {}
-    for v in vocab:
-        c = next(c for c in ONE_HOT_COLUMNS if v.startswith(f"{c}_"))
-        per_col.setdefault(c, []).append(v)
-    dummies = [F.when(cols[next(c for c in ONE_HOT_COLUMNS if v.startswith(f"{c}_"))] == F.lit(v), 1.0).otherwise(0.0)
-               for v in vocab]
-    x = F.array(*dummies, *[F.col(e).cast("double") for e in extra])
-    return base.withColumn("x", x), vocab + list(extra)
+def dummy_features(base: DataFrame) -> tuple[DataFrame, int]:
+    """``base`` with one 0/1 dummy per observed category of the encoded columns and two raw numbers; how many features these are."""
+    out, names = D.with_dummies(base, ONE_HOT_COLUMNS, ("amount", "card_issuer_identifier"))
+    return out, len(names)
 
 
 def pca_project_payments(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """Centred dummy-and-amount vectors projected on their top principal components."""
-    base, names = dummy_features(payment_base(spark, root, refused=False))
-    d = len(names)
-    wide = base.select(*[F.col("x")[i].alias(f"f{i}") for i in range(d)])
-    cov = next(iter(covariance_matrices(pairwise_moments(wide, [], [f"f{i}" for i in range(d)], extremes=False), [], d).values()))
-    means = np.array(base.select(*[F.avg(F.col("x")[i]) for i in range(d)]).first(), dtype=float)
+    base, d = dummy_features(payment_base(spark, root, refused=False))
+    base = base.select("txid", D.POSITIONS, D.NUMBERS)
+    moments = D.vector_moments(base, [], d)
+    if not moments:
+        return spark.createDataFrame([], "txid bigint, scores array<double>")
+    known, sums, products = moments[()]
+    n = known.max()
+    cov = (products - np.outer(sums, sums) / n) / max(n - 1, 1)
     _, vecs, _ = pca_components(cov)
-    kk = min(k, d)
-    comps = F.array(*[F.array(*[F.lit(float(v)) for v in vecs[:, j]]) for j in range(kk)])
-    centred = F.zip_with(F.col("x"), F.array(*[F.lit(float(m)) for m in means]), lambda a, b: a - b)
-    scores = F.transform(comps, lambda c: F.aggregate(F.zip_with(c, F.col("_cx"), lambda a, b: a * b),
-                                                         F.lit(0.0), lambda s, v: s + v))
-    return base.withColumn("_cx", centred).select("txid", scores.alias("scores"))
+    return D.project(base, vecs[:, :k], "scores", sums / np.maximum(known, 1))
 
 
 def lda_project(spark: SparkSession, root: str) -> DataFrame:
     """Fisher discriminant axis of the encoded features (pseudo-inverse of the pooled scatter)."""
-    base, names = dummy_features(payment_base(spark, root, refused=False).withColumn(
-        "label", C.is_fraud("simple_journal")))
-    base = base.withColumn("_fold", F.lit(0))
-    mom = M.class_moments(base, "x", "_fold", "label")
-    w = M.fisher_axis(mom, len(names))
-    z = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
-                    F.lit(0.0), lambda s, v: s + v)
-    return base.select("txid", "label", z.alias("z"))
+    base, d = dummy_features(payment_base(spark, root, refused=False).withColumn("label", C.is_fraud("simple_journal")))
+    base = base.select("txid", "label", D.POSITIONS, D.NUMBERS)
+    axis = M.fisher_axis(_class_sums(base.withColumn("_fold", F.lit(0)), "_fold", d), d)
+    return D.project(base, axis[:, None], "_z").select("txid", "label", F.col("_z")[0].alias("z"))
+
+
+def _class_sums(base: DataFrame, fold: str, d: int) -> dict:
+    """{(fold, label): (rows, sums, sums of products)} of the encoded features."""
+    return {key: (known.max(), sums, products) for key, (known, sums, products) in D.vector_moments(base, [fold, "label"], d).items()}
 
 
 # ------------------------------------------------------------------ classifiers
@@ -276,15 +268,14 @@ def fraud_cv_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
     The metrics row is appended to a run log with the run's parameters and read back.
     """
-    base, names = dummy_features(folded_base(spark, root))
-    d = len(names)
-    mom = M.class_moments(base, "x", "fold", "label")
+    base, d = dummy_features(folded_base(spark, root))
+    base = cut_lineage(base.select("txid", "fold", "label", D.POSITIONS, D.NUMBERS))
+    sums = _class_sums(base, "fold", d)
+    axes = np.stack([M.fisher_axis(sums, d, fold=f) for f in range(FOLDS)], axis=1)
+    projected = cut_lineage(D.project(base, axes, "_zs"))
 
     def fold_scores(f):
-        w = M.fisher_axis(mom, d, fold=f)
-        z = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(v)) for v in w]), lambda a, b: a * b),
-                        F.lit(0.0), lambda s, v: s + v)
-        proj = cut_lineage(base.select("txid", "fold", "label", F.array(z).alias("z")))
+        proj = projected.select("txid", "fold", "label", F.array(F.col("_zs")[f]).alias("z"))
         train = M.smote(proj.filter(F.col("fold") != f), "txid", "z", "label")
         test = proj.filter(F.col("fold") == f)
         labels = [r[0] for r in train.select("label").distinct().collect()]
