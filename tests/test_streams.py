@@ -67,3 +67,16 @@ def test_stream_tags_have_no_false_negatives(spark):
     assert sorted(tags.seq) == sorted(test_rows.seq)
     overlap = set(to_pandas(KS.key_overlap(spark, root)).key)
     assert tags[tags.key.isin(overlap)].seen.all()
+
+
+def test_small_files_share_a_batch_and_hourly_counts_add_up_over_batches(spark):
+    folder, chunks = _split_table(6)
+    for i, c in enumerate(chunks):
+        _write(folder, i, c)
+        if i in (1, 5):  # a batch of two files, then one of four
+            got = to_pandas(S.stream_hourly_counts(spark, folder))
+    assert len(os.listdir(os.path.join(S._locations(spark, "hourly_hits", folder)[0], "commits"))) <= 2 * 2  # with checksum files
+    hits = pd.concat(chunks).assign(key=lambda d: d.src_ip.str.strip(" \t\r\n"))
+    hits = hits[hits.key.str.len() > 0]
+    want = hits.groupby([hits.seen_at.dt.floor("h").dt.tz_localize(None), "key"]).size()
+    assert {(r.hour, r.key): r.n for r in got.itertuples()} == want.to_dict()

@@ -30,9 +30,12 @@ from tripwire.sources.store import is_folder, path_exists
 from tripwire.sources.tables import HONEYPOT_SCHEMA, table_path
 
 
-def key_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 256 << 20  # of files in a micro-batch: each batch has costs of its own, however few rows it brings
+
+
+def key_stream(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The honeypot table as a stream of (seq, seen_at, key), lines trimmed, empty ones dropped."""
-    reader = spark.readStream.schema(HONEYPOT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(HONEYPOT_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     table = table_path(root, "honeypot_hits")
     if is_folder(spark, table):  # a table of many part files
         raw = reader.parquet(table)
@@ -117,21 +120,21 @@ def stream_tags(spark: SparkSession, root: str, words: DataFrame, m: int, k: int
     return spark.read.parquet(out).select("seq", "key", "seen")
 
 
-def stream_hourly_counts(spark: SparkSession, root: str, stream: DataFrame | None = None, name: str = "hourly") -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, root: str, stream: DataFrame | None = None, name: str = "hourly_hits") -> DataFrame:
     """Hits per UTC hour of event time and key after consuming the stream; late hits count in their own hour.
 
-    Every micro-batch stores only the counts that it changed.  Counts never fall, so the largest
-    stored one is current.  There is no watermark, as no hit may be dropped, so the state holds one row per hour and key.
+    Every micro-batch stores the counts of its own hits, and a repeated batch replaces them.  Their sums are
+    current after each batch, so the stream keeps no state and its batches don't grow with what came before.
     """
     keys = stream if stream is not None else key_stream(spark, root)
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("seen_at") / 3600) * 3600)
-    counts = keys.groupBy(hour.alias("hour"), "key").agg(F.count("*").alias("n"))
     checkpoint, out = _locations(spark, name, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        counts = batch.groupBy("hour", "key").agg(F.count("*").alias("n"))
+        counts.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(keys.select(hour.alias("hour"), "key").writeStream.foreachBatch(sink), checkpoint)
     if not path_exists(spark, out):
         return spark.createDataFrame([], "hour timestamp, key string, n bigint")
-    return spark.read.parquet(out).groupBy("hour", "key").agg(F.max("n").alias("n"))
+    return spark.read.parquet(out).groupBy("hour", "key").agg(F.sum("n").alias("n"))
