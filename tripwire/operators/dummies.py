@@ -30,7 +30,7 @@ def with_dummies(df: DataFrame, categories: Sequence[str], numbers: Sequence[str
         seen[r["col"]].append(r["value"])
     names, at = [], []
     width = sum(map(len, seen.values()))
-    for c, values in seen.items():
+    for c, values in sorted(seen.items()):
         if values:
             known = F.array(*[F.lit(v) for v in sorted(values)])
             at.append(F.coalesce(F.array_position(known, F.col(c).cast("string")) - 1 + len(names), F.lit(width)).cast("int"))

@@ -140,7 +140,7 @@ def pca_project_payments(spark: SparkSession, root: str, k: int = 100) -> DataFr
         return spark.createDataFrame([], "txid bigint, scores array<double>")
     known, sums, products = moments[()]
     n = known.max()
-    cov = (products - np.outer(sums, sums) / n) / max(n - 1, 1)
+    cov = (products - n * np.outer(sums / n, sums / n)) / max(n - 1, 1)
     _, vecs, _ = pca_components(cov)
     return D.project(base, vecs[:, :k], "scores", sums / np.maximum(known, 1))
 
