@@ -4,15 +4,17 @@ Closed-form models (shared-covariance Gaussian, Gaussian naive Bayes, Fisher
 projection) are fitted from moment sums aggregated per (fold, label) in one
 pass; each fold's training statistics are the totals minus that fold's own, so
 the ten models cost one scan.  Tree models are MLlib estimators, one fit per
-fold.  SMOTE draws synthetic minority rows from a distributed range, keyed by
+fold, on counts of equally binned rows.  SMOTE draws synthetic minority rows from a distributed range, keyed by
 a seeded hash, so it is repeatable and needs no driver-side loop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ from tripwire.operators.ordering import integral_bucket, positions
 from tripwire.session import cut_lineage, run_concurrently
 
 TINY = 1e-9
+BINS = 32  # of each feature, in trees
+BINS_PER_TASK = 1 << 16  # training rows of a tree's task: a fit runs thousands of short jobs
+CUT_ROWS = 100_000  # rows that the bins' cuts are taken from; the trees learn from all rows
 
 
 def _wide(df: DataFrame, x: str, d: int, keep: Sequence[str]) -> DataFrame:
@@ -158,61 +163,142 @@ def vote(neigh: DataFrame, idc: str, k: int) -> DataFrame:
     return neigh.filter(F.col("rank") <= k).groupBy(idc).agg(F.avg("nlabel").alias("score"))
 
 
-def mllib_fold_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequence[int], make) -> DataFrame:
-    """Out-of-fold probability of label 1 from one MLlib model per held-out fold (fits run concurrently)."""
-    data = df.withColumn("features", array_to_vector(F.col(x))).withColumn("_y", F.col(label).cast("double"))
-    # a compact, materialised training table keeps every fit's task closures small
-    compact = cut_lineage(data.select(fold, "features", "_y"))
+def equal_cuts(values: np.ndarray, bins: int = BINS) -> np.ndarray:
+    """Cuts halfway between neighbouring values for about equally full bins, placed as MLlib's trees place theirs."""
+    value, count = np.unique(values, return_counts=True)
+    between = (value[:-1] + value[1:]) / 2
+    bins = min(bins, len(values))
+    if len(between) < bins:
+        return between
+    goal, before, cuts = len(values) / bins, count[0], []
+    for cut, more in zip(between, count[1:]):
+        if abs(before - goal) < abs(before + more - goal):
+            cuts.append(cut)
+            goal += len(values) / bins
+        before += more
+    return np.array(cuts)
+
+
+def _cut_sample(df: DataFrame, x: str, *keep: str) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and kept columns of about CUT_ROWS rows, or of all where there are fewer."""
+    n = df.count()
+    some = df if n <= CUT_ROWS else df.sample(CUT_ROWS / n, seed=3)
+    rows = some.select(x, *keep).collect()
+    return np.array([r[0] for r in rows], dtype=float), np.array([r[1:] for r in rows])
+
+
+def binned(df: DataFrame, x: str, cuts: Sequence[np.ndarray]) -> DataFrame:
+    """``df`` with ``features``: for each part of the vector ``x``, how many of its cuts lie below it."""
+    cuts = list(cuts)
+
+    @F.pandas_udf("array<double>")
+    def bins(vectors: pd.Series) -> pd.Series:
+        v = np.stack(vectors)
+        return pd.Series(list(np.stack([np.searchsorted(c, v[:, i]) for i, c in enumerate(cuts)], axis=1).astype(float)))
+
+    return df.withColumn("features", array_to_vector(bins(x)))
+
+
+def training_bins(df: DataFrame, x: str, label: str, cuts: dict, fold: str | None = None) -> DataFrame:
+    """Rows per held-out fold, bin of each part of ``x`` and label: (_held, features, _y, _n).
+
+    Trees split between bins only, so they learn the same from these counts as from the rows.  There are at
+    most BINS ** parts of them for a label, however many rows there are.  A fold's own rows aren't counted for it.
+    """
+    parts = [f"_b{i}" for i in range(len(next(iter(cuts.values()))))]
+
+    def bins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            v, y = np.stack(pdf["_x"]), pdf["_y"].to_numpy()
+            for held, by_part in cuts.items():
+                mine = pdf["_fold"].to_numpy() != held
+                yield pd.DataFrame({"_held": held, "_y": y[mine], **{
+                    b: np.searchsorted(c, v[mine, i]) for i, (b, c) in enumerate(zip(parts, by_part))}})
+
+    rows = df.select(F.col(x).alias("_x"), F.col(label).cast("double").alias("_y"),
+                     (F.col(fold) if fold else F.lit(-1)).cast("int").alias("_fold"))
+    counted = (rows.mapInPandas(bins, f"_held int, _y double, {', '.join(f'{b} int' for b in parts)}")
+               .groupBy("_held", "_y", *parts).agg(F.count("*").cast("double").alias("_n")))
+    return cut_lineage(counted.select("_held", "_y", "_n", array_to_vector(F.array(*[F.col(b).cast("double") for b in parts]))
+                                      .alias("features")))
+
+
+def fit_binned(df: DataFrame, x: str, label: str, make) -> tuple[object, list[np.ndarray]]:
+    """One MLlib model fitted on all rows of ``df``, and the cuts for ``binned`` rows to score."""
+    vectors, _ = _cut_sample(df, x)
+    cuts = [equal_cuts(v) for v in vectors.T]
+    return _weighted(make()).fit(_few_tasks(training_bins(df, x, label, {0: cuts}))), cuts
+
 
-    def fit_one(f):
-        train = compact.filter(F.col(fold) != f)
+def _weighted(estimator):
+    return estimator.setFeaturesCol("features").setLabelCol("_y").setWeightCol("_n")
+
+
+def _few_tasks(bins: DataFrame) -> DataFrame:
+    """A stored table of bins in as many partitions as its size calls for."""
+    return cut_lineage(bins.repartition(1 + bins.count() // BINS_PER_TASK))
+
+
+def _fold_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequence[int], names: Sequence[str], score) -> DataFrame:
+    """``df`` with the scores that each fold's rows get from ``score(fold, training bins, binned rows)``."""
+    data = cut_lineage(df)
+    vectors, of = _cut_sample(data, x, fold)
+    if not len(vectors):
+        return data.select("*", *[F.lit(0.0).alias(n) for n in names])
+    cuts = {f: [equal_cuts(v) for v in vectors[of[:, 0] != f].T] for f in folds}
+    bins = training_bins(data, x, label, cuts, fold)
+    known: dict[int, set[float]] = {}
+    for r in bins.select("_held", "_y").distinct().collect():
+        known.setdefault(r["_held"], set()).add(r["_y"])
+
+    def one(f: int) -> DataFrame:
         test = data.filter(F.col(fold) == f)
-        labels = [r[0] for r in train.select("_y").distinct().collect()]
-        if len(labels) < 2:
-            const = float(labels[0]) if labels else 0.0
-            return test.withColumn("score", F.lit(const))
-        model = make().setFeaturesCol("features").setLabelCol("_y").fit(train)
-        return (model.transform(test).withColumn("score", vector_to_array("probability")[1])
-                .drop("rawPrediction", "probability", "prediction"))
-
-    parts = run_concurrently([lambda f=f: fit_one(f) for f in folds])
+        if len(known.get(f, ())) < 2:
+            return test.select("*", *[F.lit(max(known.get(f, {0.0}))).alias(n) for n in names])
+        return score(f, _few_tasks(bins.filter(F.col("_held") == f).drop("_held")), binned(test, x, cuts[f])).select(*data.columns, *names)
+
+    parts = run_concurrently([lambda f=f: one(f) for f in folds], workers=len(folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("features", "_y")
+    return out
+
+
+def mllib_fold_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequence[int], make) -> DataFrame:
+    """Out-of-fold probability of label 1 from one MLlib tree model per held-out fold (fits run concurrently)."""
+    def score(f: int, train: DataFrame, test: DataFrame) -> DataFrame:
+        return _weighted(make()).fit(train).transform(test).withColumn("score", vector_to_array("probability")[1])
+
+    return _fold_scores(df, x, fold, label, folds, ["score"], score)
 
 
 def forest_vote_scores(df: DataFrame, x: str, fold: str, label: str, folds: Sequence[int],
                        sizes: Sequence[int], seed: int = 5) -> DataFrame:
-    """Mean tree votes of the first n trees of a seeded forest, for every n in ``sizes``, per held-out fold."""
-    biggest = max(sizes)
-    data = df.withColumn("features", array_to_vector(F.col(x))).withColumn("_y", F.col(label).cast("double"))
-    compact = cut_lineage(data.select(fold, "features", "_y"))
+    """Mean tree votes of the first n trees of a seeded forest, for every n in ``sizes``, per held-out fold.
 
-    def fit_one(f):
-        train = compact.filter(F.col(fold) != f)
-        test = data.filter(F.col(fold) == f)
-        labels = [r[0] for r in train.select("_y").distinct().collect()]
-        if len(labels) < 2:
-            const = float(labels[0]) if labels else 0.0
-            return test.select("*", *[F.lit(const).alias(f"score_{n}") for n in sizes])
-        rf = RandomForestClassifier(numTrees=biggest, maxDepth=30, impurity="gini", featureSubsetStrategy="sqrt",
-                                    bootstrap=True, seed=seed, featuresCol="features", labelCol="_y")
-        model = rf.fit(train)
-        scored = test
-        for i, tree in enumerate(model.trees):
-            tree = tree.copy()
+    A bootstrap sample takes each row a Poisson(1) number of times, so n equal rows are taken Poisson(n) times.
+    """
+    trees = max(sizes)
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for pdf in batches:
+            yield pdf[["_id"]].assign(_times=list(random.poisson(pdf["_n"].to_numpy()[:, None], (len(pdf), trees)).astype(float)))
+
+    def score(f: int, train: DataFrame, test: DataFrame) -> DataFrame:
+        numbered = cut_lineage(train.withColumn("_id", F.monotonically_increasing_id()))
+        times = numbered.select("_id", "_n").mapInPandas(draw, "_id bigint, _times array<double>")
+        bags = _few_tasks(numbered.drop("_n").join(times, "_id"))
+        for i in range(trees):
+            bag = bags.withColumn("_n", F.col("_times")[i]).filter(F.col("_n") > 0)
+            one = RandomForestClassifier(numTrees=1, bootstrap=False, maxDepth=30, impurity="gini", featureSubsetStrategy="sqrt",
+                                         seed=seed + i)
+            tree = _weighted(one).fit(bag).trees[0].copy()
             tree.setPredictionCol(f"_v{i}").setRawPredictionCol(f"_raw{i}").setProbabilityCol(f"_prob{i}")
-            scored = tree.transform(scored).drop(f"_raw{i}", f"_prob{i}")
-        for n in sizes:
-            scored = scored.withColumn(f"score_{n}", sum(F.col(f"_v{i}") for i in range(n)) / n)
-        return scored.drop(*[f"_v{i}" for i in range(biggest)])
+            test = tree.transform(test).drop(f"_raw{i}", f"_prob{i}")
+        return test.withColumns({f"score_{n}": sum(F.col(f"_v{i}") for i in range(n)) / n for n in sizes})
 
-    parts = run_concurrently([lambda f=f: fit_one(f) for f in folds])
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("features", "_y")
+    return _fold_scores(df, x, fold, label, folds, [f"score_{n}" for n in sizes], score)
 
 
 def decision_tree():

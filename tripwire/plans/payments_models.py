@@ -220,19 +220,19 @@ def gaussian_nb_cv(spark: SparkSession, root: str) -> DataFrame:
 def decision_tree_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold leaf fraud shares of a Gini tree (depth cap 30) per fold."""
     feats = knn_features(spark, root)
-    return _out(M.mllib_fold_scores(feats, "x", "fold", "label", range(FOLDS), M.decision_tree))
+    return _out(M.mllib_fold_scores(feats.select("txid", "fold", "label", "x"), "x", "fold", "label", range(FOLDS), M.decision_tree))
 
 
 def gradient_boost_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold scores of 100 rounds of depth-3 boosted trees at rate 0.1 (logistic loss)."""
     feats = knn_features(spark, root)
-    return _out(M.mllib_fold_scores(feats, "x", "fold", "label", range(FOLDS), M.gradient_boost))
+    return _out(M.mllib_fold_scores(feats.select("txid", "fold", "label", "x"), "x", "fold", "label", range(FOLDS), M.gradient_boost))
 
 
 def random_forest_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Pooled metrics of seeded forests of 10 to 18 trees (first n trees of one 18-tree forest per fold)."""
     feats = knn_features(spark, root)
-    scored = M.forest_vote_scores(feats, "x", "fold", "label", range(FOLDS), FOREST_SIZES).cache()
+    scored = M.forest_vote_scores(feats.select("fold", "label", "x"), "x", "fold", "label", range(FOLDS), FOREST_SIZES).cache()
     parts = []
     for n in FOREST_SIZES:
         s = scored.withColumn("score", F.col(f"score_{n}")).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
