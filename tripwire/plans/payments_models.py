@@ -9,7 +9,7 @@ payment from ten unshuffled stratified folds.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -281,17 +281,14 @@ def fraud_cv_evaluation(spark: SparkSession, root: str) -> DataFrame:
         labels = [r[0] for r in train.select("label").distinct().collect()]
         if len(labels) < 2:
             return test.withColumn("score", F.lit(float(labels[0]) if labels else 0.0)).drop("z")
-        compact = cut_lineage(train.select(array_to_vector("features").alias("features"),
-                                           F.col("label").cast("double").alias("_y")))
-        model = M.gradient_boost().setFeaturesCol("features").setLabelCol("_y").fit(compact)
-        return (model.transform(test.withColumn("features", array_to_vector("z")))
-                .withColumn("score", vector_to_array("probability")[1]).select("txid", "fold", "label", "score"))
+        model, cuts = M.fit_binned(train, "features", "label", M.gradient_boost)
+        return (model.transform(M.binned(test, "z", cuts)).withColumn("score", vector_to_array("probability")[1]).select("txid", "fold", "label", "score"))
 
     parts = run_concurrently([lambda f=f: fold_scores(f) for f in range(FOLDS)])
     pooled = parts[0]
     for p in parts[1:]:
         pooled = pooled.unionByName(p)
-    pooled = _out(pooled)
+    pooled = cut_lineage(_out(pooled))
     row = (_one(_metrics_row(pooled)).join(_one(V.average_precision_step(pooled, "label", "score").withColumnRenamed(
         "ap_step", "average_precision")), "_one")
         .select("n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc", "average_precision"))
