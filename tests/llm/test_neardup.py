@@ -84,3 +84,16 @@ def test_registers_estimate_similarity():
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_dropping_moves_texts_once_for_classes_and_copies(spark):
+    df = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (2, None)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = neardup.drop_near_duplicates(df)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "LeftSemi" in plan and "Exchange" not in plan.split("LeftSemi")[0]
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d e f"), (2, None), (None, "g h i j k l")]

@@ -162,36 +162,33 @@ def _alike(least: float) -> Column:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts are alike."""
-    a = sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("x"))
-    b = sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(a, "a").join(b, "b").filter(_alike(least)).select("a", "b")
-
-
-def _to_leaders(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of a text and the leader of one of its bands that are alike and have different labels, compared within the join."""
-    side = lambda df, k, x: df.select(F.col("band").alias(f"band_{k}"), F.col("text_key").alias(k), F.col("label").alias(f"l{k}"),
-                                      F.col("registers").alias(f"r{k}"), F.col("bands").alias(f"b{k}"), F.col("shingles").alias(x))
-    a, b = side(members, "a", "x"), side(members.filter("text_key = leader.text_key"), "b", "y")
-    likely = F.expr(f"size(filter(zip_with(ra, rb, (x, y) -> x = y), z -> z)) >= {LEAST_AGREEING} "
-                    "and array_intersect(ba, bb)[0] = band_a")  # each pair in the first of its bands only
+    """The pairs whose texts agree in enough registers and are alike."""
+    side = lambda k, x: sets.select(F.col("text_key").alias(k), F.col("registers").alias(f"r{k}"), F.col("shingles").alias(x))
+    likely = F.expr(f"size(filter(zip_with(ra, rb, (x, y) -> x = y), z -> z)) >= {LEAST_AGREEING}")
     # sets of very different sizes can't be alike, which costs least to see
     close = (F.size("x") >= least * F.size("y")) & (F.size("y") >= least * F.size("x"))
-    return a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("la") != F.col("lb")) & close & likely & _alike(least)).select("a", "b")
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").filter(close & likely & _alike(least)).select("a", "b")
 
 
-def _within_bands(members: DataFrame, least: float) -> DataFrame:
+def _to_leaders(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs of a text and the leader of one of its bands that are alike and have different labels."""
+    leaders = members.filter("text_key = leader.text_key").select("band", F.col("text_key").alias("b"), F.col("label").alias("other"))
+    pairs = members.join(leaders, "band").filter("label <> other").select(F.col("text_key").alias("a"), "b").distinct()
+    return _linked(pairs, sets, least)
+
+
+def _within_bands(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Links between texts that share a band and have different labels, enough to join all classes that hold alike texts.
 
     The texts of a band are cut into blocks of about ``BLOCK`` shingles, and each two blocks meet in one group
-    of a task, so that no group grows with its band.
+    of a task, so that no group grows with its band.  Texts get their sets once their groups are known.
     """
-    weight = F.size("shingles") + REGISTERS
-    blocks = members.groupBy("band").agg(F.ceil(F.sum(weight) / BLOCK).cast("int").alias("blocks"))
+    sized = members.join(sets.select("text_key", (F.size("shingles") + REGISTERS).alias("weight")), "text_key")
+    blocks = sized.groupBy("band").agg(F.ceil(F.sum("weight") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-                     "text_key", "label", "registers", "bands", "shingles")
+                     "text_key", "label").join(sets, "text_key")
     group = ["band", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,12 +275,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """One row of each near-duplicate class, that of the smallest key, with all its columns; rows without text stay."""
-    digest, first_key, first_digest = (unused_name(docs.columns, n) for n in ("digest", "first_key", "first_digest"))
-    marked = docs.withColumn(digest, F.xxhash64(text))
-    first = text_classes(docs, key, text, least).filter("first").select(F.col("key").alias(first_key), F.col("digest").alias(first_digest)).distinct()
-    same = F.col(key).eqNullSafe(F.col(first_key)) & (F.col(digest) == F.col(first_digest))
-    kept = marked.filter(F.col(text).isNotNull()).join(first, same, "left_semi")
-    return kept.dropDuplicates([key, digest]).unionByName(marked.filter(F.col(text).isNull())).drop(digest)
+    # key and digest in one column, whose null keys are equal: rows meet their class and their copies in the same shuffle
+    mark = unused_name(docs.columns, "mark")
+    first = text_classes(docs, key, text, least).filter("first").select(F.struct("key", "digest").alias(mark))
+    digest = F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("digest")  # typed as in ``first``: a cast would cost a second shuffle
+    marked = docs.filter(F.col(text).isNotNull()).withColumn(mark, F.struct(F.col(key).alias("key"), digest))
+    kept = marked.join(first, mark, "left_semi").dropDuplicates([mark]).drop(mark)
+    return kept.unionByName(docs.filter(F.col(text).isNull()))
 
 
 def text_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
@@ -311,7 +309,7 @@ def text_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFram
     one_row = (rows.filter("text_key is not null").groupBy("text_key").agg(F.min(F.struct("key", "digest")).alias("row"))
                .join(involved, "text_key").select("text_key", F.col("row.key").alias("_key"), F.col("row.digest").alias("_digest")))
     one_text = named.join(one_row, F.col("key").eqNullSafe(F.col("_key")) & (F.col("digest") == F.col("_digest"))).select("text_key", "text")
-    sets = cut_lineage(shingle_sets(one_text).select("text_key", "shingles").dropDuplicates(["text_key"]))
+    sets = cut_lineage(shingle_sets(one_text).select("text_key", "shingles").dropDuplicates(["text_key"]).join(texts, "text_key"))
     nearest = (members.groupBy(F.col("text_key").alias("b")).agg(F.max("leader").alias("leader"))
                .select("b", F.col("leader.text_key").alias("a")).filter("a <> b"))
     links = cut_lineage(_linked(nearest, sets, least))
@@ -320,8 +318,7 @@ def text_classes(docs: DataFrame, key: str, text: str, least: float) -> DataFram
         placed = members.join(labels.withColumnRenamed("node", "text_key"), "text_key", "left").select(
             "band", "leader", "text_key", F.coalesce("label", "text_key").alias("label"))
         open_bands = placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
-        open_texts = placed.join(open_bands.select("band"), "band").join(texts, "text_key").join(sets, "text_key")
-        more = cut_lineage(compare(open_texts, least))
+        more = cut_lineage(compare(placed.join(open_bands.select("band"), "band"), sets, least))
         if not more.isEmpty():
             links = links.unionByName(more)
             labels = components(links)
