@@ -10,7 +10,7 @@ from tripwire.llm.batches import Shared
 
 
 def test_shared_objects_need_no_package(spark, tmp_path):
-    for i, value in enumerate((decontaminate.Passages(["x"], ["some words"]), pages.fit(pages.LABELLED))):
+    for i, value in enumerate((decontaminate.Passages(["x"], ["some words"]), pages.fit(pages.invented_pages()))):
         shared = Shared(spark, value)
         (tmp_path / str(i)).write_bytes(cloudpickle.dumps(lambda shared=shared.packed.value: __import__("pickle").loads(shared)))
         code = f"import pickle; print(type(pickle.load(open({str(tmp_path / str(i))!r}, 'rb'))()).__name__)"
