@@ -109,3 +109,13 @@ def test_forecasts_come_from_the_stored_models(spark, root):
     votes = to_pandas(first)
     fixed = to_pandas(P.signal_vote(spark, root))
     assert len(votes) == len(fixed) and (votes.ones + votes.zeros).sum() == (fixed.ones + fixed.zeros).sum()
+
+
+def test_split_leaves_wide_rows_in_place(spark, small_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = P.split_rows(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

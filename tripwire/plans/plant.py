@@ -69,13 +69,11 @@ SELECT run, plant_id, t, line_no, ts AS timestamp, signal, value, label FROM lon
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
     """Wide rows with ``split``: train = normal run + attack run before its first attack."""
     rows = plant_rows(spark, root)
-    first = (rows.filter((F.col("run") == "attack") & (F.col("label") == 1))
-             .groupBy("plant_id").agg(F.min("t").alias("_f")))
-    # one row per plant
-    tagged = rows.join(first, "plant_id", "left")
+    plants = rows.groupBy("plant_id").agg(F.min(F.when((F.col("run") == "attack") & (F.col("label") == 1), F.col("t"))).alias("_f"),
+                                          F.count(F.when(F.col("run") == "normal", 1)).alias("_nn"))
+    # one row per plant, so the wide rows stay where they are, however few plants share them
+    tagged = rows.join(F.broadcast(plants), "plant_id", "left").fillna(0, ["_nn"])
     is_train = (F.col("run") == "normal") | F.col("_f").isNull() | (F.col("t") < F.col("_f"))
-    normal_n = rows.filter(F.col("run") == "normal").groupBy("plant_id").agg(F.count(F.lit(1)).alias("_nn"))
-    tagged = tagged.join(normal_n, "plant_id", "left").fillna(0, ["_nn"])
     # training positions: the normal run, then the pre-attack rows; test positions from the first attack
     position = (F.when(F.col("run") == "normal", F.col("t"))
                 .when(is_train, F.col("_nn") + F.col("t"))
