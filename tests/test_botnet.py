@@ -66,6 +66,27 @@ def test_clusters_of_few_points_and_of_groups(spark):
     assert KM.kmeans(df.limit(0), ["g"], "x", [3]) == {}
 
 
+def test_clusters_settle_in_few_passes_and_where_single_steps_lead(spark, monkeypatch):
+    import numpy as np
+    from tripwire.operators import clustering as KM
+    x = np.random.default_rng(4).exponential(size=(6000, 2)) ** 2
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "x array<double>").repartition(3)
+    monkeypatch.setattr(KM, "BORDER_POINTS", 1500)
+    passes, starts, one_pass, started = [], {}, KM._pass, KM._started
+    monkeypatch.setattr(KM, "_started", lambda x, n, k: starts.setdefault(k, started(x, n, k)))
+    monkeypatch.setattr(KM, "_pass", lambda pts, fits: passes.append(len(fits)) or one_pass(pts, fits))
+    fits, steps = KM.kmeans(df, [], "x", [3, 8]), 0
+    for k, start in starts.items():
+        now, at, own_steps = start, np.full(len(x), -1), 0
+        while (at != (nearest := KM.squared_distances(x, now).argmin(axis=1))).any():
+            at, own_steps = nearest, own_steps + 1
+            now = np.array([x[at == c].mean(axis=0) for c in range(k)])
+        steps = max(steps, own_steps)
+        assert np.allclose(fits["", k].centroids, now)
+        assert np.isclose(fits["", k].within, KM.squared_distances(x, now).min(axis=1).sum())
+    assert len(passes) < steps / 2
+
+
 def test_nearest_centroid_is_nearest(spark, root):
     import numpy as np
     got = to_pandas(B.nearest_centroid(spark, root)).merge(to_pandas(B.cluster_points(spark, root).select("flow_id", "x")), on="flow_id")

@@ -1,9 +1,11 @@
 """k-means to a fixed point, for many groups at once, and nearest-centroid assignment.
 
-Each round is one pass over the points for all groups and cluster counts
-together: tasks add up the points nearest to every centroid.  Only these sums
--- k short vectors per group -- travel to the Spark driver between rounds.
-The loop stops at a fixed point: no point changes cluster.
+A pass over the points, for all groups and cluster counts together, parts them
+into those near a border between clusters and the rest, of which only sums and
+their distance from the borders are kept.  One task for each group and count
+then moves its centroids step by step, as long as no point of the rest can
+change its cluster.  Only the centroids travel to the Spark driver.  The passes
+end at a fixed point: no point changes cluster.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from tripwire.session import cut_lineage, ship_with_tasks
 ship_with_tasks(__name__)
 
 START_POINTS = 1000  # different points of each group that the first centroids are fitted on
+BORDER_POINTS = 50_000  # different points near borders that one task gets for a group and count
 
 _CENTROIDS = T.StructType([
     T.StructField("_grp", T.StringType()),
@@ -56,8 +59,8 @@ def _centroid_table(spark: SparkSession, cents: dict) -> DataFrame:
 def kmeans(points: DataFrame, by: Sequence[str], features: str, ks: Sequence[int], seed: int = 7) -> dict[tuple[str, int], "Clusters"]:
     """Clusters of each group for every count in ``ks``, each at a fixed point, keyed by (group json, count).
 
-    Different points are stored once with their number, and every round reads them once for all groups and counts.
-    The start is fitted on up to START_POINTS different points of each group.  Rounds go on until no point changes
+    Different points are stored once with their number, and every pass reads them once for all groups and counts.
+    The start is fitted on up to START_POINTS different points of each group.  Passes go on until no point changes
     its cluster, or only rounding moves points any more.  A cluster that runs empty restarts at the point farthest
     from its centroid.  A group with fewer different points than asked for gets one cluster for each.  Points with a
     null or NaN feature take no part.
@@ -75,8 +78,8 @@ def kmeans(points: DataFrame, by: Sequence[str], features: str, ks: Sequence[int
         for k in ks:
             open_[group, k] = Clusters(_started(x, n, k))
     while open_:
-        for key, now in _round(pts, open_).items():
-            if now.moved == 0 or now.within >= open_[key].within:
+        for key, now in _pass(pts, open_).items():
+            if now.settled or now.within >= open_[key].within:
                 found[key] = now
                 del open_[key]
             else:
@@ -86,12 +89,12 @@ def kmeans(points: DataFrame, by: Sequence[str], features: str, ks: Sequence[int
 
 @dataclass
 class Clusters:
-    """Centroids, and how they came out of the last round."""
+    """Centroids, and how they came out of the last pass."""
 
     centroids: np.ndarray
-    before: np.ndarray | None = None
     within: float = np.inf  # sum of squared distances to the nearest centroid
-    moved: int = -1  # points whose nearest centroid isn't the one of the round before
+    settled: bool = False  # no point changes its cluster any more
+    drift: np.ndarray | None = None  # how far the last pass moved each centroid
 
 
 def squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -121,48 +124,110 @@ def _started(x: np.ndarray, n: np.ndarray, k: int) -> np.ndarray:
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
 
 
-def _round(pts: DataFrame, fits: dict[tuple[str, int], Clusters]) -> dict[tuple[str, int], Clusters]:
-    """One pass over all points: each fit with the means of its clusters in place of its centroids."""
+def _pass(pts: DataFrame, fits: dict[tuple[str, int], Clusters]) -> dict[tuple[str, int], Clusters]:
+    """One pass over all points: each fit with its centroids moved as far as the points near borders tell."""
     wanted: dict[str, list] = {}
     for (group, k), fit in fits.items():
-        wanted.setdefault(group, []).append((k, fit.centroids, fit.before))
+        apart = np.sqrt(squared_distances(fit.centroids, fit.centroids))
+        reach = apart if fit.drift is None else fit.drift[:, None] + fit.drift[None, :] + 1e-6 * apart
+        wanted.setdefault(group, []).append((k, fit.centroids, np.where(reach > 0, reach, 1)))
+    most = max(1, BORDER_POINTS // pts.rdd.getNumPartitions())
 
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
+    def parted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        near, rest = {}, {}
         for pdf in batches:
             for group, part in pdf.groupby("_grp"):
                 x, n = np.stack(part["_x"]), part["_n"].to_numpy(float)
-                for k, centroids, before in wanted.get(group, []):
-                    d = squared_distances(x, centroids)
-                    at, near = d.argmin(axis=1), d.min(axis=1)
-                    moved = len(x) if before is None else int((squared_distances(x, before).argmin(axis=1) != at).sum())
-                    far = int(near.argmax())
-                    rows.append((group, k, -1, float(moved), (near * n).sum(), near[far], x[far]))
-                    for c in np.unique(at):
-                        mine = at == c
-                        rows.append((group, k, int(c), n[mine].sum(), 0.0, 0.0, n[mine] @ x[mine]))
-        yield pd.DataFrame(rows, columns=["_grp", "k", "cluster", "n", "within", "far", "v"])
-
-    dim = next(iter(fits.values())).centroids.shape[1]
-    parts = pts.mapInPandas(sums, "_grp string, k int, cluster int, n double, within double, far double, v array<double>")
-    totals = parts.groupBy("_grp", "k", "cluster").agg(
-        F.sum("n").alias("n"), F.sum("within").alias("within"), F.max_by("v", "far").alias("farthest"), F.max("far").alias("far"),
-        F.array(*[F.sum(F.col("v")[i]) for i in range(dim)]).alias("v")).collect()
-    means = {key: fit.centroids.copy() for key, fit in fits.items()}
-    empty = {key: set(range(len(fit.centroids))) for key, fit in fits.items()}
-    for r in totals:
-        if r["cluster"] >= 0:
-            means[r["_grp"], r["k"]][r["cluster"]] = np.array(r["v"]) / r["n"]
-            empty[r["_grp"], r["k"]].discard(r["cluster"])
-    out = {}
-    for r in totals:
-        if r["cluster"] < 0:
-            key = r["_grp"], r["k"]
-            moved = int(r["n"])
-            if empty[key] and r["far"] > 0:
-                means[key][min(empty[key])], moved = r["farthest"], -1
-            out[key] = Clusters(means[key], fits[key].centroids, r["within"] if moved >= 0 else np.inf, moved)
-    return out
+                for k, centroids, reach in wanted.get(group, []):
+                    had = near.get((group, k), (x[:0], n[:0]))
+                    near[group, k], far = _border(np.vstack([had[0], x]), np.concatenate([had[1], n]), centroids, reach, most)
+                    for c, sums in far.items():
+                        rest[group, k, c] = _added(rest[group, k, c], sums) if (group, k, c) in rest else sums
+        yield pd.DataFrame([(*key, *sums) for key, sums in rest.items()], columns=_PARTED)
+        for (group, k), (x, n) in near.items():
+            yield pd.DataFrame({"_grp": group, "k": k, "cluster": -1, "n": n, "v": list(x), "within": 0.0, "far": 0.0, "farthest": None, "room": None})
+
+    def moved(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        now = _moved(rows[rows["cluster"] < 0], rows[rows["cluster"] >= 0], fits[key].centroids)
+        return pd.DataFrame([(*key, now.centroids.tolist(), now.within, now.settled)], columns=["_grp", "k", "centroids", "within", "settled"])
+
+    parts = pts.mapInPandas(parted, "_grp string, k int, cluster int, n double, v array<double>, within double, far double, "
+                                    "farthest array<double>, room array<double>")
+    out = (parts.repartition(min(2 * len(fits), 200), "_grp", "k").groupBy("_grp", "k")
+           .applyInPandas(moved, "_grp string, k int, centroids array<array<double>>, within double, settled boolean"))
+    found = {}
+    for r in out.collect():
+        key, centroids = (r["_grp"], r["k"]), np.array(r["centroids"])
+        found[key] = Clusters(centroids, r["within"], r["settled"], np.sqrt(((centroids - fits[key].centroids) ** 2).sum(axis=1)))
+    return found
+
+
+_PARTED = ["_grp", "k", "cluster", "n", "v", "within", "far", "farthest", "room"]
+
+
+def _border(x: np.ndarray, n: np.ndarray, centroids: np.ndarray, reach: np.ndarray, most: int) -> tuple[tuple[np.ndarray, np.ndarray], dict[int, tuple]]:
+    """The ``most`` points nearest to a border between clusters, and sums of the others by cluster.
+
+    Nearness to a border counts in units of ``reach``: how far the two centroids are likely to move.
+    The sums are: number, sum, squared distances from the centroid, the largest of these and its point, and for every
+    other centroid how much farther than the own one it is at least.
+    """
+    if len(x) <= most:
+        return (x, n), {}
+    squared = squared_distances(x, centroids)
+    at, distance = squared.argmin(axis=1), np.sqrt(squared)
+    rows = np.arange(len(x))
+    room = distance * (1 - 1e-12) - distance[rows, at][:, None] * (1 + 1e-12)  # less what rounding may hide
+    room[rows, at] = np.inf
+    order = np.argpartition((room / reach[at]).min(axis=1), most - 1)
+    near, others = order[:most], order[most:]
+    sums = {}
+    for c in np.unique(at[others]):
+        mine = others[at[others] == c]
+        own = squared[mine, c]
+        sums[int(c)] = (n[mine].sum(), n[mine] @ x[mine], own @ n[mine], own.max(), x[mine[own.argmax()]], room[mine].min(axis=0))
+    return (x[near], n[near]), sums
+
+
+def _added(a: tuple, b: tuple) -> tuple:
+    """Sums of two sets of points of a cluster."""
+    far = a if a[3] >= b[3] else b
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2], far[3], far[4], np.minimum(a[5], b[5])
+
+
+def _moved(near: pd.DataFrame, rest: pd.DataFrame, start: np.ndarray) -> Clusters:
+    """Centroids moved to the means of their clusters again and again, as long as the points in ``rest`` surely keep theirs."""
+    k, dims = start.shape
+    x, n = np.stack(near["v"]), near["n"].to_numpy()
+    sizes, sums, room = np.zeros(k), np.zeros((k, dims)), np.full((k, k), np.inf)
+    for c, number, v, r in zip(rest["cluster"], rest["n"], rest["v"], rest["room"]):
+        sizes[c], sums[c], room[c] = sizes[c] + number, sums[c] + v, np.minimum(room[c], r)
+    means = sums / np.maximum(sizes, 1)[:, None]
+    now, first, best, within = start, None, np.inf, np.inf
+    while True:
+        drift = np.sqrt(((now - start) ** 2).sum(axis=1))
+        if first is not None and (drift[:, None] + drift[None, :] > room).any():
+            return Clusters(now, within)
+        d = squared_distances(x, now)
+        at, own = d.argmin(axis=1), d.min(axis=1)
+        total = own @ n + sizes @ ((now - means) ** 2).sum(axis=1)  # but for the spread of ``rest`` around its means
+        all_sizes = sizes + np.bincount(at, n, k)
+        empty = np.flatnonzero(all_sizes == 0)
+        if first is None:
+            first, within = total, float(own @ n + rest["within"].sum())
+        elif len(empty):
+            return Clusters(now, within)
+        if total >= best:
+            return Clusters(now, within, bool(first - total <= 1e-12 * within))
+        best = total
+        all_sums = sums + np.stack([n[at == c] @ x[at == c] for c in range(k)])
+        now = np.where(all_sizes[:, None] > 0, all_sums / np.maximum(all_sizes, 1)[:, None], now)
+        if len(empty):
+            far = [(own.max(), x[own.argmax()]), *zip(rest["far"], rest["farthest"])]
+            distance, point = max(far, key=lambda f: f[0])
+            if distance > 0:
+                now[empty[0]] = point
+                return Clusters(now)
 
 
 def renumber(fits: dict[tuple[str, int], Clusters]) -> dict:
