@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tripwire.operators import models
+from tripwire.operators import models, neighbours
 from tripwire.operators.neighbours import knn
 
 
@@ -72,3 +72,33 @@ def test_synthetic_rows_lie_between_minority_neighbours(spark, first_id):
     for point in made:
         detour = np.linalg.norm(point - a, axis=1) + np.linalg.norm(point - b, axis=1) - np.linalg.norm(a - b, axis=1)
         assert detour.min() < 1e-9
+
+
+@pytest.mark.parametrize("groups", [4, 4000])
+def test_leaf_is_searched_by_near_cells_only(monkeypatch, groups):
+    rng = np.random.default_rng(8)
+    x = rng.random((4000, 2))
+    group = np.arange(4000) % groups
+    compared, distances = [], neighbours._Cells.distances
+
+    def counted(self, *args):
+        compared.append(distances(self, *args))
+        return compared[-1]
+
+    monkeypatch.setattr(neighbours._Cells, "distances", counted)
+    query, _, member = neighbours._Cells(x, group).nearest(x, group, np.full(4000, np.inf), 5)
+    assert sum(c.size for c in compared) < 4000 * 4000 / 20
+    for i in range(0, 4000, 97):
+        assert member[query == i].tolist() == brute(x, group, i, 5)
+
+
+def test_tree_finds_every_box_within_a_bound():
+    rng = np.random.default_rng(9)
+    x = rng.random((3000, 3))
+    tree = neighbours.Tree(x, 20)
+    leaf = tree.leaf_of(x)
+    low, high = (np.stack([side(x[leaf == i], axis=0) for i in range(tree.leaves)]) for side in (np.min, np.max))
+    bound = rng.random(3000) / 5
+    gap = np.maximum(np.maximum(low[None] - x[:, None], x[:, None] - high[None]), 0)
+    expected = np.argwhere(np.sqrt((gap ** 2).sum(axis=2)) <= bound[:, None])
+    assert sorted(zip(*tree.within(x, bound, *tree.boxes(low, high)))) == [tuple(e) for e in expected]

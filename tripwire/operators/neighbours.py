@@ -3,9 +3,11 @@
 The reference rows are cut into leaves of a k-d tree, whose cuts come from a
 bounded sample.  Each query is first compared with its own leaf.  Its k-th
 distance there bounds the search: only leaves whose bounding box lies within it
-can hold a nearer row, and only these are searched next.  Many equal reference
-points are thinned beforehand to the few that can be among anybody's k nearest,
-and leaves wanted by many queries are searched in several tasks.
+can hold a nearer row, and only these are searched next.  They are found by
+walking down the tree, past every branch that lies too far away, and the task
+that searches a leaf does the same with a tree of small cells.  Many equal
+reference points are thinned beforehand to the few that can be among anybody's
+k nearest, and leaves wanted by many queries are searched in several tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from tripwire.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LEAF_ROWS = 1024
+LEAF_ROWS = 4096
+CELL_ROWS = 32  # of a leaf's rows, compared at once
 SAMPLE_ROWS = 200_000  # the tree has at most a sixteenth as many leaves; beyond that, leaves grow with the data
 TASK_QUERIES = 8192
 
@@ -63,6 +66,36 @@ class Tree:
             inner = inner[at[inner] >= 0]
         return -1 - at
 
+    def boxes(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lowest and highest corners of all nodes, inner ones first, from those of the leaves."""
+        inner = len(self.axis)
+        low, high = (np.concatenate([np.zeros((inner, corner.shape[1])), corner]) for corner in (low, high))
+        for node in range(inner - 1, -1, -1):  # branches have larger numbers than their node
+            branches = [b if b >= 0 else inner - 1 - b for b in (self.below[node], self.above[node])]
+            low[node], high[node] = low[branches].min(axis=0), high[branches].max(axis=0)
+        return low, high
+
+    def within(self, points: np.ndarray, bound: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(point, leaf) for every leaf whose box lies within the point's bound; ``low`` and ``high`` are from ``boxes``."""
+        inner = len(self.axis)
+        branches = np.stack([self.below, self.above])
+        branches = np.where(branches >= 0, branches, inner - 1 - branches)
+        bound = bound ** 2 * (1 + 1e-9)
+        row, at = np.arange(len(points)), np.zeros(len(points), np.int64)
+        rows, leaves = [row[:0]], [at[:0]]
+        while len(row):
+            gap = np.zeros(len(row))
+            for i in range(points.shape[1]):
+                x = points[row, i]
+                gap += np.maximum(np.maximum(low[at, i] - x, x - high[at, i]), 0) ** 2
+            near = gap <= bound[row]
+            row, at = row[near], at[near]
+            leaf = at >= inner
+            rows.append(row[leaf])
+            leaves.append(at[leaf] - inner)
+            row, at = np.tile(row[~leaf], 2), branches[:, at[~leaf]].ravel()
+        return np.concatenate(rows), np.concatenate(leaves)
+
 
 def _with_leaf(df: DataFrame, tree: Tree) -> DataFrame:
     """Add ``leaf`` to rows with a column ``x``."""
@@ -81,45 +114,87 @@ def _group_codes(own: pd.Series, others: pd.Series) -> tuple[np.ndarray, np.ndar
     return np.where(codes[:len(own)] < 0, -2, codes[:len(own)]), codes[len(own):]
 
 
+class _Cells:
+    """Reference points of a leaf in small cells of a tree of their own."""
+
+    def __init__(self, points: np.ndarray, groups: np.ndarray):
+        self.tree = Tree(points, CELL_ROWS)
+        cell = self.tree.leaf_of(points)
+        order, sizes = np.argsort(cell, kind="stable"), np.bincount(cell, minlength=self.tree.leaves)
+        first = np.cumsum(sizes) - sizes
+        self.members = np.full((len(sizes), sizes.max()), -1)  # shorter cells end in -1
+        self.members[cell[order], np.arange(len(order)) - first[cell[order]]] = order
+        self.x = [np.where(self.members < 0, np.inf, points[self.members, i]) for i in range(points.shape[1])]
+        self.groups = groups[self.members]
+        self.low, self.high = self.tree.boxes(np.minimum.reduceat(points[order], first), np.maximum.reduceat(points[order], first))
+
+    def distances(self, x: np.ndarray, groups: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Distance of each query to the members of its given cell; infinite to those of its own group."""
+        total = np.zeros((len(x), self.members.shape[1]))
+        for i, theirs in enumerate(self.x):
+            total += (x[:, i, None] - theirs[cell]) ** 2
+        total = np.sqrt(total)
+        total[groups[:, None] == self.groups[cell]] = np.inf
+        return total
+
+    def bounds(self, x: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+        """A distance within which each query has k neighbours here; infinite if there are fewer."""
+        bound, cell = np.full(len(x), np.inf), self.tree.leaf_of(x)
+        if self.members.shape[1] >= k:
+            for some in self._blocks(len(x), 1):
+                bound[some] = np.partition(self.distances(x[some], groups[some], cell[some]), k - 1, axis=1)[:, k - 1]
+        few, cells = np.flatnonzero(~np.isfinite(bound)), len(self.members)
+        if self.members.size >= k:
+            for some in self._blocks(len(few), cells):  # too few in its own cell: all cells
+                rows = few[some]
+                total = self.distances(np.repeat(x[rows], cells, axis=0), np.repeat(groups[rows], cells), np.tile(np.arange(cells), len(rows)))
+                bound[rows] = np.partition(total.reshape(len(rows), -1), k - 1, axis=1)[:, k - 1]
+        return bound
+
+    def nearest(self, x: np.ndarray, groups: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, distance, member) of each query's k nearest members within its bound, in this order."""
+        bound = np.fmin(bound, self.bounds(x, groups, k))
+        query, cell = self.tree.within(x, bound, self.low, self.high)
+        found = [(query[:0], np.zeros(0), query[:0])]
+        for some in self._blocks(len(query), 1):
+            q, c = query[some], cell[some]
+            total = self.distances(x[q], groups[q], c)
+            row, column = np.nonzero((total <= bound[q, None]) & np.isfinite(total))
+            found.append((q[row], total[row, column], self.members[c[row], column]))
+        query, distance, member = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((member, distance, query))
+        query, distance, member = query[order], distance[order], member[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[first], distance[first], member[first]
+
+    def _blocks(self, rows: int, cells: int) -> Iterator[slice]:
+        """Slices of so many rows that their distances to ``cells`` cells stay in a processor's cache."""
+        step = max(1, (1 << 17) // (cells * self.members.shape[1]))
+        return (slice(first, first + step) for first in range(0, rows, step))
+
+
 def _nearest_within(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """Function that adds to each query its k nearest of the given reference rows, ties to the smaller id."""
 
     def search(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
-        refs = refs.sort_values("rid")
         out = queries[["qid", "x", "apart", "leaf"]].copy()
-        ids = refs["rid"].to_numpy()
-        theirs = np.stack(refs["x"]) if len(refs) else np.zeros((0, 1))
-        own = np.stack(queries["x"])
-        own_groups, groups = _group_codes(queries["apart"], refs["apart"])
-        distances, found = [], []
-        block = max(1, (1 << 20) // max(1, len(refs)))
-        for first in range(0, len(own), block):
-            x = own[first:first + block]
-            total = np.zeros((len(x), len(theirs)))
-            for i in range(theirs.shape[1]):
-                total += (x[:, i, None] - theirs[None, :, i]) ** 2
-            total = np.sqrt(total)
-            total[own_groups[first:first + block, None] == groups[None, :]] = np.inf
-            if total.shape[1] > k:
-                limit = np.partition(total, k - 1, axis=1)[:, k - 1]
-            else:
-                limit = np.full(len(x), np.inf)
-            row, column = np.nonzero((total <= limit[:, None]) & np.isfinite(total))
-            order = np.lexsort((column, total[row, column], row))
-            row, column = row[order], column[order]
-            starts = np.searchsorted(row, np.arange(len(x) + 1))
-            for a, b in zip(starts, starts[1:]):
-                near = column[a:min(b, a + k)]
-                distances.append(total[row[a], near] if len(near) else np.zeros(0))
-                found.append(ids[near])
-        out["distances"], out["rids"] = distances, found
+        query, distance, ids = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        if len(queries) and len(refs):
+            refs = refs.sort_values("rid")
+            own_groups, groups = _group_codes(queries["apart"], refs["apart"])
+            cells = _Cells(np.stack(refs["x"]), groups)
+            query, distance, member = cells.nearest(np.stack(queries["x"]), own_groups, queries["bound"].to_numpy(), k)
+            ids = refs["rid"].to_numpy()[member]
+        ends = np.searchsorted(query, np.arange(len(queries) + 1))
+        out["distances"] = [distance[a:b] for a, b in zip(ends, ends[1:])]
+        out["rids"] = [ids[a:b] for a, b in zip(ends, ends[1:])]
         return out
 
     return search
 
 
 def _searched(queries: DataFrame, refs: DataFrame, k: int) -> DataFrame:
-    """Each (query, leaf) row with the k nearest reference rows of that leaf."""
+    """Each (query, leaf) row with the k nearest reference rows of that leaf, as far as they lie within its ``bound``."""
     parts = queries.groupBy("leaf").agg(F.ceil(F.count("*") / TASK_QUERIES).cast("int").alias("parts"))
     q = queries.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("qid"), "parts").cast("int")).drop("parts")
     r = refs.join(parts, "leaf").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
@@ -140,35 +215,40 @@ def _boxes(refs: DataFrame, dims: int) -> DataFrame:
         F.array(*[F.min(c) for c in low]).alias("low"), F.array(*[F.max(c) for c in high]).alias("high"))
 
 
-def _other_leaves(searched: DataFrame, refs: DataFrame, k: int) -> DataFrame:
+def _other_leaves(searched: DataFrame, refs: DataFrame, tree: Tree, k: int) -> DataFrame:
     """The queries once more for every other leaf that may hold one of their k nearest rows."""
     leaves = _boxes(refs, len(refs.select("x").first()["x"])).toPandas().sort_values("leaf")  # bounded by the sample
     number, total, largest = (leaves[c].to_numpy() for c in ("leaf", "total", "largest"))
     low, high = np.stack(leaves["low"]), np.stack(leaves["high"])
+    lows, highs = np.full((tree.leaves, low.shape[1]), np.inf), np.full((tree.leaves, low.shape[1]), -np.inf)
+    lows[number], highs[number] = low, high
+    lows, highs = tree.boxes(lows, highs)
+    place = np.zeros(tree.leaves, np.int64)
+    place[number] = np.arange(len(number))
+
+    def surely(x: np.ndarray) -> float:
+        """A distance within which ``x`` has k neighbours, from the boxes that surely hold so many."""
+        far = (np.maximum(np.abs(low - x), np.abs(x - high)) ** 2).sum(axis=1)
+        order = np.argsort(far)
+        enough = np.flatnonzero(np.cumsum((total - largest)[order]) >= k)
+        return np.sqrt(far[order[enough[0]]]) if len(enough) else np.inf
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            step = max(1, (1 << 20) // len(number))
+            step = max(1, (1 << 22) // len(number))
             for first in range(0, len(pdf), step):
                 q = pdf.iloc[first:first + step]
                 x, (group, single) = np.stack(q["x"]), _group_codes(q["apart"], leaves["single"])
-                near, far = np.zeros((len(q), len(number))), np.zeros((len(q), len(number)))
-                for i in range(x.shape[1]):
-                    under, over = low[None, :, i] - x[:, i, None], x[:, i, None] - high[None, :, i]
-                    near += np.maximum(np.maximum(under, over), 0) ** 2
-                    far += np.maximum(np.abs(under), np.abs(over)) ** 2
-                bound = np.array([d[-1] ** 2 if len(d) == k else np.inf for d in q["distances"]])
-                for row in np.flatnonzero(np.isinf(bound)):  # too few in its own leaf: boxes that surely hold k others
-                    order = np.argsort(far[row])
-                    enough = np.flatnonzero(np.cumsum((total - largest)[order]) >= k)
-                    if len(enough):
-                        bound[row] = far[row, order[enough[0]]]
-                wanted = near <= bound[:, None] * (1 + 1e-9)
-                wanted &= (number[None, :] != q["leaf"].to_numpy()[:, None]) & (group[:, None] != single[None, :])
-                row, column = np.nonzero(wanted)
-                yield q[["qid", "x", "apart"]].iloc[row].assign(leaf=number[column])
-
-    return searched.mapInPandas(spread, searched.select("qid", "x", "apart", "leaf").schema)
+                bound = np.array([d[-1] if len(d) == k else np.inf for d in q["distances"]])
+                reach = bound.copy()
+                for row in np.flatnonzero(np.isinf(bound)):  # too few in its own leaf
+                    reach[row] = surely(x[row])
+                row, leaf = tree.within(x, reach, lows, highs)
+                wanted = (leaf != q["leaf"].to_numpy()[row]) & (group[row] != single[place[leaf]])
+                row, leaf = row[wanted], leaf[wanted]
+                yield q[["qid", "x", "apart"]].iloc[row].assign(leaf=leaf, bound=bound[row])
+
+    return searched.mapInPandas(spread, searched.select("qid", "x", "apart", "leaf", F.lit(0.0).alias("bound")).schema)
 
 
 def knn(queries: DataFrame, refs: DataFrame, qid: str, rid: str, x: str, k: int,
@@ -202,11 +282,13 @@ def knn(queries: DataFrame, refs: DataFrame, qid: str, rid: str, x: str, k: int,
         sample = points.filter(F.pmod(F.xxhash64("rid"), F.lit(1 << 30)) < int(share * (1 << 30))).select("x").toPandas()
         tree = Tree(np.stack(sample["x"]) if len(sample) else np.zeros((0, 1)), max(16, int(leaf_rows * share)))
         points = cut_lineage(_with_leaf(points, tree))
-        own = cut_lineage(_searched(_with_leaf(side(queries, qid, "qid", apart and apart[0]), tree), points, k))
-        more = _searched(_other_leaves(own, points, k), points, k)
-        near = own.unionByName(more).select("qid", F.inline(F.arrays_zip(F.col("distances").alias("distance"), F.col("rids").alias("rid"))))
-        order = Window.partitionBy("qid").orderBy("distance", "rid")
-        found = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        unbound = _with_leaf(side(queries, qid, "qid", apart and apart[0]), tree).withColumn("bound", F.lit(float("inf")))
+        own = cut_lineage(_searched(unbound, points, k))
+        more = _searched(_other_leaves(own, points, tree, k), points, k)
+        near = own.unionByName(more).select("qid", F.arrays_zip(F.col("distances").alias("distance"), F.col("rids").alias("rid")).alias("near"))
+        nearest = near.groupBy("qid").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+        found = nearest.select("qid", F.posexplode("near").alias("pos", "of")).select(
+            "qid", (F.col("pos") + 1).alias("rank"), "of.rid", "of.distance")
     found = found.select(F.col("qid").alias(qid), "rank", F.col("rid").alias(rid), "distance")
     if not payload:
         return found

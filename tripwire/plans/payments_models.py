@@ -165,11 +165,6 @@ def _out(df: DataFrame) -> DataFrame:
                      (F.col("score") > 0.5).cast("int").alias("prediction"))
 
 
-def _knn_neighbours(spark: SparkSession, root: str, k: int = KNN_K) -> DataFrame:
-    feats = knn_features(spark, root)
-    return feats, M.knn_scores(feats, "txid", "x", "fold", "label", k)
-
-
 def _voted(feats: DataFrame, neigh: DataFrame, k: int) -> DataFrame:
     """Every payment with its neighbours' vote; 0 where no other fold has a payment."""
     return feats.join(M.vote(neigh, "txid", k), "txid", "left").fillna(0.0, ["score"])
@@ -177,8 +172,11 @@ def _voted(feats: DataFrame, neigh: DataFrame, k: int) -> DataFrame:
 
 def knn_classify_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold share of fraud among the five nearest payments of the other folds."""
-    feats, neigh = _knn_neighbours(spark, root)
-    return _out(_voted(feats, neigh, KNN_K))
+    return _neighbour_scores(knn_features(spark, root))
+
+
+def _neighbour_scores(feats: DataFrame) -> DataFrame:
+    return _out(_voted(feats, M.knn_scores(feats, "txid", "x", "fold", "label", KNN_K), KNN_K))
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -194,7 +192,8 @@ def _metrics_row(scored: DataFrame) -> DataFrame:
 
 def knn_parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Pooled out-of-fold metrics of the neighbour vote for k = 4 and 5 (one neighbour search)."""
-    feats, neigh = _knn_neighbours(spark, root, max(SWEEP_K))
+    feats = knn_features(spark, root)
+    neigh = M.knn_scores(feats, "txid", "x", "fold", "label", max(SWEEP_K))
     parts = []
     for k in SWEEP_K:
         scored = _out(_voted(feats, neigh, k))
@@ -212,21 +211,26 @@ def lda_classify_cv(spark: SparkSession, root: str) -> DataFrame:
 
 def gaussian_nb_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold posteriors of Gaussian naive Bayes with empirical priors."""
-    feats = knn_features(spark, root)
+    return _naive_bayes_scores(knn_features(spark, root))
+
+
+def _naive_bayes_scores(feats: DataFrame) -> DataFrame:
     params = M.gaussian_nb_params(M.class_moments(feats, "x", "fold", "label"), range(FOLDS), 4)
     return _out(M.score_gaussian_nb(feats, "x", "fold", params))
 
 
+def _tree_scores(feats: DataFrame, make) -> DataFrame:
+    return _out(M.mllib_fold_scores(feats.select("txid", "fold", "label", "x"), "x", "fold", "label", range(FOLDS), make))
+
+
 def decision_tree_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold leaf fraud shares of a Gini tree (depth cap 30) per fold."""
-    feats = knn_features(spark, root)
-    return _out(M.mllib_fold_scores(feats.select("txid", "fold", "label", "x"), "x", "fold", "label", range(FOLDS), M.decision_tree))
+    return _tree_scores(knn_features(spark, root), M.decision_tree)
 
 
 def gradient_boost_cv(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold scores of 100 rounds of depth-3 boosted trees at rate 0.1 (logistic loss)."""
-    feats = knn_features(spark, root)
-    return _out(M.mllib_fold_scores(feats.select("txid", "fold", "label", "x"), "x", "fold", "label", range(FOLDS), M.gradient_boost))
+    return _tree_scores(knn_features(spark, root), M.gradient_boost)
 
 
 def random_forest_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -246,10 +250,12 @@ def random_forest_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def soft_vote_ensemble_cv(spark: SparkSession, root: str) -> DataFrame:
     """Mean of the neighbour, tree, naive Bayes and boosting scores (soft voting)."""
-    members = [knn_classify_cv, decision_tree_cv, gaussian_nb_cv, gradient_boost_cv]
+    feats = cut_lineage(knn_features(spark, root).select("txid", "fold", "label", "x"))
+    members = [_neighbour_scores(feats), _tree_scores(feats, M.decision_tree), _naive_bayes_scores(feats),
+               _tree_scores(feats, M.gradient_boost)]
     base = None
-    for i, job in enumerate(members):
-        s = job(spark, root).select("txid", "fold", "label", F.col("score").alias(f"_m{i}"))
+    for i, scored in enumerate(members):
+        s = scored.select("txid", "fold", "label", F.col("score").alias(f"_m{i}"))
         base = s if base is None else base.join(s.drop("fold", "label"), "txid")
     ms = F.array(*[F.col(f"_m{i}") for i in range(len(members))])
     out = base.withColumn("member_scores", ms).withColumn(
